@@ -43,7 +43,7 @@ def quoted(name: str) -> str:
 
 def double(value: float | None) -> Column:
     """A constant that is a double even when it is null."""
-    return F.lit(None if value is None else float(value)).cast("double")
+    return F.expr("double(NULL)") if value is None else F.lit(float(value))
 
 
 def number_array(values: Iterable[float]) -> Column:

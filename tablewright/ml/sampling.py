@@ -31,7 +31,7 @@ def with_folds(df: DataFrame, label: str, order: Order, folds: int = 5) -> DataF
 def balancing_weight(label: str, rows: int, positives: int) -> Column:
     """The size of the larger class over that of the row's own, so that both classes weigh the same in all."""
     negatives = rows - positives
-    return max(positives, negatives) / F.when(F.col(label) == 1, positives).otherwise(negatives)
+    return F.try_divide(F.lit(max(positives, negatives)), F.when(F.col(label) == 1, positives).otherwise(negatives))
 
 
 def with_class_weights(df: DataFrame, label: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import columns_except
+from tablewright.functions.columns import columns_except, quoted
 from tablewright.operators.reshape import aggregate_per_column, union_all
 
 Pick = Callable[[Column, Column], Column]
@@ -21,16 +21,24 @@ class KeyViolation(ValueError):
     """A key that must identify its row is null or repeated."""
 
 
-def align_sources(sources: Mapping[str, DataFrame], keys: Sequence[str], order: str, pick: Pick) -> DataFrame:
+def align_sources(
+    sources: Mapping[str, DataFrame], keys: Sequence[str], order: str, pick: Pick, required: str | None = None
+) -> DataFrame:
     """One row per key, with a struct per source: its latest or earliest row by ``order``, or null.
 
-    This is the full outer join of the deduplicated sources, in a single shuffle. Null keys equal each other.
+    This is the full outer join of the deduplicated sources, or the left join from the ``required`` one, in a
+    single shuffle. Null keys equal each other.
     """
     tagged = union_all(
-        df.select(*keys, F.struct(*dict.fromkeys([order, *columns_except(df, keys)])).alias(name))
+        df.selectExpr(*map(quoted, keys), f"struct({', '.join(map(quoted, columns_except(df, keys)))}) AS {name}")
         for name, df in sources.items()
     )
-    return tagged.groupBy(*keys).agg(*(pick(F.col(name), F.col(name)[order]).alias(name) for name in sources))
+    picked = [pick(F.col(name), F.col(name)[order]).alias(name) for name in sources]
+    if not required:
+        return tagged.groupBy(*keys).agg(*picked)
+    # Counting rather than testing the picked row lets a reader of only the keys skip all other columns.
+    found = F.count(F.col(required)[order]).alias("_found")
+    return tagged.groupBy(*keys).agg(*picked, found).filter(F.col("_found") > 0).drop("_found")
 
 
 def one_per_key(df: DataFrame, keys: Sequence[str], order: str, pick: Pick = LATEST) -> DataFrame:

@@ -5,14 +5,14 @@ Except in ``assign_ids``, both sides must hold each key once and never null; see
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import columns_except
+from tablewright.functions.columns import columns_except, quoted
 from tablewright.functions.missing import nan_to_null
-from tablewright.operators.ordering import Ascending, Tally, with_running_totals
+from tablewright.operators.ordering import Ascending, Tally, distinct_serial, with_running_totals
 from tablewright.operators.reshape import union_all
-from tablewright.runtime import block_count, checkpoint
+from tablewright.runtime import checkpoint, task_count
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: str, generated_id: str | None = None) -> DataFrame:
@@ -20,33 +20,20 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str, generated_id: str | No
 
     Columns that the batch lacks stay as stored, and are null in new rows. Nothing is deleted.
 
-    If the batch lacks ``generated_id``, new rows get distinct ids above all stored ones. Keys are hashed into
-    lanes that take turns at the free ids, so merging and numbering share one shuffle, no lane waits for
-    another, and a retried task hands out the same ids again. As with a database sequence, there may be gaps.
+    If the batch lacks ``generated_id``, new rows get distinct ids above all stored ones. As with a database
+    sequence, there may be gaps.
     """
     unsupplied = columns_except(stored, batch.columns)
-    lanes = block_count(stored.sparkSession)
-    old, new, lane = F.col("_old"), F.col("_new"), F.col("_lane")
-    paired = (
-        union_all([_packed(stored, key, "_old"), _packed(batch, key, "_new")])
-        .withColumn("_lane", F.pmod(F.xxhash64(key), F.lit(lanes)))
-        .repartition(lane)
-        .groupBy(lane, key)
-        .agg(F.any_value(old, True).alias("_old"), F.any_value(new, True).alias("_new"))
-    )
 
-    def merged(name: str) -> Column:
-        if name == key:
-            return F.col(key)
-        if name not in unsupplied:
-            return F.when(new.isNotNull(), new[name]).otherwise(old[name])
-        if name != generated_id:
-            return old[name]
-        earlier = Window.partitionBy(lane).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-        turn = F.count(F.when(old.isNull(), 1)).over(earlier)
-        return F.coalesce(old[name], _first_free_id(stored, name) + turn * lanes + lane)
+    def merged(name: str) -> str:
+        column = quoted(name)
+        return column if name in (key, *unsupplied) else f"IF(_incoming, new.{column}, old.{column}) AS {column}"
 
-    return paired.select(*(merged(field.name).cast(field.dataType).alias(field.name) for field in stored.schema))
+    rows = _side_by_side(stored, batch, key).selectExpr(*map(merged, stored.columns))
+    if generated_id in unsupplied:
+        new_id = _first_free_id(stored, generated_id) + distinct_serial(task_count(stored.sparkSession))
+        rows = rows.withColumn(generated_id, F.coalesce(generated_id, new_id))
+    return rows.selectExpr(*(f"CAST({quoted(name)} AS {kind})" for name, kind in stored.dtypes))
 
 
 def planned_changes(stored: DataFrame, batch: DataFrame, key: str, show: Sequence[str] = ()) -> DataFrame:
@@ -54,19 +41,18 @@ def planned_changes(stored: DataFrame, batch: DataFrame, key: str, show: Sequenc
 
     ``changed_columns`` lists what an update changes. Each column in ``show`` is given as ``old_`` and ``new_``.
     """
-    old, new = F.col("_old"), F.col("_new")
-    compared = [name for name in stored.columns if name in batch.columns and name != key]
-    differences = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in compared))
-    changed = F.when(old.isNull() | new.isNull(), "").otherwise(differences)
+    compared = (name for name in stored.columns if name in batch.columns and name != key)
+    differing = (F.when(F.expr(f"old.{quoted(name)} IS DISTINCT FROM new.{quoted(name)}"), name) for name in compared)
+    changed = F.when(F.col("_stored") & F.col("_incoming"), F.concat_ws(",", *differing)).otherwise("")
     action = (
-        F.when(old.isNull(), "insert")
-        .when(new.isNull(), "retain")
+        F.when(F.col("_stored").isNull(), "insert")
+        .when(F.col("_incoming").isNull(), "retain")
         .when(F.col("changed_columns") != "", "update")
         .otherwise("unchanged")
     )
-    sides = [side[name].alias(f"{label}_{name}") for name in show for label, side in (("old", old), ("new", new))]
-    paired = _packed(stored, key, "_old").join(_packed(batch, key, "_new"), key, "full")
-    return paired.withColumn("changed_columns", changed).select(key, action.alias("action"), "changed_columns", *sides)
+    sides = (F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in show for side in ("old", "new"))
+    paired = _side_by_side(stored, batch, key).withColumn("changed_columns", changed)
+    return paired.select(key, action.alias("action"), "changed_columns", *sides)
 
 
 def assign_ids(stored: DataFrame, arrivals: DataFrame, key: str, id_column: str, order: str) -> DataFrame:
@@ -84,8 +70,10 @@ def assign_ids(stored: DataFrame, arrivals: DataFrame, key: str, id_column: str,
     return union_all(df.select(key, id_column, "is_new") for df in (flagged.filter(~F.col("is_new")), numbered))
 
 
-def _packed(df: DataFrame, key: str, name: str) -> DataFrame:
-    return nan_to_null(df).select(key, F.struct(*columns_except(df, [key])).alias(name))
+def _side_by_side(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    old = nan_to_null(stored).withColumn("_stored", F.lit(True)).alias("old")
+    new = nan_to_null(batch).withColumn("_incoming", F.lit(True)).alias("new")
+    return old.join(new, key, "full")
 
 
 def _first_free_id(stored: DataFrame, id_column: str) -> Column:

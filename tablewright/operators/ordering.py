@@ -133,8 +133,7 @@ def with_range_index(df: DataFrame, value: Column, cuts: Sequence[float], name:
 def with_position(df: DataFrame, columns: Sequence[str], name: str = "position") -> DataFrame:
     """Number all rows from 1 in ascending order of ``columns``, nulls last. The order must have no ties."""
     ordered = df.orderBy(*(F.asc_nulls_last(column) for column in columns))
-    serial = F.monotonically_increasing_id().bitwiseAND(2**_SERIAL_BITS - 1)
-    numbered = checkpoint(ordered.withColumns({_BLOCK: F.spark_partition_id(), "_serial": serial}))
+    numbered = checkpoint(ordered.withColumns({_BLOCK: F.spark_partition_id(), "_serial": _serial_in_partition()}))
     sizes = dict(numbered.groupBy(_BLOCK).count().collect())
     starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
     return numbered.select((number_array(starts)[F.col(_BLOCK)] + F.col("_serial")).alias(name), *df.columns)
@@ -144,3 +143,18 @@ def first_rows(df: DataFrame, column: str, count: int, name: str = "position") -
     """The ``count`` rows that come first by a unique column, numbered from 1."""
     head = df.orderBy(F.asc_nulls_last(column)).limit(count)
     return head.select(F.row_number().over(Window.orderBy(F.asc_nulls_last(column))).alias(name), "*")
+
+
+def distinct_serial(tasks: int) -> Column:
+    """A distinct number from 0 for each row, without a shuffle or a count.
+
+    Partitions take turns at the numbers, so with up to ``tasks`` partitions they stay near the row count,
+    where ``monotonically_increasing_id`` skips billions per partition. A retried task reuses only its own.
+    """
+    partition = F.spark_partition_id()
+    turn = _serial_in_partition() + F.shiftleft(F.floor(partition / tasks), _SERIAL_BITS)
+    return turn * tasks + partition % tasks
+
+
+def _serial_in_partition() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(2**_SERIAL_BITS - 1)

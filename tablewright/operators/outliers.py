@@ -4,7 +4,7 @@ Fences are inclusive, and a missing value is outside them.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +33,7 @@ class Fences:
 
     def contain(self, value: Column) -> Column:
         """Whether the value lies within the fences; never null."""
-        return F.coalesce(value.between(double(self.lower), double(self.upper)), F.lit(False))
+        return value.between(self.lower, self.upper).eqNullSafe(True)
 
     def status(self, value: Column) -> Column:
         """``missing``, ``low``, ``high`` or ``ok``."""
@@ -51,11 +51,15 @@ def _limits(q1: Number, q3: Number, factor: float) -> tuple[Number, Number]:
 
 
 def fit_fences(
-    df: DataFrame, columns: Sequence[str], factor: float = FACTOR, decimals: int | None = None
+    df: DataFrame,
+    columns: Sequence[str],
+    factor: float = FACTOR,
+    decimals: int | None = None,
+    guesses: Sequence[float] = (),
 ) -> dict[str, Fences]:
-    """Fences from exact quartiles, optionally rounded to ``decimals``."""
+    """Fences from exact quartiles, optionally rounded to ``decimals``. ``guesses`` at the quartiles save time."""
     fences = dict.fromkeys(columns, Fences())
-    for name, quantiles in exact_quantiles(df, columns, list(_HINGES.values())).items():
+    for name, quantiles in exact_quantiles(df, columns, list(_HINGES.values()), guesses).items():
         if quantiles.count:
             q1, q3 = map(float, quantiles.at.values())
             limits = (limit if decimals is None else round(limit, decimals) for limit in _limits(q1, q3, factor))
@@ -104,14 +108,13 @@ def with_removal_round(
     Survivors are exactly the rows inside the tightest fences so far, so each repetition filters the original
     rows by two constants per column: nothing is stored and the plan does not grow.
     """
-    history: list[dict[str, Fences]] = []
-    tightest: dict[str, Fences] = {}
+    tightest = fit_fences(df, columns, factor, decimals)
+    history = [tightest]
     while True:
-        fences = fit_fences(df.filter(within(tightest)), columns, factor, decimals)
-        if history and any(each.lower is None for each in fences.values()):
-            break
-        tighter = {name: _overlap(each, tightest.get(name, each)) for name, each in fences.items()}
-        if history and tighter == tightest:
+        last_quartiles = [hinge for each in history[-1].values() for hinge in (each.q1, each.q3)]
+        fences = fit_fences(df.filter(within(tightest)), columns, factor, decimals, last_quartiles)
+        tighter = {name: _tightened(tightest[name], each) for name, each in fences.items()}
+        if tighter == tightest:
             break
         tightest = tighter
         history.append(fences)
@@ -119,10 +122,10 @@ def with_removal_round(
     return df.withColumn("removed_in_round", F.nullifzero(first_miss).cast("int"))
 
 
-def _overlap(one: Fences, other: Fences) -> Fences:
-    if one.lower is None:
-        return one
-    return Fences(lower=max(one.lower, other.lower), upper=min(one.upper, other.upper))
+def _tightened(fences: Fences, by: Fences) -> Fences:
+    if by.lower is None:
+        return fences
+    return replace(fences, lower=max(fences.lower, by.lower), upper=min(fences.upper, by.upper))
 
 
 def fence_report(df: DataFrame, columns: Sequence[str], factor: float = FACTOR) -> DataFrame:

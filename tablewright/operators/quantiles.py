@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import number_array
+from tablewright.functions.columns import number_array, quoted
 from tablewright.functions.missing import nan_to_null
 from tablewright.operators.ordering import Ascending, Tally, with_running_totals
 from tablewright.runtime import checkpoint
@@ -53,17 +53,20 @@ class _Bin:
         return self.high if rank == self.last else None
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, Quantiles]:
+def exact_quantiles(
+    df: DataFrame, columns: Sequence[str], shares: Sequence[float], guesses: Sequence[float] = ()
+) -> dict[str, Quantiles]:
     """Quantiles of whole columns, leaving out null and NaN.
 
     A first scan counts values in logarithmic bins. Each further scan zooms in on just the bins that hold a
     wanted rank, until that rank is a bin's least or greatest value. Two to four scans serve all columns
-    together, and nothing but bin counts is shuffled.
+    together, and nothing but bin counts is shuffled. The first scan already zooms in around any ``guesses``
+    at the answers, so good guesses save a scan and bad ones do no harm.
     """
     if not columns:
         return {}
     values = nan_to_null(df.select(*columns))
-    bins = _logarithmic_bins(values)
+    bins = _logarithmic_bins(values, guesses)
     counts = {name: max((each.last + 1 for each in bins if each.column == name), default=0) for name in columns}
     wanted = {
         (name, neighbour(share * (count - 1)))
@@ -94,33 +97,34 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[floa
     return {name: Quantiles(counts[name], {share: interpolate(name, share) for share in shares}) for name in columns}
 
 
-def _logarithmic_bins(values: DataFrame) -> list[_Bin]:
-    value = F.col("value")
-    cells = _cells(values, values.columns).filter(value.isNotNull())
-    histograms = _histograms(cells, [value > 0, F.floor(F.log2(F.abs(value.cast("double"))) * _BINS_PER_DOUBLING)])
+def _logarithmic_bins(values: DataFrame, guesses: Sequence[float]) -> list[_Bin]:
+    magnitude = F.expr(f"log2(abs(double(value))) * {_BINS_PER_DOUBLING}")
+    bin_keys = [F.expr("value > 0"), F.floor(magnitude)]
+    if likely := [math.floor(math.log2(abs(guess)) * _BINS_PER_DOUBLING) for guess in guesses if guess]:
+        is_likely = F.array_contains(number_array(likely), F.floor(magnitude))
+        bin_keys.append(F.when(is_likely, F.floor(magnitude * _BINS_PER_ZOOM)))
+    histograms = _histograms(_cells(values, values.columns).filter("value IS NOT NULL"), bin_keys)
     return [each for slot, name in enumerate(values.columns) for each in _ranked(name, histograms[slot], 0)]
 
 
 def _zoom(values: DataFrame, bins: Sequence[_Bin]) -> list[_Bin]:
-    value = F.col("value")
-    low = number_array(each.low for each in bins)[F.col("slot")]
-    high = number_array(each.high for each in bins)[F.col("slot")]
+    slot, value = F.col("slot"), F.col("value")
+    low, high = number_array(each.low for each in bins)[slot], number_array(each.high for each in bins)[slot]
     cells = _cells(values, [each.column for each in bins]).filter(value.between(low, high))
     histograms = _histograms(cells, [F.floor((value - low) / (high - low) * _BINS_PER_ZOOM)])
     return [part for slot, each in enumerate(bins) for part in _ranked(each.column, histograms[slot], each.first)]
 
 
 def _cells(values: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return values.select(F.posexplode(F.array(*columns)).alias("slot", "value"))
+    return values.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (slot, value)")
 
 
 def _histograms(cells: DataFrame, bin_keys: Sequence[Column]) -> dict[int, list[tuple]]:
     """Per slot, the least value, greatest value and count of each occupied bin."""
-    summary = [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")]
-    occupied = cells.groupBy("slot", *bin_keys).agg(*summary).select("slot", "low", "high", "size")
+    occupied = cells.groupBy("slot", *bin_keys).agg(F.expr("struct(min(value), max(value), count(*))"))
     histograms = defaultdict(list)
-    for slot, *entry in occupied.collect():
-        histograms[slot].append(entry)
+    for slot, *_, summary in occupied.collect():
+        histograms[slot].append(summary)
     return histograms
 
 

@@ -56,7 +56,7 @@ def fill_sources(cells: Column) -> Column:
 
 def fill_gaps(cells: Column) -> Column:
     """The cells with gaps filled forward, and leading gaps backward."""
-    return F.transform(fill_sources(cells), lambda source: cells[source])
+    return F.transform(fill_sources(cells), lambda source: F.get(cells, source))
 
 
 def filled_series(df: DataFrame, years: Sequence[str], cells: str) -> DataFrame:
@@ -67,8 +67,8 @@ def filled_series(df: DataFrame, years: Sequence[str], cells: str) -> DataFrame:
     keep = [name for name in df.columns if name != cells]
     long = explode_years(df.withColumn("_source", fill_sources(F.col(cells))), years, ["_source"])
     source = F.col("_source")
-    lag = F.col("year").cast("int") - F.expr(f"array({', '.join(years)})")[source]
+    lag = F.col("year").cast("int") - F.get(F.expr(f"array({', '.join(years)})"), source)
     origin = F.when(lag == 0, "known").when(lag > 0, "forward").when(lag < 0, "backward").otherwise("none")
     return long.select(
-        *keep, "year", F.col(cells)[source].alias("value"), origin.alias("origin"), F.abs(lag).alias("carry_years")
+        *keep, "year", F.get(cells, source).alias("value"), origin.alias("origin"), F.abs(lag).alias("carry_years")
     )

@@ -41,9 +41,7 @@ def read_sources(source: Store, tables: tuple[Table, ...] = CUSTOMER_SOURCES) ->
 def latest_customer_rows(sources: Mapping[str, DataFrame], required: str | None = None) -> DataFrame:
     """Each customer's latest row of every source, side by side; only customers of the ``required`` source."""
     keyed = {name: df.filter(F.col(CUSTOMER_ID).isNotNull()) for name, df in sources.items()}
-    aligned = align_sources(keyed, [CUSTOMER_ID], ROW_INDEX, LATEST)
-    if required:
-        aligned = aligned.filter(F.col(required).isNotNull())
+    aligned = align_sources(keyed, [CUSTOMER_ID], ROW_INDEX, LATEST, required)
     return aligned.select(CUSTOMER_ID, *(f"{name}.*" for name in sources)).drop(ROW_INDEX)
 
 

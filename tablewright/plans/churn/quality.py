@@ -11,7 +11,7 @@ from tablewright.operators.keys import key_report
 from tablewright.operators.ordering import with_position
 from tablewright.operators.profiling import missing_counts
 from tablewright.operators.reshape import union_all
-from tablewright.schemas import CHARGES, CUSTOMER_ATTRIBUTES, CUSTOMER_ID, CUSTOMER_IDS, USERS_CHURN
+from tablewright.schemas import CHARGES, CUSTOMER_ATTRIBUTES, CUSTOMER_ID, CUSTOMER_IDS, TARGET, USERS_CHURN
 from tablewright.sources import read_table
 
 
@@ -33,7 +33,9 @@ def imputation_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_missing(spark: SparkSession, folder: str) -> DataFrame:
     """All customers, with missing numbers as the unrounded mean and missing text as the most frequent value."""
-    return imputation.fill_missing(read_table(spark, folder, USERS_CHURN), CUSTOMER_ATTRIBUTES)
+    customers = read_table(spark, folder, USERS_CHURN)
+    widened = customers.withColumn("senior_citizen", F.col("senior_citizen").cast("double"))
+    return imputation.fill_missing(widened, [name for name in CUSTOMER_ATTRIBUTES if name != TARGET])
 
 
 def iqr_fences(spark: SparkSession, folder: str, factor: float = outliers.FACTOR) -> DataFrame:

@@ -52,7 +52,7 @@ def enrich(records: DataFrame, indicators: Lookup) -> DataFrame:
     """One dataset row per project id among the clean records, with the ``row_index`` of its latest record."""
     latest = one_per_key(records.filter(F.col("id").isNotNull()), ["id"], ROW_INDEX)
     joined = indicators.attach(latest.withColumnsRenamed({"id": PROJECT_ID, "countryname": "countryname_off"}))
-    of_that_year = {name: F.col(name)[_year_index()] for name in INDICATORS}
+    of_that_year = {name: F.get(name, _year_index()) for name in INDICATORS}
     of_that_year["countryname"] = F.when(_year_index().isNotNull(), F.col("countryname"))
     loaded = (name for name in PROJECT_INDICATORS.columns if name != PROJECT_INDICATORS.generated_id)
     return joined.withColumns(of_that_year).select(*loaded, ROW_INDEX)
@@ -73,26 +73,28 @@ def load_project_indicators(
     """
     with Run(inputs.spark, "load_project_indicators", options, STAGE_RETRIES) as run:
 
-        def load() -> None:
-            records, countries = run.output("records"), run.output("countries")
-            uncoded = F.col("countrycode").isNull()
-            indicators, uncoded_records, uncoded_countries, _ = concurrently(
-                run.spark,
-                lambda: indicator_lookup(countries),
-                records.filter(uncoded).count,
-                countries.filter(uncoded).count,
-                lambda: run.set_aside({PROJECTS.name: inputs.read(PROJECTS)}, PROJECTS.key),
+        def transform() -> DataFrame:
+            directory, indicators = concurrently(
+                run.spark, lambda: CountryDirectory.build(inputs), lambda: indicator_lookup(run.output("countries"))
             )
-            run.note("null codes in %d project rows and %d panel rows", uncoded_records, uncoded_countries * len(YEARS))
-            run.load(destination, table, enrich(records, indicators).drop(ROW_INDEX))
+            return enrich(clean_records(inputs.read(PROJECTS), directory), indicators).drop(ROW_INDEX)
+
+        def log_null_codes(stage: str) -> None:
+            run.note("stage %s has %d null codes", stage, run.output(stage).filter("countrycode IS NULL").count())
 
         concurrently(
             run.spark,
             lambda: run.stage("create", lambda: destination.create(table)),
-            lambda: run.stage("records", lambda: clean_records(inputs.read(PROJECTS), CountryDirectory.build(inputs))),
             lambda: run.stage("countries", lambda: country_series(inputs)),
+            lambda: run.set_aside({PROJECTS.name: inputs.read(PROJECTS)}, PROJECTS.key),
+        )
+        run.stage("transform", transform)
+        concurrently(
+            run.spark,
+            lambda: log_null_codes("countries"),
+            lambda: log_null_codes("transform"),
+            lambda: run.stage("load", lambda: run.load(destination, table, run.output("transform"))),
         )
-        run.stage("load", load)
     return destination.read(table)
 
 

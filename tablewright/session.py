@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression dominates the time to plan wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Folds, stream batches and repeated passes run the same generated code; these two let them share it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -86,7 +86,8 @@ class Database(Store):
                     runner.executeUpdate(statement)
                 connection.commit()
             except BaseException:
-                connection.rollback()
+                if not connection.isClosed():
+                    connection.rollback()
                 raise
 
     def _create(self, table: Table) -> None:

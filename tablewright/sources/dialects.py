@@ -79,13 +79,18 @@ class Derby(Dialect):
         return definitions
 
     def upsert_statements(self, table: Table, staging: str, columns: Sequence[str]) -> list[str]:
+        # Derby's MERGE fails on tables with a generated column.
         match = quote(self.match_column(table.key))
-        changes = ", ".join(f"{quote(name)} = s.{quote(name)}" for name in columns if name != table.key)
-        return [
-            f"MERGE INTO {quote(table.name)} t USING {quote(staging)} s ON t.{match} = s.{match}"
-            + (f" WHEN MATCHED THEN UPDATE SET {changes}" if changes else "")
-            + f" WHEN NOT MATCHED THEN INSERT ({quote_all(columns)}) VALUES ({quote_all(columns, 's.')})"
-        ]
+        target, source, same_key = quote(table.name), quote(staging), f"s.{match} = t.{match}"
+        values = (quote(name) for name in columns if name != table.key)
+        changes = ", ".join(f"{name} = (SELECT s.{name} FROM {source} s WHERE {same_key})" for name in values)
+        update = f"UPDATE {target} t SET {changes} WHERE EXISTS (SELECT 1 FROM {source} s WHERE {same_key})"
+        insert = (
+            f"INSERT INTO {target} ({quote_all(columns)}) SELECT {quote_all(columns)} FROM {source} s"
+            f" WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE {same_key})"
+        )
+        # One lock on the table spares one per row.
+        return [f"LOCK TABLE {target} IN EXCLUSIVE MODE", *([update] if changes else []), insert]
 
 
 def dialect_of(url: str) -> Dialect:
