@@ -1,5 +1,6 @@
 """Choosing columns by type, and constants for use in expressions."""
 
+import json
 from collections.abc import Collection, Iterable
 from functools import reduce
 from operator import and_
@@ -52,6 +53,11 @@ def number_array(values: Iterable[float]) -> Column:
     return F.expr(f"array({', '.join(texts)})")
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of text, built in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     return reduce(and_, conditions, F.lit(True))

@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.filesystem import Location
-from tablewright.functions.columns import number_array
 from tablewright.ml.features import FeatureEncoding
 from tablewright.ml.sampling import DEFAULT_SEED, balancing_weight
 from tablewright.ml.target_encoding import encoded_name
 from tablewright.operators.imputation import FillValues, apply_fill_values, fit_fill_values
 from tablewright.operators.ordering import Shuffled
+from tablewright.operators.reshape import constant_rows
 from tablewright.runtime import checkpoint, concurrently
 from tablewright.sources.versions import Versions
 
@@ -127,9 +127,9 @@ class BoostedModel(Model):
         if self._examples is None:
             raise ValueError("a loaded model no longer has its training rows")
         # Spark reports the deviance, which is twice the log loss.
-        losses = number_array(deviance / 2 for deviance in self.trees.evaluateEachIteration(self._examples))
-        steps = self._examples.sparkSession.range(1, numPartitions=1).select(F.posexplode(losses))
-        return steps.select((F.col("pos") + 1).alias("iteration"), F.col("col").alias("log_loss"))
+        deviances = enumerate(self.trees.evaluateEachIteration(self._examples), start=1)
+        losses = [{"iteration": iteration, "log_loss": deviance / 2} for iteration, deviance in deviances]
+        return constant_rows(self._examples.sparkSession, "iteration int, log_loss double", losses)
 
     def save(self, path: str) -> None:
         """Publish the whole model as the newest version under ``path``."""

@@ -142,7 +142,7 @@ class FeatureEncoding:
         value = scoring_value(F.col("_positives"), F.col("_count"), double(self.prior))
         for name, size in self.categorical.items():
             own = self.statistics.filter(F.col("column_name") == name).drop("column_name")
-            attached = Lookup(own.toDF(name, "_count", "_positives"), [name], size).attach(encoded)
+            attached = Lookup(own.toDF(name, "_count", "_positives"), [name], size).attach(encoded, skewed_like=df)
             encoded = attached.select(*encoded.columns, value.alias(encoded_name(name)))
         return self._complete(encoded, df.columns)
 

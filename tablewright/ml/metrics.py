@@ -18,23 +18,15 @@ def label_measures(label: str, prediction: Column) -> dict[str, Column]:
 
     That mean, ``label_auc``, is the ROC AUC of hard predictions. It is null if a class is absent.
     """
-    actual, predicted = F.col(label) == 1, prediction == 1
-    tp, fp = F.count_if(actual & predicted), F.count_if(~actual & predicted)
-    fn, tn = F.count_if(actual & ~predicted), F.count_if(~actual & ~predicted)
-    return {
-        "tp": tp,
-        "fp": fp,
-        "fn": fn,
-        "tn": tn,
-        "f1": F.coalesce(F.try_divide(2 * tp, 2 * tp + fp + fn), F.lit(0.0)),
-        "label_auc": (F.try_divide(tp, tp + fn) + F.try_divide(tn, tn + fp)) / 2,
-    }
+    counts = _confusion_counts(label, prediction)
+    return counts | _label_scores(**counts)
 
 
 def label_report(df: DataFrame, label: str, predictors: Mapping[str, Column]) -> DataFrame:
     """One row of ``label_measures`` for each named 0/1 ``predictor``, from one scan."""
-    report = aggregate_per_column(df, list(predictors), lambda name: label_measures(label, predictors[name]))
-    return report.withColumnRenamed("column_name", "predictor")
+    counts = aggregate_per_column(df, list(predictors), lambda name: _confusion_counts(label, predictors[name]))
+    scores = _label_scores(counts["tp"], counts["fp"], counts["fn"], counts["tn"])
+    return counts.withColumns(scores).withColumnRenamed("column_name", "predictor")
 
 
 def roc_auc_by(df: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:
@@ -77,6 +69,18 @@ def estimated_roc_auc_report(df: DataFrame, scores: Sequence[str], label: str, m
     return _row_per_score(_area(ranked, ["column_name"], "negatives_below"), scores)
 
 
+def _confusion_counts(label: str, prediction: Column) -> dict[str, Column]:
+    outcome = 2 * F.col(label) + prediction
+    return {name: F.count_if(outcome == code) for name, code in (("tp", 3), ("fp", 1), ("fn", 2), ("tn", 0))}
+
+
+def _label_scores(tp: Column, fp: Column, fn: Column, tn: Column) -> dict[str, Column]:
+    return {
+        "f1": F.coalesce(F.try_divide(2 * tp, 2 * tp + fp + fn), F.lit(0.0)),
+        "label_auc": (F.try_divide(tp, tp + fn) + F.try_divide(tn, tn + fp)) / 2,
+    }
+
+
 def _class_counts(df: DataFrame, by: Sequence[str], label: str) -> DataFrame:
     positives, negatives = F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)
     return df.groupBy(*by).agg(positives.alias("positives"), negatives.alias("negatives"))

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import double, number_array
+from tablewright.functions.columns import double, number_array, text_array
 from tablewright.functions.dates import MICROS_PER_SECOND, from_seconds, to_micros
 from tablewright.functions.missing import nan_to_null
 from tablewright.operators.quantiles import (
@@ -105,7 +105,7 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int | None = None) -
         cells.groupBy(slot, position.alias("bin"))
         .count()
         .select(
-            F.lit(list(columns))[slot].alias("column_name"),
+            text_array(columns)[slot].alias("column_name"),
             index,
             count.alias("bins"),
             F.when(constant, low - 0.5).otherwise(low + index * (high - low) / count).alias("bin_low"),

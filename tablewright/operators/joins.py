@@ -15,6 +15,10 @@ from tablewright.runtime import block_count, checkpoint
 # A key that yields fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 1_000
 
+# Spark compares its broadcast threshold with compressed file sizes. Rows in memory take several times as much.
+_BYTES_PER_STORED_BYTE = 8
+MAX_BROADCAST_BYTES = 2**30
+
 _WORD = 8
 _ROW_OVERHEAD = 4 * _WORD
 
@@ -40,11 +44,14 @@ class Lookup:
     def fits_broadcast(self) -> bool:
         return self.size <= _broadcast_limit(self.table.sparkSession)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the table's other columns to every row; they are null where the key has no entry."""
+    def attach(self, rows: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+        """Add the table's other columns to every row; they are null where the key has no entry.
+
+        A table too large to broadcast is joined by ``balanced_left_join``, which explains ``skewed_like``.
+        """
         if self.fits_broadcast:
             return _join(rows, F.broadcast(self.table), self.keys, "left", nulls_match=True)
-        return balanced_left_join(rows, [self.table], self.keys, nulls_match=True)
+        return balanced_left_join(rows, [self.table], self.keys, nulls_match=True, skewed_like=skewed_like)
 
     def narrowed_to(self, rows: DataFrame) -> "Lookup":
         """The entries that a small batch needs, so that a large table is scanned but not shuffled for it."""
@@ -57,17 +64,25 @@ class Lookup:
 
 
 def balanced_left_join(
-    left: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], nulls_match: bool = False
+    left: DataFrame,
+    others: Sequence[DataFrame],
+    keys: Sequence[str],
+    nulls_match: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``left`` to each of ``others``; repeated keys multiply rows, as in SQL.
 
     A key is hot if it yields more than one block's share of the result. The table with the most rows for
     that key deals them out over several salts, and the other tables copy theirs to each salt.
+
+    Finding hot keys takes a pass over the keys. If ``left`` is costly to compute, they can be counted in a
+    cheaper frame that it is ``skewed_like``, such as its input; that affects only the balance, not the result.
     """
     if not nulls_match:
         others = [other.dropna(subset=list(keys)) for other in others]
     columns = [*left.columns, *(name for other in others for name in columns_except(other, keys))]
-    hot_keys, hot_count = _checkpoint_and_sum(_hot_keys([left, *others], keys), F.lit(1))
+    counted = left if skewed_like is None else skewed_like
+    hot_keys, hot_count = _checkpoint_and_sum(_hot_keys([counted, *others], keys), F.lit(1))
     if not hot_count:
         for other in others:
             left = _join(left, other, keys, "left", nulls_match)
@@ -105,7 +120,8 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return min(threshold * _BYTES_PER_STORED_BYTE, MAX_BROADCAST_BYTES)
 
 
 def _checkpoint_and_sum(df: DataFrame, amount: Column) -> tuple[DataFrame, int]:

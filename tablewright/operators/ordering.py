@@ -21,6 +21,10 @@ from tablewright.runtime import block_count, checkpoint
 
 _BLOCK = "_block"
 _IS_ROW = "_is_row"
+# A sketch for more blocks is too large to merge from every task. Cuts then come from a bounded number of
+# probes, as in Spark's own range partitioning.
+_MAX_SKETCHED_BLOCKS = 1024
+_PROBES_PER_BLOCK = 30
 # monotonically_increasing_id holds the row's number within its partition in this many low bits.
 _SERIAL_BITS = 33
 
@@ -36,8 +40,11 @@ class Ascending:
 
     def with_blocks(self, df: DataFrame, blocks: int) -> DataFrame:
         """Cut at estimated quantiles: they decide only how evenly work is spread, never a result."""
-        shares = [block / blocks for block in range(1, blocks)]
-        return with_range_index(df, F.col(self.column), df.approxQuantile(self.column, shares, 0.25 / blocks), _BLOCK)
+        probes = df.select(self.column)
+        if blocks > _MAX_SKETCHED_BLOCKS:
+            probes = probes.sample(min(1.0, _PROBES_PER_BLOCK * blocks / (probes.count() + 1)), seed=0)
+        cuts = probes.approxQuantile(self.column, [block / blocks for block in range(1, blocks)], 0.25 / blocks)
+        return with_range_index(df, F.col(self.column), cuts, _BLOCK)
 
 
 @dataclass(frozen=True)

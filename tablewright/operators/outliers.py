@@ -15,6 +15,7 @@ from tablewright.functions.missing import nan_to_null
 from tablewright.operators.joins import Lookup
 from tablewright.operators.quantiles import estimated_quantiles, exact_quantiles, frequencies, grouped_quantiles
 from tablewright.operators.reshape import aggregate_per_column
+from tablewright.runtime import in_few_partitions
 
 FACTOR = 1.5
 _HINGES = {"q1": 0.25, "q3": 0.75}
@@ -77,7 +78,7 @@ def estimated_fence_report(
         lower, upper = _limits(hinges["q1"], hinges["q3"], factor)
         return {"n": F.count(name), **hinges, "lower_fence": lower, "upper_fence": upper}
 
-    return aggregate_per_column(nan_to_null(df), columns, measures)
+    return aggregate_per_column(in_few_partitions(nan_to_null(df)), columns, measures)
 
 
 def estimate_fences(

@@ -1,26 +1,28 @@
 """What a table holds: types, missing cells, cardinalities and category counts."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import kind_of
+from tablewright.functions.columns import kind_of, quoted, text_array
 from tablewright.functions.missing import nan_to_null
-from tablewright.operators.reshape import aggregate_per_column, as_rows, stack, union_all
+from tablewright.operators.reshape import aggregate_per_column, constant_rows, stack, union_all
+from tablewright.runtime import in_few_partitions
 
 
 def column_info(df: DataFrame) -> DataFrame:
     """One row per column: position, type, known and missing cells, and the shape of the table."""
-    names, types = zip(*df.dtypes)
-    counted = nan_to_null(df).agg(F.count("*").alias("table_rows"), F.array(*map(F.count, names)).alias("counts"))
+    counts = F.expr(f"array({', '.join(f'count({quoted(name)})' for name in df.columns)})")
+    counted = nan_to_null(df).agg(F.count("*").alias("table_rows"), counts.alias("counts"))
     index, known = F.col("index"), F.col("known")
     return counted.select("table_rows", F.posexplode_outer("counts").alias("index", "known")).select(
-        F.lit(list(names))[index].alias("column_name"),
+        text_array(df.columns)[index].alias("column_name"),
         (index + 1).alias("position"),
-        F.lit(list(types))[index].alias("data_type"),
+        text_array(data_type for _, data_type in df.dtypes)[index].alias("data_type"),
         "table_rows",
-        F.lit(len(names)).alias("table_columns"),
+        F.lit(len(df.columns)).alias("table_columns"),
         known,
         (F.col("table_rows") - known).alias("missing"),
     )
@@ -61,26 +63,21 @@ def feature_roles(df: DataFrame) -> DataFrame:
     def cardinalities(data_type: str) -> DataFrame:
         distinct = value_counts(rows, [name for name in types if types[name] == data_type])
         is_answer = F.col("value").isin("Yes", "No") if data_type == "string" else F.lit(False)
-        return distinct.select("column_name", is_answer.alias("is_answer"))
+        return distinct.groupBy("column_name").agg(F.count("*").alias("values"), F.count_if(is_answer).alias("answers"))
 
-    def measures(name: str) -> dict[str, Column]:
-        kind = kind_of(df.schema[name].dataType)
-        own = F.col("column_name") == name
-        values, answers = F.count_if(own), F.count_if(own & F.col("is_answer"))
-        role = F.when(values != 2, "other").when(answers == 2, "yes_no").otherwise("binary")
-        no_role = F.lit(None).cast("string")
-        return {"kind": F.lit(kind), "distinct_values": values, "role": role if kind == "text" else no_role}
-
-    return aggregate_per_column(union_all(map(cardinalities, sorted(set(types.values())))), df.columns, measures)
+    kinds = [{"column_name": field.name, "kind": kind_of(field.dataType)} for field in df.schema]
+    declared = constant_rows(df.sparkSession, "column_name string, kind string", kinds)
+    kind, values, answers = F.max("kind"), F.zeroifnull(F.max("values")), F.max("answers")
+    role = F.when(kind != "text", None).when(values != 2, "other").when(answers == 2, "yes_no").otherwise("binary")
+    columns = union_all([declared, *map(cardinalities, sorted(set(types.values())))]).groupBy("column_name")
+    return columns.agg(kind.alias("kind"), values.alias("distinct_values"), role.alias("role"))
 
 
 def type_counts(df: DataFrame) -> DataFrame:
     """One row per data type with its ``column_count``."""
-    types = [data_type for _, data_type in df.dtypes]
-    records = (
-        {"data_type": F.lit(name), "column_count": F.lit(types.count(name)).cast("long")} for name in sorted(set(types))
-    )
-    return df.sparkSession.range(1, numPartitions=1).select(F.inline(as_rows(records)))
+    counts = Counter(data_type for _, data_type in df.dtypes)
+    records = [{"data_type": data_type, "column_count": count} for data_type, count in counts.items()]
+    return constant_rows(df.sparkSession, "data_type string, column_count bigint", records)
 
 
 def estimated_distinct_counts(df: DataFrame, columns: Sequence[str], precision: int = 14) -> DataFrame:
@@ -88,12 +85,13 @@ def estimated_distinct_counts(df: DataFrame, columns: Sequence[str], precision:
 
     The standard error is about ``2 ** (-precision / 2)``, 0.8% by default. Counts up to two are exact.
     """
+    # The sketch is fed hashes, because it takes few types and ignores empty text.
+    hashed = (f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, columns))
 
     def measures(name: str) -> dict[str, Column]:
-        # The sketch ignores empty text, so it is fed hashes.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, precision))
-        at_least = F.when(F.min(name) != F.max(name), 2).otherwise(0)
-        return {"known": F.count(name), "distinct_estimate": F.greatest(estimate, at_least)}
+        hashes = F.col(name)
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashes, precision))
+        at_least = F.when(F.min(hashes) < F.max(hashes), 2).otherwise(0)
+        return {"known": F.count(hashes), "distinct_estimate": F.greatest(estimate, at_least)}
 
-    return aggregate_per_column(nan_to_null(df), columns, measures)
+    return aggregate_per_column(in_few_partitions(nan_to_null(df).selectExpr(*hashed)), columns, measures)

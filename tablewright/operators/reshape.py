@@ -1,9 +1,10 @@
 """Turning columns into rows, so that one pass serves any number of columns."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,6 +23,12 @@ def as_rows(records: Iterable[Mapping[str, Column]]) -> Column:
     return F.array(*(F.struct(*(value.alias(name) for name, value in record.items())) for record in records))
 
 
+def constant_rows(spark: SparkSession, schema: str, records: Sequence[Mapping[str, object]]) -> DataFrame:
+    """A few rows of metadata as a constant in the plan; ``createDataFrame`` would start Python workers for them."""
+    rows = F.from_json(F.lit(json.dumps(records)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+
 def aggregate_per_column(
     df: DataFrame, columns: Sequence[str], measures: Callable[[str], Mapping[str, Column]]
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import quoted
+from tablewright.functions.columns import number_array, quoted, text_array
 
 _YEAR_COLUMN = re.compile(r"y?([0-9]{4})")
 
@@ -30,8 +30,7 @@ def year_cells(df: DataFrame) -> Column:
 def explode_years(df: DataFrame, years: Sequence[str], arrays: Sequence[str]) -> DataFrame:
     """One row per input row and ``year``, in which each of the ``arrays`` gives way to that year's element."""
     keep = [name for name in df.columns if name not in arrays]
-    calendar = F.split(F.lit(",".join(years)), ",")
-    exploded = df.select("*", F.posexplode(calendar).alias("_index", "year"))
+    exploded = df.select("*", F.posexplode(text_array(years)).alias("_index", "year"))
     return exploded.select(*keep, "year", *(F.col(name)[F.col("_index")].alias(name) for name in arrays))
 
 
@@ -67,7 +66,7 @@ def filled_series(df: DataFrame, years: Sequence[str], cells: str) -> DataFrame:
     keep = [name for name in df.columns if name != cells]
     long = explode_years(df.withColumn("_source", fill_sources(F.col(cells))), years, ["_source"])
     source = F.col("_source")
-    lag = F.col("year").cast("int") - F.get(F.expr(f"array({', '.join(years)})"), source)
+    lag = F.col("year").cast("int") - F.get(number_array(map(int, years)), source).cast("int")
     origin = F.when(lag == 0, "known").when(lag > 0, "forward").when(lag < 0, "backward").otherwise("none")
     return long.select(
         *keep, "year", F.get(cells, source).alias("value"), origin.alias("origin"), F.abs(lag).alias("carry_years")

@@ -49,9 +49,15 @@ class CountryDirectory:
         )
         return cls(listed, register)
 
+    def narrowed_to(self, projects: DataFrame) -> "CountryDirectory":
+        """The part of the directory that a small batch of raw project records needs."""
+        spellings = projects.select(F.lower(first_token(F.col("countryname"))).alias("spelling"))
+        return CountryDirectory(self.listed, self.register.narrowed_to(spellings))
+
     def resolve(self, rows: DataFrame) -> DataFrame:
         """For ``countryname``, add ``countrycode`` (``''`` if there is none), ``matched_by`` and ``is_region``."""
-        found = self.register.attach(self.listed.attach(rows).withColumn("spelling", F.lower("countryname")))
+        spelt = rows.withColumn("spelling", F.lower("countryname"))
+        found = self.register.attach(self.listed.attach(spelt), skewed_like=spelt)
         override, registered = F.col("override"), F.col("registered")
         matched_by = F.when(override.isNotNull(), "override").when(registered.isNotNull(), "register").otherwise("none")
         return found.select(

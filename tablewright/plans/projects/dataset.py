@@ -51,7 +51,8 @@ def project_lookups(inputs: ProjectInputs) -> tuple[CountryDirectory, Lookup]:
 def enrich(records: DataFrame, indicators: Lookup) -> DataFrame:
     """One dataset row per project id among the clean records, with the ``row_index`` of its latest record."""
     latest = one_per_key(records.filter(F.col("id").isNotNull()), ["id"], ROW_INDEX)
-    joined = indicators.attach(latest.withColumnsRenamed({"id": PROJECT_ID, "countryname": "countryname_off"}))
+    renamed = latest.withColumnsRenamed({"id": PROJECT_ID, "countryname": "countryname_off"})
+    joined = indicators.attach(renamed, skewed_like=records)
     of_that_year = {name: F.get(name, _year_index()) for name in INDICATORS}
     of_that_year["countryname"] = F.when(_year_index().isNotNull(), F.col("countryname"))
     loaded = (name for name in PROJECT_INDICATORS.columns if name != PROJECT_INDICATORS.generated_id)

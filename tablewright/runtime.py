@@ -61,6 +61,14 @@ def block_count(spark: SparkSession) -> int:
     return BLOCKS_PER_TASK * task_count(spark)
 
 
+def in_few_partitions(df: DataFrame) -> DataFrame:
+    """At most ``task_count`` partitions, without a shuffle.
+
+    A sketch of a whole table is merged by one task from one sketch per partition, so these should be few.
+    """
+    return df.coalesce(task_count(df.sparkSession))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

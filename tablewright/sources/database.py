@@ -8,12 +8,13 @@ import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from dataclasses import replace
 from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tablewright.functions.columns import columns_of_kind
 from tablewright.functions.missing import nan_to_null
@@ -24,6 +25,8 @@ from tablewright.sources.store import Store
 
 MAX_CONNECTIONS = 32
 
+_STAGED_ROW = "staged_row"
+
 
 class Database(Store):
     """The tables at a JDBC ``url``. ``properties`` may hold the user and password."""
@@ -93,13 +96,17 @@ class Database(Store):
     def _create(self, table: Table) -> None:
         self.execute(*self.dialect.create_statements(table))
 
-    def _merge(self, table: Table, batch: DataFrame) -> None:
+    def _merge(self, table: Table, batch: DataFrame, rows: int) -> None:
         """Executors fill a staging table in parallel; the database then merges it in one transaction."""
-        supplied = StructType([table.schema[name] for name in batch.columns])
-        staging = Table(f"staging_{uuid.uuid4().hex}", supplied, table.key, unique=True)
+        supplied = [table.schema[name] for name in batch.columns]
+        numbered = StructType([*supplied, StructField(_STAGED_ROW, LONG)])
+        staging = Table(f"staging_{uuid.uuid4().hex}", numbered, table.key, generated_id=_STAGED_ROW)
         self._create(staging)
         try:
-            self.append(staging, batch)
+            self.append(replace(staging, schema=StructType(supplied)), batch)
+            # An executor that is lost just after committing has its rows staged a second time.
+            if self._fetch_integers(f"SELECT COUNT(*) FROM {quote(staging.name)}") != [(rows,)]:
+                self.execute(self.dialect.keep_first_statement(staging))
             self.execute(*self.dialect.upsert_statements(table, staging.name, batch.columns))
         finally:
             self._drop(staging.name)

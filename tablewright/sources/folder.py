@@ -47,7 +47,7 @@ class Folder(Store):
         columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema)
         self._snapshots(table.name).publish(self.spark.range(0).select(*columns))
 
-    def _merge(self, table: Table, batch: DataFrame) -> None:
+    def _merge(self, table: Table, batch: DataFrame, rows: int) -> None:
         with self._snapshots(table.name).writing() as path:
             upsert(self.read(table), batch, table.key, table.generated_id).write.parquet(path)
 

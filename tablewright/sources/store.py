@@ -42,7 +42,7 @@ class Store(ABC):
         """
         self._require(table.name)
         rows = require_unique_key(batch, table.key)
-        self._merge(table, batch)
+        self._merge(table, batch, rows)
         return rows
 
     def drop(self, name: str) -> None:
@@ -55,10 +55,13 @@ class Store(ABC):
             raise TableNotFound(name)
 
     @abstractmethod
-    def _create(self, table: Table) -> None: ...
+    def _create(self, table: Table) -> None:
+        """Create a table that does not exist."""
 
     @abstractmethod
-    def _merge(self, table: Table, batch: DataFrame) -> None: ...
+    def _merge(self, table: Table, batch: DataFrame, rows: int) -> None:
+        """Upsert a checked batch of that many rows into a table that exists."""
 
     @abstractmethod
-    def _drop(self, name: str) -> None: ...
+    def _drop(self, name: str) -> None:
+        """Drop a table that exists."""

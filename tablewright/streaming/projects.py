@@ -24,7 +24,7 @@ def upsert_project_dataset(projects: DataFrame, inputs: ProjectInputs, path: str
     countries, indicators = project_lookups(inputs)
 
     def load(batch: DataFrame) -> None:
-        records = clean_records(batch, countries)
+        records = clean_records(batch, countries.narrowed_to(batch))
         table.upsert(enrich(records, indicators.narrowed_to(records)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

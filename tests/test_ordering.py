@@ -48,6 +48,12 @@ def test_one_giant_group_is_ranked_in_many_even_blocks(spark, order):
     assert "SinglePartition" not in executed_plan(ranked)
 
 
+def test_the_blocks_for_a_large_cluster_are_even_too(spark):
+    blocks = Ascending("id").with_blocks(spark.range(220_000), 1100)
+    sizes = [size for _, size in blocks.groupBy("_block").count().collect()]
+    assert sum(sizes) == 220_000 and max(sizes) < 3 * 200
+
+
 def test_running_totals_of_no_rows(frame):
     assert with_running_totals(frame("key long", []), Ascending("key"), [Tally("n", F.lit(1))]).isEmpty()
 

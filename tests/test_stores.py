@@ -69,6 +69,15 @@ def test_a_dropped_table_is_gone_and_its_rows_do_not_return(store, frame):
     assert store.read(ITEMS).isEmpty()
 
 
+def test_rows_that_a_retried_task_stages_twice_are_loaded_once(database, frame, monkeypatch):
+    append = database.append
+    monkeypatch.setattr(database, "append", lambda table, rows: append(table, rows.union(rows)))
+    database.create(ITEMS)
+    for _ in range(2):
+        database.upsert(ITEMS, frame("key string, note string", [("a", "x"), ("a ", None)]))
+    assert rows_of(database.read(ITEMS).select("key", "note")) == [("a", "x"), ("a ", None)]
+
+
 def test_a_scratch_copy_never_touches_its_original(spark, frame, tmp_path):
     write_table(tmp_path, ITEMS, [{"id": 1, "key": "a"}])
     copy = Folder.scratch(spark, copy_of=str(tmp_path))
