@@ -47,10 +47,15 @@ def double(value: float | None) -> Column:
     return F.expr("double(NULL)") if value is None else F.lit(float(value))
 
 
-def number_array(values: Iterable[float]) -> Column:
+def number_array(values: Iterable[float | None]) -> Column:
     """A constant array of longs or doubles, built in one call however long it is."""
-    texts = (f"{value}L" if isinstance(value, int) else f"double('{value!r}')" for value in values)
-    return F.expr(f"array({', '.join(texts)})")
+
+    def literal(value: float | None) -> str:
+        if value is None:
+            return "double(NULL)"
+        return f"{value}L" if isinstance(value, int) else f"double('{value!r}')"
+
+    return F.expr(f"array({', '.join(map(literal, values))})")
 
 
 def text_array(values: Iterable[str]) -> Column:

@@ -26,6 +26,10 @@ from tablewright.sources.versions import Versions
 
 THRESHOLD = 0.5
 
+# No step up to the longest can raise the log loss. Steps that add up to much more than the total overfit.
+_LONGEST_STEP = 0.5
+_TOTAL_STEP = 5.0
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -35,11 +39,12 @@ class Boosting:
     depth: int = 6
     seed: int = DEFAULT_SEED
     learning_rate: float | None = None
+    min_leaf_rows: int = 20
 
     @property
     def step_size(self) -> float:
-        """The learning rate. Unless given, fewer trees take longer steps, up to 0.5, which never raises the loss."""
-        return self.learning_rate or min(0.5, 30 / self.rounds)
+        """The learning rate. Unless it is given, more trees take shorter steps."""
+        return self.learning_rate or min(_LONGEST_STEP, _TOTAL_STEP / self.rounds)
 
 
 # A small ensemble for reports that should answer in seconds.
@@ -90,6 +95,7 @@ class BoostedClassifier(Estimator):
             predictionCol="",
             maxIter=self.boosting.rounds,
             maxDepth=self.boosting.depth,
+            minInstancesPerNode=self.boosting.min_leaf_rows,
             stepSize=self.boosting.step_size,
             seed=self.boosting.seed,
         )

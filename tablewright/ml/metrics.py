@@ -49,7 +49,7 @@ def estimated_roc_auc_report(df: DataFrame, scores: Sequence[str], label: str, m
     """Like ``roc_auc_report`` and within ``max_error`` of it, without shuffling the scores.
 
     Scores are binned at estimated quantiles, and each quantile itself gets a bin of its own so that heavy ties
-    stay exact. Only pairs inside a bin between two quantiles can be misjudged, each by a half. Such a bin holds
+    stay exact. Only pairs inside a bin between two quantiles can be miscounted, each by a half. Such a bin holds
     at most ``max_error`` of all rows, hence at most twice that share of the larger class.
     """
     steps = math.ceil(2 / max_error)

@@ -1,4 +1,4 @@
-"""Judging a classifier on rows that it was not fitted on."""
+"""Measuring a classifier on rows that it was not fitted on."""
 
 import logging
 import time

@@ -49,7 +49,9 @@ def imputation_report(df: DataFrame) -> DataFrame:
     rows = nan_to_null(df.select(*columns_of_kind(df, "numeric", "text")))
     gappy = rows.select(*(name for name, missing in missing_counts(rows).collect() if missing))
     numeric = columns_of_kind(gappy, "numeric")
-    medians, modes = concurrently(df.sparkSession, lambda: exact_quantiles(gappy, numeric, [0.5]), lambda: _modes(gappy))
+    medians, modes = concurrently(
+        df.sparkSession, lambda: exact_quantiles(gappy, numeric, [0.5]), lambda: _modes(gappy)
+    )
 
     def measures(name: str) -> dict[str, Column]:
         return {

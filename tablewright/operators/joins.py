@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,9 +36,9 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """Compute the table once, measuring it on the way."""
-        stored, size = _checkpoint_and_sum(table, row_bytes(table.schema))
-        return cls(stored, keys, size)
+        """Compute the table once and measure it."""
+        stored = checkpoint(table)
+        return cls(stored, keys, stored.agg(F.sum(row_bytes(table.schema))).first()[0] or 0)
 
     @property
     def fits_broadcast(self) -> bool:
@@ -82,8 +82,8 @@ def balanced_left_join(
         others = [other.dropna(subset=list(keys)) for other in others]
     columns = [*left.columns, *(name for other in others for name in columns_except(other, keys))]
     counted = left if skewed_like is None else skewed_like
-    hot_keys, hot_count = _checkpoint_and_sum(_hot_keys([counted, *others], keys), F.lit(1))
-    if not hot_count:
+    hot_keys = checkpoint(_hot_keys([counted, *others], keys))
+    if hot_keys.isEmpty():
         for other in others:
             left = _join(left, other, keys, "left", nulls_match)
         return left
@@ -124,12 +124,6 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return min(threshold * _BYTES_PER_STORED_BYTE, MAX_BROADCAST_BYTES)
 
 
-def _checkpoint_and_sum(df: DataFrame, amount: Column) -> tuple[DataFrame, int]:
-    observation = Observation()
-    stored = checkpoint(df.observe(observation, F.sum(amount).alias("total")))
-    return stored, observation.get["total"] or 0
-
-
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     aliases = {key: f"_right_{key}" for key in keys}
     equal = Column.eqNullSafe if nulls_match else Column.__eq__

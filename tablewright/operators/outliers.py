@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import all_of, double
+from tablewright.functions.columns import all_of, double, number_array
 from tablewright.functions.missing import nan_to_null
 from tablewright.operators.joins import Lookup
 from tablewright.operators.quantiles import estimated_quantiles, exact_quantiles, frequencies, grouped_quantiles
@@ -119,8 +119,15 @@ def with_removal_round(
             break
         tightest = tighter
         history.append(fences)
-    first_miss = F.array_position(F.array(*(within(fences) for fences in history)), False)
-    return df.withColumn("removed_in_round", F.nullifzero(first_miss).cast("int"))
+    misses = F.array(*(_first_miss(F.col(name), [fences[name] for fences in history]) for name in columns))
+    return df.withColumn("removed_in_round", F.when(~within(tightest), F.array_min(misses).cast("int")))
+
+
+def _first_miss(value: Column, fences: Sequence[Fences]) -> Column:
+    """The position, from 1, of the first fences that do not contain the value; null if all do."""
+    lowers, uppers = number_array(each.lower for each in fences), number_array(each.upper for each in fences)
+    inside = F.zip_with(lowers, uppers, lambda lower, upper: value.between(lower, upper).eqNullSafe(True))
+    return F.nullifzero(F.array_position(inside, False))
 
 
 def _tightened(fences: Fences, by: Fences) -> Fences:

@@ -19,7 +19,8 @@ CLEAN_STORED_CUSTOMERS = f"WITH {cleaning_steps(_STORED_ROWS)} SELECT * EXCLUDE
 
 CLEAN_SOURCE_CUSTOMERS = f"WITH {cleaning_steps(CHURN_DATASET)} SELECT * FROM kept"
 
-CLEAN_CUSTOMERS_WITH_STORED_IDS = f"WITH {cleaning_steps(_STORED_ROWS, ('id', *CUSTOMER_ATTRIBUTES))} SELECT * FROM kept"
+CLEAN_CUSTOMERS_WITH_STORED_IDS = f"""
+    WITH {cleaning_steps(_STORED_ROWS, compared=("id", *CUSTOMER_ATTRIBUTES))} SELECT * FROM kept"""
 
 CLEAN_CUSTOMERS_AFTER_REFRESH = f"""
     WITH latest AS (WITH {cleaning_steps(STORED_AFTER_LOAD)} SELECT * FROM kept)

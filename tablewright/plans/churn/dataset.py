@@ -85,10 +85,10 @@ def load_one_source(
 ) -> DataFrame:
     """Refresh only those columns of ``table`` that the source table ``origin`` holds as they are, and return it."""
     with Run(source.spark, "load_one_source", options) as run:
-        rows = source.read(origin)
-        concurrently(run.spark, lambda: destination.create(table), lambda: run.set_aside({origin.name: rows}, table.key))
+        sources = read_sources(source, (origin,))
+        concurrently(run.spark, lambda: destination.create(table), lambda: run.set_aside(sources, CUSTOMER_ID))
         supplied = [field.name for field in origin.schema if field in table.schema.fields]
-        run.load(destination, table, latest_customer_rows({origin.name: rows.select(ROW_INDEX, *supplied)}))
+        run.load(destination, table, latest_customer_rows(sources).select(*supplied))
     return destination.read(table)
 
 

@@ -47,7 +47,8 @@ CHURN_LOAD_CHANGE_REPORT = f"""
 SURROGATE_ID_ASSIGNMENT = """
     SELECT customer_id, id, false AS is_new FROM users_churn
     UNION ALL
-    SELECT customer_id, (SELECT coalesce(max(id), 0) FROM users_churn) + row_number() OVER (ORDER BY min(row_index)), true
+    SELECT customer_id,
+           (SELECT coalesce(max(id), 0) FROM users_churn) + row_number() OVER (ORDER BY min(row_index)), true
     FROM contracts ANTI JOIN users_churn USING (customer_id)
     WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 

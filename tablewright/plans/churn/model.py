@@ -1,4 +1,4 @@
-"""Training, judging and applying the model of which customers leave."""
+"""Training, measuring and applying the model of which customers leave."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -23,7 +23,9 @@ def _candidates(name: str) -> str:
 
 
 def _missing(check: str, rows: str) -> str:
-    return for_each(USERS_CHURN.columns, lambda name: f"SELECT '{check}', '{name}', count(*) - count({name}) FROM {rows}")
+    return for_each(
+        USERS_CHURN.columns, lambda name: f"SELECT '{check}', '{name}', count(*) - count({name}) FROM {rows}"
+    )
 
 
 DUPLICATE_CUSTOMERS_SORTED = f"""

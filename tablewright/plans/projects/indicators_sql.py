@@ -24,7 +24,8 @@ def _stitched(keys: Sequence[str]) -> str:
         FROM population_1960_1980 a
         LEFT JOIN (population_1981_2000 b LEFT JOIN population_2001_2017 c ON {_same("b", "c", INDICATOR_KEYS)})
             ON {_same("a", "b", INDICATOR_KEYS)}
-        QUALIFY row_number() OVER (PARTITION BY {listed(keys, "a.{0}")} ORDER BY {listed("abc", "{0}.row_index")}) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY {listed(keys, "a.{0}")} ORDER BY a.row_index, b.row_index, c.row_index) = 1)"""
 
 
 def _filled(wide: str) -> str:
@@ -37,7 +38,8 @@ def _filled(wide: str) -> str:
                AS value,
                year::INT - coalesce(max(year) FILTER (cell.value NOTNULL) OVER up,
                                     min(year) FILTER (cell.value NOTNULL) OVER down)::INT AS lag,
-               CASE sign(lag) WHEN 0 THEN 'known' WHEN 1 THEN 'forward' WHEN -1 THEN 'backward' ELSE 'none' END AS origin
+               CASE sign(lag) WHEN 0 THEN 'known' WHEN 1 THEN 'forward' WHEN -1 THEN 'backward' ELSE 'none' END
+               AS origin
         FROM {_long(kept)} cell
         WINDOW up AS (PARTITION BY row_index ORDER BY year), down AS (PARTITION BY row_index ORDER BY year DESC))"""
 
@@ -49,7 +51,8 @@ DESCRIBE_INDICATOR_YEARS = f"""
     FROM ({UNPIVOT_YEARS}) GROUP BY ALL"""
 
 POPULATION_BY_SOURCE_ROW = for_each(
-    POPULATION_SLICES, lambda table: f"SELECT year, row_index, country_name, country_code, value FROM {_long(table.name)}"
+    POPULATION_SLICES,
+    lambda table: f"SELECT year, row_index, country_name, country_code, value FROM {_long(table.name)}",
 )
 
 POPULATION_STITCHED = f"SELECT * EXCLUDE (series) FROM {_long(_stitched(INDICATOR_KEYS))}"

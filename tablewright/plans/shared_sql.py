@@ -49,8 +49,9 @@ def fences_of(value: str, rows: str, by: str = "") -> str:
 
 def inside_fences(columns: Iterable[str], rows: str, fence: str = "{0}") -> str:
     def inside(name: str) -> str:
-        sides = (f"(SELECT {fence.format(side)} FROM ({fences_of(name, rows)}))" for side in ("lower_fence", "upper_fence"))
-        return f"coalesce({name} BETWEEN {' AND '.join(sides)}, false)"
+        fences = fences_of(name, rows)
+        lower, upper = (f"(SELECT {fence.format(side)} FROM ({fences}))" for side in ("lower_fence", "upper_fence"))
+        return f"coalesce({name} BETWEEN {lower} AND {upper}, false)"
 
     return " AND ".join(map(inside, columns))
 
@@ -65,7 +66,8 @@ def filled(rows: str, numbers: Iterable[str], texts: Iterable[str], integers: It
         **{name: f"(SELECT floor(avg({name}) + 0.5)::INT FROM {rows})" for name in integers},
         **{name: most_frequent(name, rows) for name in texts},
     }
-    return f"SELECT * REPLACE ({listed(f'coalesce({name}, {fill}) AS {name}' for name, fill in fills.items())}) FROM {rows}"
+    replacements = (f"coalesce({name}, {fill}) AS {name}" for name, fill in fills.items())
+    return f"SELECT * REPLACE ({listed(replacements)}) FROM {rows}"
 
 
 STORED = f"stored AS ({with_known_charges('users_churn')})"

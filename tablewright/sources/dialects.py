@@ -48,7 +48,8 @@ class Dialect:
     def keep_first_statement(self, table: Table) -> str:
         """Of the rows that share a key, keep only that with the smallest generated id."""
         name, key, number = map(quote, (table.name, self.match_column(table.key), table.generated_id))
-        return f"DELETE FROM {name} WHERE {number} > (SELECT MIN(o.{number}) FROM {name} o WHERE o.{key} = {name}.{key})"
+        first = f"SELECT MIN(o.{number}) FROM {name} o WHERE o.{key} = {name}.{key}"
+        return f"DELETE FROM {name} WHERE {number} > ({first})"
 
     def upsert_statements(self, table: Table, staging: str, columns: Sequence[str]) -> list[str]:
         """Statements that, in one transaction, upsert the given columns from a staging table."""

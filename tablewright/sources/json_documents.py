@@ -1,11 +1,12 @@
 """JSON documents that span several lines. Each is parsed whole by one task, so tables come as many of them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.functions.text import strip_prefix
 from tablewright.schemas import ROW_INDEX, TEXT, schema_of
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -21,7 +22,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 def parse_document(body: Column, content_type: T.DataType) -> Column:
     """The document's content, or null unless the whole text is one JSON value of that type."""
     # Spark stops reading after the first value. Inside an envelope, text after it is an error too.
-    envelope = F.concat(F.lit('{"content":'), F.ltrim(body, F.lit(_BYTE_ORDER_MARK)), F.lit(',"sealed":true}'))
+    envelope = F.concat(F.lit('{"content":'), strip_prefix(body, _BYTE_ORDER_MARK), F.lit(',"sealed":true}'))
     parsed = F.from_json(envelope, schema_of(content=content_type, sealed=T.BooleanType(), unreadable=TEXT), _STRICT)
     return _once(parsed, lambda result: F.when(result["sealed"] & result["unreadable"].isNull(), result["content"]))
 
@@ -50,19 +51,21 @@ def _transposed(body: Column, schema: T.StructType, index: str) -> Column:
     def rows(columns: Column) -> Column:
         maps = {name: F.coalesce(columns[name], F.create_map()) for name in by_column.fieldNames()}
         labels = F.array_distinct(F.concat(*map(F.map_keys, maps.values())))
+        numbering = F.map_from_arrays(labels, labels.try_cast(T.ArrayType(schema[index].dataType)))
+        return F.when(columns.isNotNull(), _once(numbering, lambda numbers: _zipped(numbers, maps, schema)))
 
-        def cells(every_row: Column, field: T.StructField) -> Column:
-            if field.name == index:
-                return F.map_keys(every_row).try_cast(T.ArrayType(field.dataType))
-            # Zipping hashes the map once, where a lookup per cell would scan it each time.
-            return F.map_values(F.map_zip_with(every_row, maps[field.name], lambda label, _, cell: cell))
+    return _once(parse_document(body, by_column), rows)
 
-        def zipped(every_row: Column) -> Column:
-            return F.arrays_zip(*(cells(every_row, field) for field in schema)).cast(T.ArrayType(schema))
 
-        return F.when(columns.isNotNull(), _once(F.map_from_arrays(labels, labels), zipped))
+def _zipped(numbers: Column, maps: Mapping[str, Column], schema: T.StructType) -> Column:
+    """One row per label in ``numbers``, with its cell from each of the ``maps``; null if a label is no number."""
 
-    return _once(parse_document(body, by_column), rows)
+    def cells(name: str) -> Column:
+        # Zipping hashes the map once, where a lookup per cell would scan it each time.
+        return F.map_values(F.map_zip_with(numbers, maps[name], lambda _, __, cell: cell) if name in maps else numbers)
+
+    rows = F.arrays_zip(*map(cells, schema.fieldNames())).cast(T.ArrayType(schema))
+    return F.when(F.forall(F.map_values(numbers), lambda number: number.isNotNull()), rows)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

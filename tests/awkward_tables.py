@@ -20,7 +20,10 @@ DATES = [
 CATEGORIES = ["a", "a", "a", "A", "a ", "", "é", "e\u0301", "\uffee", "😀", "note " * 900, None]
 ANSWERS = ["Yes", "Yes", "No", "No", None]
 AMOUNTS = ["1,200,000", "0", "0", "-5", "1.2.3", "", ".", "5.", ".5", "2.5e6", "$3\xa0000", "٣", "n/a", None]
-SECTORS = ["!$!0", " !$!0", "Roads!$!45!$!TA", "(Historic) Ports!$!9", "(Historic)(Historic)x", "Hi!", "a!\nb", "", None]
+SECTORS = [
+    *("!$!0", " !$!0", "Roads!$!45!$!TA", "(Historic) Ports!$!9", "(Historic)(Historic)x"),
+    *("Hi!", "a!\nb", "", None),
+]
 PLAIN_COUNTRIES = [(f"Land {number}", f"L{number:02d}") for number in range(30)]
 COUNTRIES = [
     *(("Avra", "AVR"), ("Avra", "AV2"), ("Bélo", "BEL"), ("Old Bélo", "BEL"), ("Кора", "KOR")),
@@ -76,7 +79,8 @@ def _write_customer_sources(folder: Path, chance: random.Random) -> None:
     for table, frequent in zip(schemas.CUSTOMER_DETAILS, (["WALK-IN"] * 3, [None] * 300, ["C-1 "] * 1100)):
         choices = {name: [0, 1, None] if name == "senior_citizen" else [*ANSWERS, "yes"] for name in table.columns[2:]}
         owners = frequent + chance.choices(CUSTOMERS, k=700) + ["orphan", None]
-        records = [{"customer_id": owner, **{name: chance.choice(choices[name]) for name in choices}} for owner in owners]
+        details = ({name: chance.choice(values) for name, values in choices.items()} for _ in owners)
+        records = [{"customer_id": owner, **cells} for owner, cells in zip(owners, details)]
         write_table(folder, table, _positioned(records, chance))
 
 
@@ -103,8 +107,9 @@ def _write_stored_customers(folder: Path, chance: random.Random) -> None:
 
 def _write_projects(folder: Path, chance: random.Random) -> None:
     def project() -> dict:
+        usual, misspelt = f"P{chance.randrange(2500)}", f"p{chance.randrange(50)} "
         return {
-            "id": chance.choice(["P-hot"] * 4 + [None, f"p{chance.randrange(50)} "] + [f"P{chance.randrange(2500)}"] * 6),
+            "id": chance.choice(["P-hot"] * 4 + [None, misspelt] + [usual] * 6),
             "project_name": chance.choice(["", " ", None, "name"]),
             "countryname": chance.choice(PROJECT_COUNTRIES),
             "boardapprovaldate": chance.choice(DATES[:6] * 20 + DATES),
@@ -132,9 +137,8 @@ def _write_indicators(folder: Path, chance: random.Random) -> None:
         records = []
         for name, code in countries * 2:
             coverage = 0 if code == "L00" else chance.choice([0.05, 0.5, 0.9, 1])
-            cells = {
-                field.name: chance.randrange(100) if chance.random() < coverage else chance.choice(gaps) for field in years
-            }
+            cells = {field.name: chance.choice(gaps) for field in years}
+            cells |= {name: chance.randrange(100) for name in cells if chance.random() < coverage}
             indicator = {"indicator_name": chance.choice(["People", "People", "People", "PEOPLE"])}
             records.append({"country_name": name, "country_code": code, **indicator, **fixed, **cells})
         return records

@@ -83,11 +83,10 @@ def test_repeated_removal_matches_a_plain_loop(spark, charges, charges_folder):
         repetition += 1
         removed = set()
         for column in range(len(CHARGES)):
-            known = [pair[column] for pair in remaining.values() if is_known(pair[column])]
-            q1, q3 = quantile(known, 0.25), quantile(known, 0.75)
+            known = {key: pair[column] for key, pair in remaining.items() if is_known(pair[column])}
+            q1, q3 = (quantile(list(known.values()), share) for share in (0.25, 0.75))
             lower, upper = round(q1 - 1.5 * (q3 - q1), 6), round(q3 + 1.5 * (q3 - q1), 6)
-            inside = {key for key, pair in remaining.items() if is_known(pair[column]) and lower <= pair[column] <= upper}
-            removed |= remaining.keys() - inside
+            removed |= remaining.keys() - {key for key, value in known.items() if lower <= value <= upper}
         if not removed:
             break
         expected |= dict.fromkeys(removed, repetition)

@@ -94,6 +94,7 @@ def test_the_project_load_retries_only_the_failed_stage(spark, awkward_folder, w
         project_dataset.load_project_indicators(inputs, unreachable, options=options)
     loaded = project_dataset.load_project_indicators(inputs, warehouse, options=options)
 
+    assert_same_rows(loaded.drop("id").toArrow(), run_sql(awkward_folder, PROJECT_DATASET))
     assert (unreachable.upsert.call_count, cleaner.call_count) == (3, 1)
     assert f"loaded {loaded.count()} rows of 13 columns" in caplog.text and "null codes" in caplog.text
     rejected = Run(spark, "load_project_indicators", options).output("rejected").drop("source_table")

@@ -39,7 +39,7 @@ def test_both_layouts_give_rows_even_if_columns_are_sparse_or_shuffled(spark, tm
 
 
 @pytest.mark.parametrize(
-    "body", ['[{"row_index": 1}', '[{"row_index": 1}] []', '[{"y1960": "many"}]', '{"y1960": [1]}', "null", "text"]
+    "body", ["[{}", "[{}] []", '[{"y1960": "many"}]', '{"y1960": [1]}', '{"y1960": {"first": 1}}', "null", "text"]
 )
 def test_a_malformed_table_document_is_an_error_that_names_its_file(spark, tmp_path, body):
     (tmp_path / "sound.json").write_text("[]")

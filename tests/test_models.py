@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows of the sample tables, and their mechanics on rows with a planted signal."""
+"""Models are measured on held-out rows of the sample tables, and their mechanics on rows with a planted signal."""
 
 import logging
 import math
@@ -8,7 +8,6 @@ from itertools import pairwise
 from statistics import mean
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablewright.ml.classifier import QUICK, BoostedClassifier, BoostedModel, Boosting
 from tablewright.ml.validation import cross_validate, holdout_predictions, split_for
