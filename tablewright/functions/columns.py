@@ -42,6 +42,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The schema's columns, in its order and with its types."""
+    return df.selectExpr(*(f"CAST({quoted(field.name)} AS {field.dataType.simpleString()})" for field in schema))
+
+
 def double(value: float | None) -> Column:
     """A constant that is a double even when it is null."""
     return F.expr("double(NULL)") if value is None else F.lit(float(value))

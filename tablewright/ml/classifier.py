@@ -4,24 +4,21 @@ They are one estimator rather than stages of a ``Pipeline`` because that would e
 encodes new ones, which lets every row see its own label.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.filesystem import Location
-from tablewright.ml.features import FeatureEncoding
+from tablewright.ml.preparation import Preparation
 from tablewright.ml.sampling import DEFAULT_SEED, balancing_weight
-from tablewright.ml.target_encoding import encoded_name
-from tablewright.operators.imputation import FillValues, apply_fill_values, fit_fill_values
 from tablewright.operators.ordering import Shuffled
 from tablewright.operators.reshape import constant_rows
 from tablewright.runtime import checkpoint, concurrently
+from tablewright.schemas import DOUBLE, INT, schema_of
 from tablewright.sources.versions import Versions
 
 THRESHOLD = 0.5
@@ -75,57 +72,49 @@ class BoostedClassifier(Estimator):
         return [self.key, self.label, *self.text, *self.numeric]
 
     def _fit(self, dataset: DataFrame) -> "BoostedModel":
-        fill_values = fit_fill_values(dataset, [*self.text, *self.numeric])
-        filled = apply_fill_values(dataset.select(*self.input_columns), fill_values)
-        encoding = FeatureEncoding.fit(filled, self.text, self.numeric, self.label, self.find_binary)
-        if not encoding.rows:
+        rows = dataset.select(*self.input_columns)
+        preparation = Preparation.fit(rows, self.text, self.numeric, self.label, self.find_binary)
+        size, positives = preparation.encoding.rows, preparation.encoding.positives
+        if not size:
             raise ValueError("there are no rows to train on")
-        encoded = encoding.encode_training_rows(filled, Shuffled(self.key, self.boosting.seed, "encoding"))
-        examples = checkpoint(
-            encoded.select(
-                _feature_vector(encoding, fill_values).alias("_features"),
-                F.col(self.label).alias("_label"),
-                balancing_weight(self.label, encoding.rows, encoding.positives).alias("_weight"),
-            )
-        )
+        prepared = preparation.prepare_training_rows(rows, Shuffled(self.key, self.boosting.seed, "encoding"))
+        weight = F.count("*") * balancing_weight(self.label, size, positives)
+        counted = prepared.groupBy("levels", self.label).agg(weight.alias("_weight"))
+        examples = checkpoint(counted.withColumn("levels", array_to_vector(F.col("levels"))))
         trees = GBTClassifier(
-            featuresCol="_features",
-            labelCol="_label",
+            featuresCol="levels",
+            labelCol=self.label,
             weightCol="_weight",
             predictionCol="",
             maxIter=self.boosting.rounds,
             maxDepth=self.boosting.depth,
-            minInstancesPerNode=self.boosting.min_leaf_rows,
+            minWeightFractionPerNode=min(self.boosting.min_leaf_rows / size, 0.25),
             stepSize=self.boosting.step_size,
             seed=self.boosting.seed,
         )
         trees.setRawPredictionCol("").setProbabilityCol("_probability")
-        return BoostedModel(fill_values, encoding, trees.fit(examples), examples)
+        return BoostedModel(preparation, trees.fit(examples), examples)
 
 
 class BoostedModel(Model):
     """Adds ``score``, the probability of class 1, and the 0/1 ``prediction``. Features come back filled.
 
-    Missing and unseen values never drop a row: an unseen category counts as an average one, and a third value
-    in a two-valued column as a missing one.
+    Missing and unseen values never drop a row.
     """
 
-    def __init__(
-        self,
-        fill_values: FillValues,
-        encoding: FeatureEncoding,
-        trees: GBTClassificationModel,
-        examples: DataFrame | None = None,
-    ):
+    def __init__(self, preparation: Preparation, trees: GBTClassificationModel, examples: DataFrame | None = None):
         super().__init__()
-        self.fill_values, self.encoding, self.trees = fill_values, encoding, trees
+        self.preparation, self.trees = preparation, trees
         self._examples = examples
 
+    @property
+    def training_rows(self) -> int:
+        return self.preparation.encoding.rows
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        encoded = self.encoding.encode_new_rows(apply_fill_values(dataset, self.fill_values))
-        vectors = encoded.select(*dataset.columns, _feature_vector(self.encoding, self.fill_values).alias("_features"))
+        vectors = self.preparation.prepare_new_rows(dataset).withColumn("levels", array_to_vector(F.col("levels")))
         score = vector_to_array(F.col("_probability"))[1]
-        scored = self.trees.transform(vectors).select(*dataset.columns, score.alias("score"))
+        scored = self.trees.transform(vectors).withColumn("score", score).drop("levels", "_probability")
         return scored.withColumn("prediction", (F.col("score") > THRESHOLD).cast("int"))
 
     def training_curve(self) -> DataFrame:
@@ -135,16 +124,15 @@ class BoostedModel(Model):
         # Spark reports the deviance, which is twice the log loss.
         deviances = enumerate(self.trees.evaluateEachIteration(self._examples), start=1)
         losses = [{"iteration": iteration, "log_loss": deviance / 2} for iteration, deviance in deviances]
-        return constant_rows(self._examples.sparkSession, "iteration int, log_loss double", losses)
+        return constant_rows(self._examples.sparkSession, schema_of(iteration=INT, log_loss=DOUBLE), losses)
 
     def save(self, path: str) -> None:
         """Publish the whole model as the newest version under ``path``."""
         spark = SparkSession.active()
         with Versions(spark, path).writing() as folder:
-            Location(spark, f"{folder}/fill_values.json").write_text(json.dumps(self.fill_values, indent=2))
             concurrently(
                 spark,
-                lambda: self.encoding.save(spark, f"{folder}/encoding"),
+                lambda: self.preparation.save(spark, f"{folder}/preparation"),
                 lambda: self.trees.save(f"{folder}/trees"),
             )
 
@@ -155,16 +143,5 @@ class BoostedModel(Model):
         version = Versions(spark, path).newest()
         if version is None:
             raise FileNotFoundError(f"no saved model in {path}")
-        return cls(
-            json.loads(Location(spark, f"{version.path}/fill_values.json").read_text()),
-            FeatureEncoding.load(spark, f"{version.path}/encoding"),
-            GBTClassificationModel.load(f"{version.path}/trees"),
-        )
-
-
-def _feature_vector(encoding: FeatureEncoding, fill_values: FillValues) -> Column:
-    def feature(name: str) -> Column:
-        fallback = name in encoding.binary and fill_values[name] == encoding.binary[name].greater
-        return F.coalesce(encoded_name(name), F.lit(float(fallback)))
-
-    return array_to_vector(F.array(*map(feature, encoding.columns)))
+        preparation = Preparation.load(spark, f"{version.path}/preparation")
+        return cls(preparation, GBTClassificationModel.load(f"{version.path}/trees"))

@@ -134,7 +134,7 @@ class FeatureEncoding:
     def encode_training_rows(self, df: DataFrame, order: Order) -> DataFrame:
         """Encode the fitted rows themselves, each from the labels that come before it in ``order``."""
         ordered = with_ordered_encoding(df, list(self.categorical), self.label, order, self.prior)
-        return self._complete(ordered, df.columns)
+        return self._with_row_wise_features(ordered.drop(*(f"{name}_earlier_rows" for name in self.categorical)))
 
     def encode_new_rows(self, df: DataFrame) -> DataFrame:
         """Encode rows to be scored. They need no label and never affect the statistics."""
@@ -143,8 +143,8 @@ class FeatureEncoding:
         for name, size in self.categorical.items():
             own = self.statistics.filter(F.col("column_name") == name).drop("column_name")
             attached = Lookup(own.toDF(name, "_count", "_positives"), [name], size).attach(encoded, skewed_like=df)
-            encoded = attached.select(*encoded.columns, value.alias(encoded_name(name)))
-        return self._complete(encoded, df.columns)
+            encoded = attached.withColumn(encoded_name(name), value).drop("_count", "_positives")
+        return self._with_row_wise_features(encoded)
 
     def features(self) -> list[Column]:
         """The encoded columns under the names of their sources."""
@@ -155,10 +155,9 @@ class FeatureEncoding:
         unseen = (~F.col(name).isin(pair.lesser, pair.greater) for name, pair in self.binary.items())
         return sum((F.when(condition, 1).otherwise(0) for condition in unseen), F.lit(0))
 
-    def _complete(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def _with_row_wise_features(self, df: DataFrame) -> DataFrame:
         row_wise = {**self.binary, **self.scales}
-        encoded = df.withColumns({encoded_name(name): each.encode(F.col(name)) for name, each in row_wise.items()})
-        return encoded.select(*keep, *map(encoded_name, self.columns))
+        return df.withColumns({encoded_name(name): each.encode(F.col(name)) for name, each in row_wise.items()})
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write to a new folder."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import number_array
 from tablewright.functions.missing import nan_to_null
-from tablewright.operators.ordering import Ascending, Tally, with_range_index, with_running_totals
+from tablewright.operators.ordering import Ascending, Tally, estimated_cuts, with_range_index, with_running_totals
 from tablewright.operators.reshape import aggregate_per_column, as_rows, stack
 from tablewright.runtime import checkpoint
 
@@ -52,12 +52,9 @@ def estimated_roc_auc_report(df: DataFrame, scores: Sequence[str], label: str, m
     stay exact. Only pairs inside a bin between two quantiles can be miscounted, each by a half. Such a bin holds
     at most ``max_error`` of all rows, hence at most twice that share of the larger class.
     """
-    steps = math.ceil(2 / max_error)
     rows = nan_to_null(df.select(label, *(F.col(name).cast("double") for name in scores)))
-    quantiles = rows.approxQuantile(list(scores), [step / steps for step in range(steps + 1)], max_error / 4)
     levels = []
-    for name, estimates in zip(scores, quantiles):
-        cuts = sorted(set(estimates))
+    for name, cuts in zip(scores, estimated_cuts(rows, scores, math.ceil(2 / max_error))):
         rows = with_range_index(rows, F.zeroifnull(name), cuts, f"_{name}_range")
         index = F.col(f"_{name}_range")
         beyond_cut = F.col(name) != number_array([-math.inf, *cuts])[index]

@@ -18,14 +18,14 @@ def with_split(df: DataFrame, label: str, key: str, seed: int = DEFAULT_SEED, ho
     rank = Tally("_rank", F.lit(1), [label])
     ranked = with_running_totals(df, Shuffled(key, seed, "split"), [rank])
     held_out = F.col(rank.before) < F.round(F.col(rank.total) * holdout)
-    return ranked.select(*df.columns, F.when(held_out, HOLDOUT).otherwise(TRAIN).alias("split"))
+    return ranked.withColumn("split", F.when(held_out, HOLDOUT).otherwise(TRAIN)).drop(rank.before, rank.total)
 
 
 def with_folds(df: DataFrame, label: str, order: Order, folds: int = 5) -> DataFrame:
     """Add ``fold``, from 0: each class is cut along ``order`` into blocks whose sizes differ by at most one."""
     rank = Tally("_rank", F.lit(1), [label])
-    fold = F.call_function("div", F.col(rank.before) * folds, F.col(rank.total))
-    return with_running_totals(df, order, [rank]).select(*df.columns, fold.cast("int").alias("fold"))
+    fold = F.call_function("div", F.col(rank.before) * folds, F.col(rank.total)).cast("int")
+    return with_running_totals(df, order, [rank]).withColumn("fold", fold).drop(rank.before, rank.total)
 
 
 def balancing_weight(label: str, rows: int, positives: int) -> Column:

@@ -46,4 +46,5 @@ def with_ordered_encoding(
         tallies += [rows, positives]
         added.append(F.col(rows.before).alias(f"{name}_earlier_rows"))
         added.append(smoothed_mean(F.col(positives.before), F.col(rows.before), mean_label).alias(encoded_name(name)))
-    return with_running_totals(df, order, tallies).select(*df.columns, *added)
+    sums = (name for tally in tallies for name in (tally.before, tally.total))
+    return with_running_totals(df, order, tallies).select("*", *added).drop(*sums)

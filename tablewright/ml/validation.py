@@ -14,15 +14,15 @@ from tablewright.ml.metrics import label_measures, roc_auc_by
 from tablewright.ml.sampling import TRAIN, with_folds, with_split
 from tablewright.operators.ordering import Order
 from tablewright.operators.reshape import union_all
-from tablewright.runtime import checkpoint, concurrently
+from tablewright.runtime import checkpoint, concurrently, materialize
 
 log = logging.getLogger(__name__)
 
 
 def split_for(classifier: BoostedClassifier, df: DataFrame) -> DataFrame:
-    """The classifier's input columns with a stratified ``split`` under its seed, checkpointed."""
+    """The classifier's input columns with a stratified ``split`` under its seed, computed once."""
     rows = df.select(*classifier.input_columns)
-    return checkpoint(with_split(rows, classifier.label, classifier.key, classifier.boosting.seed))
+    return materialize(with_split(rows, classifier.label, classifier.key, classifier.boosting.seed))
 
 
 def holdout_predictions(classifier: BoostedClassifier, df: DataFrame) -> tuple[BoostedModel, DataFrame]:
@@ -54,7 +54,7 @@ def cross_validate(classifier: BoostedClassifier, df: DataFrame, order: Order, f
     The folds train side by side: boosting is a long chain of short jobs that alone leaves a cluster idle.
     """
     label = classifier.label
-    rows = checkpoint(with_folds(df.select(*classifier.input_columns), label, order, folds))
+    rows = materialize(with_folds(df.select(*classifier.input_columns), label, order, folds))
 
     def evaluate(fold: int) -> tuple[DataFrame, float, float]:
         started = time.perf_counter()

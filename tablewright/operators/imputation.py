@@ -36,7 +36,9 @@ def fit_fill_values(df: DataFrame, columns: Sequence[str], round_integers: bool
 
 def apply_fill_values(df: DataFrame, values: FillValues) -> DataFrame:
     """Replace null and NaN by the given values. A fractional value widens an integer column to double."""
-    return nan_to_null(df).withColumns({name: F.coalesce(name, F.lit(value)) for name, value in values.items()})
+    widened = (name for name in columns_of_kind(df, "integer") if isinstance(values.get(name), float))
+    rows = nan_to_null(df).withColumns({name: F.col(name).cast("double") for name in widened})
+    return rows.fillna(dict(values)) if values else rows
 
 
 def fill_missing(df: DataFrame, columns: Sequence[str], round_integers: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.columns import all_of, columns_except
+from tablewright.functions.columns import quoted
 from tablewright.operators.keys import rows_per_key
 from tablewright.runtime import block_count, checkpoint
 
@@ -80,7 +80,6 @@ def balanced_left_join(
     """
     if not nulls_match:
         others = [other.dropna(subset=list(keys)) for other in others]
-    columns = [*left.columns, *(name for other in others for name in columns_except(other, keys))]
     counted = left if skewed_like is None else skewed_like
     hot_keys = checkpoint(_hot_keys([counted, *others], keys))
     if hot_keys.isEmpty():
@@ -94,7 +93,7 @@ def balanced_left_join(
         joined = _join(joined, partner, [*keys, "_salt"], "left", nulls_match)
         # A salt that was dealt no row is not a missing partner: the key's rows went to other salts.
         joined = joined.filter(F.col("_found") | ~F.col("_dealer").eqNullSafe(side)).drop("_found")
-    return joined.select(*columns)
+    return joined.drop("_dealer", "_salt")
 
 
 def row_bytes(schema: T.StructType) -> Column:
@@ -102,21 +101,20 @@ def row_bytes(schema: T.StructType) -> Column:
     return sum((_value_bytes(F.col(field.name), field.dataType) for field in schema), F.lit(_ROW_OVERHEAD))
 
 
-def _value_bytes(value: Column, kind: T.DataType) -> Column:
-    slot = F.lit(_WORD).cast("long")
+def _value_bytes(value: Column, kind: T.DataType) -> Column | int:
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        return slot + F.zeroifnull(F.octet_length(value) + _WORD)
+        return F.zeroifnull(F.octet_length(value)) + 2 * _WORD
     if isinstance(kind, T.StructType):
-        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), 2 * _WORD)
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return (F.zeroifnull(F.array_size(value)) + 3) * _WORD
     if isinstance(kind, T.ArrayType):
-        if isinstance(kind.elementType, T.NumericType):
-            return slot * (F.zeroifnull(F.array_size(value)) + 3)
-        items = F.aggregate(value, slot, lambda total, item: total + _value_bytes(item, kind.elementType))
-        return slot + F.zeroifnull(items)
+        items = F.aggregate(value, F.lit(0), lambda total, item: total + _value_bytes(item, kind.elementType))
+        return F.zeroifnull(items) + 3 * _WORD
     if isinstance(kind, T.MapType):
         keys = _value_bytes(F.map_keys(value), T.ArrayType(kind.keyType))
         return keys + _value_bytes(F.map_values(value), T.ArrayType(kind.valueType))
-    return slot
+    return _WORD
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -126,8 +124,8 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     aliases = {key: f"_right_{key}" for key in keys}
-    equal = Column.eqNullSafe if nulls_match else Column.__eq__
-    condition = all_of(equal(F.col(key), F.col(alias)) for key, alias in aliases.items())
+    equals = "<=>" if nulls_match else "="
+    condition = F.expr(" AND ".join(f"{quoted(key)} {equals} {quoted(alias)}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
@@ -154,4 +152,4 @@ def _salted(df: DataFrame, side: int, hot_keys: DataFrame, keys: Sequence[str])
         .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
     )
     marked = _join(df, F.broadcast(hot_keys), keys, "left", nulls_match=True).withColumn("_salt", salts)
-    return marked.select(*df.columns, "_dealer", F.explode_outer("_salt").alias("_salt"))
+    return marked.withColumn("_salt", F.explode_outer("_salt")).drop("_salts")

@@ -43,7 +43,8 @@ def align_sources(
 
 def one_per_key(df: DataFrame, keys: Sequence[str], order: str, pick: Pick = LATEST) -> DataFrame:
     """The latest or earliest row of each key. Rows of a key that tie in ``order`` must be copies."""
-    return align_sources({"_row": df}, keys, order, pick).select(*keys, "_row.*").select(*df.columns)
+    columns = (quoted(name) if name in keys else f"_row.{quoted(name)}" for name in df.columns)
+    return align_sources({"_row": df}, keys, order, pick).selectExpr(*columns)
 
 
 def key_report(df: DataFrame, key: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import columns_except, quoted
+from tablewright.functions.columns import cast_to, columns_except, quoted
 from tablewright.functions.missing import nan_to_null
 from tablewright.operators.ordering import Ascending, Tally, distinct_serial, with_running_totals
 from tablewright.operators.reshape import union_all
@@ -33,7 +33,7 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str, generated_id: str | No
     if generated_id in unsupplied:
         new_id = _first_free_id(stored, generated_id) + distinct_serial(task_count(stored.sparkSession))
         rows = rows.withColumn(generated_id, F.coalesce(generated_id, new_id))
-    return rows.selectExpr(*(f"CAST({quoted(name)} AS {kind})" for name, kind in stored.dtypes))
+    return cast_to(rows, stored.schema)
 
 
 def planned_changes(stored: DataFrame, batch: DataFrame, key: str, show: Sequence[str] = ()) -> DataFrame:

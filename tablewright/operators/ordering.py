@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import number_array
+from tablewright.functions.missing import nan_to_null
 from tablewright.operators.reshape import union_all
-from tablewright.runtime import block_count, checkpoint
+from tablewright.runtime import block_count, checkpoint, in_few_partitions
 
 _BLOCK = "_block"
 _IS_ROW = "_is_row"
@@ -43,7 +44,7 @@ class Ascending:
         probes = df.select(self.column)
         if blocks > _MAX_SKETCHED_BLOCKS:
             probes = probes.sample(min(1.0, _PROBES_PER_BLOCK * blocks / (probes.count() + 1)), seed=0)
-        cuts = probes.approxQuantile(self.column, [block / blocks for block in range(1, blocks)], 0.25 / blocks)
+        [cuts] = estimated_cuts(probes, [self.column], blocks)
         return with_range_index(df, F.col(self.column), cuts, _BLOCK)
 
 
@@ -101,14 +102,14 @@ def with_running_totals(df: DataFrame, order: Order, tallies: Sequence[Tally]) -
         groupings[tuple(tally.by)].append(tally)
     openings = [_opening_balances(rows, by, members) for by, members in groupings.items()]
 
-    results = []
-    for tally in tallies:
-        window = Window.partitionBy(_BLOCK, *tally.by).orderBy(_IS_ROW, *order.sort_keys())
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        results.append(F.sum(tally.before).over(earlier).alias(tally.before))
-        results.append(F.first(tally.total).over(earlier).alias(tally.total))
+    results = {}
+    for by, members in groupings.items():
+        in_block = Window.partitionBy(_BLOCK, *by).orderBy(_IS_ROW, *order.sort_keys())
+        earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+        results |= {tally.before: F.sum(tally.before).over(earlier) for tally in members}
+        results |= {tally.total: F.first(tally.total).over(earlier) for tally in members}
     by_block = union_all([rows, *openings]).repartition(_BLOCK)
-    return by_block.select(*df.columns, _IS_ROW, *results).filter(_IS_ROW).drop(_IS_ROW)
+    return by_block.withColumns(results).filter(_IS_ROW).drop(_BLOCK, _IS_ROW)
 
 
 def _opening_balances(rows: DataFrame, by: Sequence[str], tallies: Sequence[Tally]) -> DataFrame:
@@ -126,6 +127,17 @@ def _opening_balances(rows: DataFrame, by: Sequence[str], tallies: Sequence[Tall
     )
 
 
+def estimated_cuts(df: DataFrame, columns: Sequence[str], parts: int) -> list[list[float]]:
+    """For each column, sorted values that cut its known values into ``parts``, each off by at most half a part.
+
+    Ties give fewer cuts, and a column without values none.
+    """
+    shares = number_array(part / parts for part in range(1, parts))
+    sketches = (F.percentile_approx(F.col(name).cast("double"), shares, 4 * parts) for name in columns)
+    [estimates] = in_few_partitions(nan_to_null(df)).agg(F.array(*sketches)).first()
+    return [sorted(set(cuts or ())) for cuts in estimates]
+
+
 def with_range_index(df: DataFrame, value: Column, cuts: Sequence[float], name: str) -> DataFrame:
     """Add the number of distinct ``cuts`` at or below each value, found by binary search."""
     inner = sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)})
@@ -134,7 +146,7 @@ def with_range_index(df: DataFrame, value: Column, cuts: Sequence[float], name:
     bucketizer = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol="_point", outputCol="_index")
     # Adding zero turns -0.0, which the search would place below 0.0, into 0.0.
     indexed = bucketizer.transform(df.withColumn("_point", value + 0.0))
-    return indexed.select(*df.columns, F.col("_index").cast("int").alias(name))
+    return indexed.withColumn(name, F.col("_index").cast("int")).drop("_point", "_index")
 
 
 def with_position(df: DataFrame, columns: Sequence[str], name: str = "position") -> DataFrame:

@@ -10,6 +10,7 @@ from tablewright.functions.columns import kind_of, quoted, text_array
 from tablewright.functions.missing import nan_to_null
 from tablewright.operators.reshape import aggregate_per_column, constant_rows, stack, union_all
 from tablewright.runtime import in_few_partitions
+from tablewright.schemas import LONG, TEXT, schema_of
 
 
 def column_info(df: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def feature_roles(df: DataFrame) -> DataFrame:
         return distinct.groupBy("column_name").agg(F.count("*").alias("values"), F.count_if(is_answer).alias("answers"))
 
     kinds = [{"column_name": field.name, "kind": kind_of(field.dataType)} for field in df.schema]
-    declared = constant_rows(df.sparkSession, "column_name string, kind string", kinds)
+    declared = constant_rows(df.sparkSession, schema_of(column_name=TEXT, kind=TEXT), kinds)
     kind, values, answers = F.max("kind"), F.zeroifnull(F.max("values")), F.max("answers")
     role = F.when(kind != "text", None).when(values != 2, "other").when(answers == 2, "yes_no").otherwise("binary")
     columns = union_all([declared, *map(cardinalities, sorted(set(types.values())))]).groupBy("column_name")
@@ -77,7 +78,7 @@ def type_counts(df: DataFrame) -> DataFrame:
     """One row per data type with its ``column_count``."""
     counts = Counter(data_type for _, data_type in df.dtypes)
     records = [{"data_type": data_type, "column_count": count} for data_type, count in counts.items()]
-    return constant_rows(df.sparkSession, "data_type string, column_count bigint", records)
+    return constant_rows(df.sparkSession, schema_of(data_type=TEXT, column_count=LONG), records)
 
 
 def estimated_distinct_counts(df: DataFrame, columns: Sequence[str], precision: int = 14) -> DataFrame:

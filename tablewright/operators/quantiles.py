@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import number_array, quoted
 from tablewright.functions.missing import nan_to_null
 from tablewright.operators.ordering import Ascending, Tally, with_running_totals
-from tablewright.runtime import checkpoint
+from tablewright.runtime import checkpoint, in_few_partitions
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -65,7 +65,7 @@ def exact_quantiles(
     """
     if not columns:
         return {}
-    values = nan_to_null(df.select(*columns))
+    values = in_few_partitions(nan_to_null(df.select(*columns)))
     bins = _logarithmic_bins(values, guesses)
     counts = {name: max((each.last + 1 for each in bins if each.column == name), default=0) for name in columns}
     wanted = {

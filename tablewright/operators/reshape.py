@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -23,9 +24,9 @@ def as_rows(records: Iterable[Mapping[str, Column]]) -> Column:
     return F.array(*(F.struct(*(value.alias(name) for name, value in record.items())) for record in records))
 
 
-def constant_rows(spark: SparkSession, schema: str, records: Sequence[Mapping[str, object]]) -> DataFrame:
+def constant_rows(spark: SparkSession, schema: StructType, records: Sequence[Mapping[str, object]]) -> DataFrame:
     """A few rows of metadata as a constant in the plan; ``createDataFrame`` would start Python workers for them."""
-    rows = F.from_json(F.lit(json.dumps(records)), f"array<struct<{schema}>>")
+    rows = F.from_json(F.lit(json.dumps(records)), ArrayType(schema))
     return spark.range(1, numPartitions=1).select(F.inline(rows))
 
 

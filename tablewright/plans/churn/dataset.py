@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import parse_dates
 from tablewright.functions.missing import label_unless
-from tablewright.operators.keys import LATEST, align_sources
+from tablewright.operators.keys import LATEST, align_sources, one_per_key
 from tablewright.operators.merging import assign_ids, planned_changes
 from tablewright.operators.reshape import union_all
 from tablewright.plans.runs import Run, RunOptions, StagedLoad
@@ -85,10 +85,11 @@ def load_one_source(
 ) -> DataFrame:
     """Refresh only those columns of ``table`` that the source table ``origin`` holds as they are, and return it."""
     with Run(source.spark, "load_one_source", options) as run:
-        sources = read_sources(source, (origin,))
-        concurrently(run.spark, lambda: destination.create(table), lambda: run.set_aside(sources, CUSTOMER_ID))
+        rows, key = source.read(origin), table.key
+        concurrently(run.spark, lambda: destination.create(table), lambda: run.set_aside({origin.name: rows}, key))
         supplied = [field.name for field in origin.schema if field in table.schema.fields]
-        run.load(destination, table, latest_customer_rows(sources).select(*supplied))
+        latest = one_per_key(rows.select(ROW_INDEX, *supplied).filter(F.col(key).isNotNull()), [key], ROW_INDEX)
+        run.load(destination, table, latest.drop(ROW_INDEX))
     return destination.read(table)
 
 

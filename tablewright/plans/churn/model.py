@@ -51,7 +51,7 @@ def build_churn_model(
             lambda: classifier.fit(rows),
         )
         model.save(model_path)
-    clean_rows = F.lit(model.encoding.rows).cast("long").alias("clean_rows")
+    clean_rows = F.lit(model.training_rows).cast("long").alias("clean_rows")
     return holdout.select(clean_rows, "*", double(cv_f1).alias("cv_f1"), double(cv_auc).alias("cv_auc"))
 
 

@@ -14,7 +14,7 @@ from tablewright.plans.projects.indicators import country_series
 from tablewright.plans.projects.inputs import ProjectInputs
 from tablewright.plans.projects.records import clean_records
 from tablewright.plans.runs import Run, RunOptions
-from tablewright.runtime import checkpoint, concurrently
+from tablewright.runtime import concurrently, materialize
 from tablewright.schemas import (
     FIRST_YEAR,
     INDICATORS,
@@ -151,5 +151,5 @@ def clean_project_dataset(spark: SparkSession, folder: str) -> DataFrame:
 def project_closure_model(spark: SparkSession, folder: str, boosting: Boosting = QUICK) -> DataFrame:
     """Each project's probability of having a closing date, from a model that has not seen the held-out quarter."""
     classifier = BoostedClassifier(PROJECT_CATEGORIES, PROJECT_NUMBERS, TARGET, PROJECT_ID, boosting, find_binary=False)
-    dataset = checkpoint(project_dataset(spark, folder).select(*classifier.input_columns))
+    dataset = materialize(project_dataset(spark, folder).select(*classifier.input_columns))
     return holdout_predictions(classifier, dataset)[1]

@@ -64,7 +64,7 @@ def block_count(spark: SparkSession) -> int:
 def in_few_partitions(df: DataFrame) -> DataFrame:
     """At most ``task_count`` partitions, without a shuffle.
 
-    A sketch of a whole table is merged by one task from one sketch per partition, so these should be few.
+    Every partition contributes a sketch or histogram of its own to be merged, so there should not be too many.
     """
     return df.coalesce(task_count(df.sparkSession))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tablewright.functions.columns import columns_of_kind
+from tablewright.functions.columns import cast_to, columns_of_kind
 from tablewright.functions.missing import nan_to_null
 from tablewright.runtime import task_count
 from tablewright.schemas import LONG, Table
@@ -55,7 +55,7 @@ class Database(Store):
     def read(self, table: Table) -> DataFrame:
         self._require(table.name)
         split_by = next((field.name for field in table.schema if field.dataType == LONG), None)
-        return _conform(self._scan(quote(table.name), split_by), table.schema)
+        return nan_to_null(cast_to(self._scan(quote(table.name), split_by), table.schema))
 
     def read_as_stored(self, name: str) -> DataFrame:
         self._require(name)
@@ -75,7 +75,7 @@ class Database(Store):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert rows into an existing table. A task that is retried after committing inserts its rows again."""
         self._require(table.name)
-        stored = _conform(rows, table.schema)
+        stored = nan_to_null(cast_to(rows, table.schema))
         as_text = (field.name for field in table.schema if field.dataType in self.dialect.stored_as_text)
         writer = stored.withColumns({name: F.col(name).cast("string") for name in as_text}).write
         writer.option("numPartitions", self.connections).jdbc(self.url, quote(table.name), "append", self.properties)
@@ -122,7 +122,7 @@ class Database(Store):
         predicates = None
         if split_by and self.connections > 1:
             column = quote(split_by)
-            predicates = range_predicates(column, self._even_cuts(measured_on or relation, column))
+            predicates = _range_predicates(column, self._even_cuts(measured_on or relation, column))
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
         # Filters stay in Spark, which compares text exactly where a database may not.
         properties["pushDownPredicate"] = "false"
@@ -169,13 +169,9 @@ class Database(Store):
             yield connection
 
 
-def range_predicates(column: str, cuts: Sequence[int]) -> list[str] | None:
+def _range_predicates(column: str, cuts: Sequence[int]) -> list[str] | None:
     """Conditions that together hold for every row exactly once, nulls included."""
     if not cuts:
         return None
     inner = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
     return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
-
-
-def _conform(df: DataFrame, schema: StructType) -> DataFrame:
-    return nan_to_null(df.select(*(F.col(field.name).cast(field.dataType) for field in schema)))

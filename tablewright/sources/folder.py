@@ -6,11 +6,12 @@ which the newest counts; Parquet files cannot be updated in place.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.filesystem import Location
 from tablewright.functions.missing import nan_to_null
+from tablewright.operators.keys import require_unique_key
 from tablewright.operators.merging import upsert
+from tablewright.operators.reshape import constant_rows
 from tablewright.runtime import scratch_folder
 from tablewright.schemas import Table
 from tablewright.sources.json_documents import read_json_table
@@ -44,12 +45,13 @@ class Folder(Store):
         return nan_to_null(self.spark.read.parquet(self._current_path(name)))
 
     def _create(self, table: Table) -> None:
-        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema)
-        self._snapshots(table.name).publish(self.spark.range(0).select(*columns))
+        self._snapshots(table.name).publish(constant_rows(self.spark, table.schema, []))
 
     def _merge(self, table: Table, batch: DataFrame, rows: int) -> None:
         with self._snapshots(table.name).writing() as path:
             upsert(self.read(table), batch, table.key, table.generated_id).write.parquet(path)
+            if table.generated_id in batch.columns:
+                require_unique_key(self.spark.read.schema(table.schema).parquet(path), table.generated_id)
 
     def _drop(self, name: str) -> None:
         self._snapshots(name).publish(None, DROPPED)

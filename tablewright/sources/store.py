@@ -39,6 +39,7 @@ class Store(ABC):
         """Insert or overwrite the batch's rows by the table's key, all or nothing, and return their number.
 
         The batch may supply only some columns. It is checked first: a null or repeated key is an error.
+        So is an id that the batch brings along if another row has it too.
         """
         self._require(table.name)
         rows = require_unique_key(batch, table.key)

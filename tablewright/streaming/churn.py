@@ -24,7 +24,7 @@ from tablewright.schemas import (
     USERS_CHURN,
 )
 from tablewright.sources import Store
-from tablewright.streaming.jobs import LARGE_STATE, StreamJob, frozen
+from tablewright.streaming.jobs import LARGE_STATE, StreamJob, fit_once
 from tablewright.streaming.sinks import AppendTable, LatestTable
 
 CLEANED_CONTRACT_COLUMNS = ("type", "paperless_billing", "payment_method", *CHARGES)
@@ -82,7 +82,7 @@ def clean_contracts(contracts: DataFrame, source: Store, path: str) -> StreamJob
         )
         return {"fill_values": fill_values, "fences": {name: asdict(each) for name, each in fences.items()}}
 
-    rules = frozen(spark, f"{path}/rules", fit)
+    rules = fit_once(spark, f"{path}/rules", fit)
     is_outlier = ~within({name: Fences(**each) for name, each in rules["fences"].items()})
     filled = apply_fill_values(contracts, rules["fill_values"])
     cleaned = filled.select(ROW_INDEX, CUSTOMER_ID, *CLEANED_CONTRACT_COLUMNS, is_outlier.alias("is_outlier"))

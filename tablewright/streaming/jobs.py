@@ -30,7 +30,7 @@ def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batc
     return nan_to_null(reader.parquet(folder))
 
 
-def frozen(spark: SparkSession, path: str, fit: Callable[[], dict]) -> dict:
+def fit_once(spark: SparkSession, path: str, fit: Callable[[], dict]) -> dict:
     """Values fitted at a stream's first start and saved as JSON, so that restarts treat rows alike."""
     versions = Versions(spark, path)
     if versions.newest() is None:

@@ -38,9 +38,12 @@ class AppendTable(StreamTable):
     """All rows of all batches, each batch exactly once."""
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a batch, unless it is the last one over again."""
         newest = self._versions.newest()
         if newest is None or newest.number < batch_id:
             self._versions.publish(batch, CHANGES, batch_id)
+        elif newest.number > batch_id:
+            raise RuntimeError(f"{self.path} is at batch {newest.number}, not {batch_id}: the progress has been lost")
 
     def read(self) -> DataFrame:
         return self._rows(list(self._versions.newest_first()))

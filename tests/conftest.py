@@ -9,6 +9,9 @@ from tablewright.sources import open_store
 from tests.awkward_tables import write_awkward_tables
 from tests.support import make_frame
 
+# Hundreds of short queries generate much code and little long-lived data.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
+        "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.stream.error.file={derby_log}",
         # A zone with daylight saving time, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.log.level": "OFF",

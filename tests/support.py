@@ -41,7 +41,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect(config={"threads": 2}) as connection:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
+            # Unless told, DuckDB concludes from a file's statistics that it holds no NaN.
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', can_have_nan = true)")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -10,6 +10,7 @@ from statistics import mean
 import pytest
 
 from tablewright.ml.classifier import QUICK, BoostedClassifier, BoostedModel, Boosting
+from tablewright.ml.preparation import NUMERIC_LEVELS, Preparation
 from tablewright.ml.validation import cross_validate, holdout_predictions, split_for
 from tablewright.operators.ordering import Ascending
 from tablewright.plans.churn import model as churn
@@ -109,7 +110,7 @@ def test_held_out_rows_do_not_reach_the_model(classifier, planted):
 
     blind = classifier.fit(planted.filter(f"key IN {tuple(training_keys)}"))
     expected = rows_of(blind.transform(planted.drop("label")).select("key", "score"))
-    assert model.encoding.rows == len(training_keys)
+    assert model.training_rows == len(training_keys)
     assert dict(rows_of(predictions.select("key", "score"))) == pytest.approx(dict(expected))
 
 
@@ -132,6 +133,18 @@ def test_folds_learn_the_signal_rather_than_unique_names_and_report_their_timing
     assert result.fit_seconds > 0 and result.score_seconds > 0 and "mean fitting time" in caplog.text
 
 
+def test_the_number_of_level_combinations_does_not_grow_with_the_rows(spark):
+    rows = spark.range(100_000).selectExpr("id", "int(id % 7 = 0) AS label", "string(id % 2) AS kind", "sqrt(id) AS x")
+    prepared = Preparation.fit(rows, ["kind"], ["x"], "label").prepare_training_rows(rows, Ascending("id"))
+    assert prepared.select("levels").distinct().count() == 2 * NUMERIC_LEVELS
+
+
+@pytest.mark.parametrize(("text", "numeric"), [(["name"], []), ([], ["x"])])
+def test_one_kind_of_feature_and_one_class_are_enough(planted, text, numeric):
+    model = BoostedClassifier(text, numeric, "label", "key", Boosting(rounds=1)).fit(planted.filter("label = 1"))
+    assert rows_of(model.transform(planted).select("prediction").distinct()) == [(1,)]
+
+
 def test_training_needs_rows(classifier, planted):
     with pytest.raises(ValueError, match="no rows"):
         classifier.fit(planted.filter("key < 0"))

@@ -34,7 +34,8 @@ def test_running_totals_of_two_groupings_match_a_sequential_pass(frame, events):
         expected.append((key, a, b, amount, sums[a], counts[b]))
         sums[a] += amount
         counts[b] += 1
-    assert rows_of(result) == [(key, a, b, amount, x, sums[a], y, counts[b]) for key, a, b, amount, x, y in expected]
+    assert result.columns[4:] == ["x_before", "y_before", "x_total", "y_total"]
+    assert rows_of(result) == [(*row, sums[row[1]], counts[row[2]]) for row in expected]
 
 
 @pytest.mark.parametrize("order", [Ascending("id"), Shuffled("id", seed=3)])

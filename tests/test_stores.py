@@ -57,6 +57,14 @@ def test_a_failed_load_leaves_the_table_as_it_was(store, frame):
     assert store.upsert(ITEMS, batch) == store.read(ITEMS).count() == 2
 
 
+def test_a_batch_cannot_bring_an_id_that_another_row_has(store, frame):
+    store.create(ITEMS)
+    store.upsert(ITEMS, frame("id long, key string", [(1, "a")]))
+    with pytest.raises(Exception, match="repeated|duplicate key"):
+        store.upsert(ITEMS, frame("id long, key string", [(1, "b")]))
+    assert rows_of(store.read(ITEMS).select("id", "key")) == [(1, "a")]
+
+
 def test_a_dropped_table_is_gone_and_its_rows_do_not_return(store, frame):
     store.create(ITEMS)
     store.upsert(ITEMS, frame("key string", [("a",)]))

@@ -97,3 +97,12 @@ def test_latest_rows_survive_folding_and_small_batches_do_not_rewrite_the_table(
         table.upsert(frame("key string, at int", [(None, at), (str(at), at)]))
     assert rows_of(table.read()) == [*((str(at), at) for at in (1, 2, 3, 4, 9)), (None, 9)]
     assert 1 < len(list(Path(output, "rows").glob("*-full-*"))) <= 3
+
+
+def test_appending_refuses_to_start_over_rather_than_skip_batches(spark, frame, output):
+    table, batch = AppendTable(spark, output), frame("x int", [(1,)])
+    for batch_id in (0, 1, 1):
+        table.append(batch, batch_id)
+    assert table.read().count() == 2
+    with pytest.raises(RuntimeError, match="progress has been lost"):
+        table.append(batch, 0)
