@@ -1,4 +1,4 @@
-"""The command line: one command per job. A location is a folder or a ``jdbc:`` address."""
+"""The command line: one command per job. A location is a folder or a jdbc: address."""
 
 import argparse
 import logging
@@ -17,6 +17,7 @@ from tablewright.plans.projects.inputs import ProjectInputs
 from tablewright.plans.runs import Run, RunOptions, StagedLoad
 from tablewright.session import build_session
 from tablewright.sources import open_store
+from tablewright.sources.versions import Versions
 from tablewright.streaming import churn as churn_streams
 from tablewright.streaming import projects as project_streams
 from tablewright.streaming.jobs import StreamJob, read_arrivals
@@ -43,6 +44,7 @@ ARGUMENTS = {
     "output": dict(help="folder to write to"),
     "arrivals": dict(help="folder in which Parquet files arrive"),
     "table": dict(help="name of the table"),
+    "path": dict(help="folder of a written table, of a saved model, or the 'rows' folder of a stream"),
     "report": dict(choices=REPORTS),
     "--stage": dict(choices=StagedLoad.STAGES, action="append", default=[], help="do only this stage; repeatable"),
     "--run-id": dict(help="name of the run; give an earlier one to resume it"),
@@ -150,6 +152,13 @@ def drop_table(spark: SparkSession, args: Namespace) -> None:
     open_store(spark, args.destination).drop(args.table)
 
 
+@command("path")
+def list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the old versions under a path that may be deleted once running readers have finished."""
+    for folder in Versions(spark, args.path).superseded():
+        print(folder)
+
+
 @command("source", *STREAM)
 def stream_churn(spark: SparkSession, args: Namespace) -> None:
     """Keep the churn dataset current from arriving contracts."""

@@ -80,7 +80,9 @@ class BoostedClassifier(Estimator):
         prepared = preparation.prepare_training_rows(rows, Shuffled(self.key, self.boosting.seed, "encoding"))
         weight = F.count("*") * balancing_weight(self.label, size, positives)
         counted = prepared.groupBy("levels", self.label).agg(weight.alias("_weight"))
-        examples = checkpoint(counted.withColumn("levels", array_to_vector(F.col("levels"))))
+        # Spark picks split candidates from a seeded sample, which is the same each time only if the order is.
+        ordered = counted.sortWithinPartitions("levels", self.label)
+        examples = checkpoint(ordered.withColumn("levels", array_to_vector(F.col("levels"))))
         trees = GBTClassifier(
             featuresCol="levels",
             labelCol=self.label,

@@ -16,7 +16,9 @@ from tablewright.filesystem import Location
 from tablewright.ml.features import FeatureEncoding
 from tablewright.ml.target_encoding import encoded_name
 from tablewright.operators.imputation import FillValues, apply_fill_values, fit_fill_values
-from tablewright.operators.ordering import Order, estimated_cuts, with_range_index
+from tablewright.operators.ordering import Order, with_range_index
+from tablewright.operators.quantiles import even_cuts
+from tablewright.runtime import concurrently
 
 # Numbers are cut into this many levels of equally many rows.
 NUMERIC_LEVELS = 32
@@ -41,9 +43,13 @@ class Preparation:
     ) -> "Preparation":
         fill_values = fit_fill_values(df, [*text, *numeric])
         filled = apply_fill_values(df, fill_values)
-        encoding = FeatureEncoding.fit(filled, text, numeric, label, find_binary)
-        scaled = filled.select(*(encoding.scales[name].encode(F.col(name)).alias(name) for name in numeric))
-        return cls(fill_values, encoding, dict(zip(numeric, estimated_cuts(scaled, numeric, NUMERIC_LEVELS))))
+        encoding, cuts = concurrently(
+            df.sparkSession,
+            lambda: FeatureEncoding.fit(filled, text, numeric, label, find_binary),
+            lambda: even_cuts(filled, numeric, NUMERIC_LEVELS),
+        )
+        scaled = {name: [(cut - by.mean) / by.std for cut in cuts[name]] for name, by in encoding.scales.items()}
+        return cls(fill_values, encoding, scaled)
 
     def prepare_training_rows(self, df: DataFrame, order: Order) -> DataFrame:
         """For the fitted rows, each of which sees only the labels before it in ``order``."""

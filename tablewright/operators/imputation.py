@@ -1,7 +1,9 @@
 """Filling missing values: numbers with their mean, text with its most frequent value."""
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +12,14 @@ from tablewright.functions.columns import columns_of_kind, double
 from tablewright.functions.missing import nan_to_null
 from tablewright.operators.profiling import missing_counts, value_counts
 from tablewright.operators.quantiles import exact_quantiles
-from tablewright.operators.reshape import aggregate_per_column
+from tablewright.operators.reshape import aggregate_per_column, stack
 from tablewright.runtime import concurrently
 
 FillValues = Mapping[str, float | str]
 
-
-def bounded_mean(column: str) -> Column:
-    """The mean, kept within the column's range so that rounding cannot move a constant column off its value."""
-    return F.least(F.greatest(F.avg(column), F.min(column)), F.max(column)).cast("double")
+_HALF = Fraction(1, 2)
+# Every finite double is a whole multiple of 2 to this power, and that multiple fits a long.
+_UNIT_EXPONENT = "greatest(floor(log2(abs(value))) - 54, -1074)"
 
 
 def fit_fill_values(df: DataFrame, columns: Sequence[str], round_integers: bool = False) -> FillValues:
@@ -29,9 +30,9 @@ def fit_fill_values(df: DataFrame, columns: Sequence[str], round_integers: bool
     """
     chosen = nan_to_null(df.select(*columns))
     means, modes = concurrently(df.sparkSession, lambda: _means(chosen), lambda: _modes(chosen))
-    if round_integers:
-        means |= {name: math.floor(means[name] + 0.5) for name in columns_of_kind(chosen, "integer") if name in means}
-    return means | modes
+    rounded = columns_of_kind(chosen, "integer") if round_integers else ()
+    numbers = {name: math.floor(mean + _HALF) if name in rounded else float(mean) for name, mean in means.items()}
+    return numbers | modes
 
 
 def apply_fill_values(df: DataFrame, values: FillValues) -> DataFrame:
@@ -51,27 +52,39 @@ def imputation_report(df: DataFrame) -> DataFrame:
     rows = nan_to_null(df.select(*columns_of_kind(df, "numeric", "text")))
     gappy = rows.select(*(name for name, missing in missing_counts(rows).collect() if missing))
     numeric = columns_of_kind(gappy, "numeric")
-    medians, modes = concurrently(
-        df.sparkSession, lambda: exact_quantiles(gappy, numeric, [0.5]), lambda: _modes(gappy)
+    medians, fills = concurrently(
+        df.sparkSession, lambda: exact_quantiles(gappy, numeric, [0.5]), lambda: fit_fill_values(gappy, gappy.columns)
     )
 
     def measures(name: str) -> dict[str, Column]:
+        is_number = name in numeric
         return {
             "missing": F.count("*") - F.count(name),
-            "mean": bounded_mean(name) if name in numeric else double(None),
-            "median": double(medians[name].at[0.5] if name in numeric else None),
-            "most_frequent": F.lit(modes.get(name)).cast("string"),
+            "mean": double(fills.get(name) if is_number else None),
+            "median": double(medians[name].at[0.5] if is_number else None),
+            "most_frequent": F.lit(None if is_number else fills.get(name)).cast("string"),
         }
 
     return aggregate_per_column(rows, rows.columns, measures).filter(F.col("missing") > 0)
 
 
-def _means(df: DataFrame) -> dict[str, float]:
+def _means(df: DataFrame) -> dict[str, Fraction]:
+    """Exact means, added up as integers per power of two.
+
+    A floating-point sum depends on the order of the rows, so a repeated load would change every filled value in
+    its last digit, and the mean of a constant column could fall outside that column's fences.
+    """
     numeric = columns_of_kind(df, "numeric")
     if not numeric:
         return {}
-    means = df.agg(*(bounded_mean(name) for name in numeric)).first()
-    return {name: mean for name, mean in zip(numeric, means) if mean is not None}
+    cells = stack(df.select(*(F.col(name).cast("double") for name in numeric)), numeric).dropna()
+    multiples = F.expr(f"sum(CAST(bigint(value / pow(2, {_UNIT_EXPONENT})) AS DECIMAL(28)))")
+    per_unit = cells.groupBy("column_name", F.expr(_UNIT_EXPONENT)).agg(multiples, F.count("*"))
+    sums, counts = Counter(), Counter()
+    for name, exponent, units, count in per_unit.collect():
+        sums[name] += int(units) * Fraction(2) ** exponent
+        counts[name] += count
+    return {name: sums[name] / counts[name] for name in counts}
 
 
 def _modes(df: DataFrame) -> dict[str, str]:

@@ -24,6 +24,9 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str, generated_id: str | No
     sequence, there may be gaps.
     """
     unsupplied = columns_except(stored, batch.columns)
+    if stored.isEmpty():
+        # Knowing that, the optimizer drops the join, and a first load needs no shuffle.
+        stored = stored.limit(0)
 
     def merged(name: str) -> str:
         column = quoted(name)

@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,10 @@ class _Bin:
     first: int
     last: int
 
+    @property
+    def size(self) -> int:
+        return self.last - self.first + 1
+
     def value_at(self, rank: int) -> float | None:
         """The value at one of this bin's ranks, if its ends alone tell."""
         if rank == self.first or self.low == self.high:
@@ -67,7 +72,7 @@ def exact_quantiles(
         return {}
     values = in_few_partitions(nan_to_null(df.select(*columns)))
     bins = _logarithmic_bins(values, guesses)
-    counts = {name: max((each.last + 1 for each in bins if each.column == name), default=0) for name in columns}
+    counts = _counts(bins, columns)
     wanted = {
         (name, neighbour(share * (count - 1)))
         for name, count in counts.items()
@@ -97,7 +102,32 @@ def exact_quantiles(
     return {name: Quantiles(counts[name], {share: interpolate(name, share) for share in shares}) for name in columns}
 
 
-def _logarithmic_bins(values: DataFrame, guesses: Sequence[float]) -> list[_Bin]:
+def even_cuts(df: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:
+    """For each column, values that cut it into at most ``parts`` of about equally many known values.
+
+    Unlike the quantiles of a sketch, they do not depend on the order of the rows. One scan is usually enough.
+    """
+    if not columns:
+        return {}
+    values = in_few_partitions(nan_to_null(df.select(*columns)))
+    bins = _logarithmic_bins(values)
+    counts = _counts(bins, columns)
+    while crowded := [each for each in bins if each.low < each.high and each.size * parts > counts[each.column]]:
+        bins = [each for each in bins if each not in crowded] + _zoom(values, crowded)
+
+    def cuts(name: str) -> list[float]:
+        own = (each for each in bins if each.column == name)
+        by_middle_rank = sorted(((each.first + each.last) * parts // (2 * counts[name]), each.low) for each in own)
+        return [low for (previous, _), (part, low) in pairwise(by_middle_rank) if part > previous]
+
+    return {name: cuts(name) for name in columns}
+
+
+def _counts(bins: Sequence[_Bin], columns: Sequence[str]) -> dict[str, int]:
+    return {name: sum(each.size for each in bins if each.column == name) for name in columns}
+
+
+def _logarithmic_bins(values: DataFrame, guesses: Sequence[float] = ()) -> list[_Bin]:
     magnitude = F.expr(f"log2(abs(double(value))) * {_BINS_PER_DOUBLING}")
     bin_keys = [F.expr("value > 0"), F.floor(magnitude)]
     if likely := [math.floor(math.log2(abs(guess)) * _BINS_PER_DOUBLING) for guess in guesses if guess]:

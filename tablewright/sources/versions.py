@@ -42,13 +42,16 @@ class Versions:
 
     def newest_first(self) -> Iterator[Version]:
         """The complete versions."""
-        names = filter(None, map(_FOLDER_NAME.fullmatch, Location(self.spark, self.path).children()))
-        attempts = sorted((Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names), reverse=True)
-        return (each for each in attempts if Location(self.spark, f"{each.path}/{_MARKER}").exists())
+        return (each for each in self._attempts() if Location(self.spark, f"{each.path}/{_MARKER}").exists())
 
     def newest(self) -> Version | None:
         return next(self.newest_first(), None)
 
+    def superseded(self) -> list[str]:
+        """The folders that no new reader will open, failed writes included. Deleting them is left to their owner."""
+        base = next((each for each in self.newest_first() if each.kind != CHANGES), None)
+        return [each.path for each in self._attempts() if base and each != base and each.number <= base.number]
+
     @contextmanager
     def writing(self, kind: str = FULL, number: int | None = None) -> Iterator[str]:
         """Give out the path of the next version, and publish it if the block ends without an error."""
@@ -66,3 +69,7 @@ class Versions:
         with self.writing(kind, number) as path:
             if df is not None:
                 df.write.parquet(path)
+
+    def _attempts(self) -> list[Version]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, Location(self.spark, self.path).children()))
+        return sorted((Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names), reverse=True)

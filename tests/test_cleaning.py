@@ -1,5 +1,6 @@
 import math
 import random
+from fractions import Fraction
 
 import pytest
 
@@ -52,6 +53,19 @@ def test_fill_values_by_type(frame):
     assert rows_of(rounded)[1:] == [(1, 1.5, "No", None, None, None), (1, 2.0, "No", None, None, None)]
 
 
+def test_means_are_exact_whatever_the_order_of_rows(frame):
+    chance = random.Random(6)
+    near_powers = [math.nextafter(2.0**power, side) for power in range(-40, 41) for side in (0, math.inf)]
+    columns = {
+        "cancelling": [1e308, 1e308, -1e308, -1e308, 0.0, *(chance.uniform(-1, 2) for _ in range(157))],
+        "near_powers": near_powers,
+        "tiny": [5e-324 * chance.randrange(1000) for _ in near_powers],
+    }
+    expected = {name: float(sum(map(Fraction, values)) / len(values)) for name, values in columns.items()}
+    rows = frame(", ".join(f"{name} double" for name in columns), zip(*columns.values()))
+    assert fit_fill_values(rows, rows.columns) == fit_fill_values(rows.repartition(7), rows.columns) == expected
+
+
 def test_a_table_without_gaps_needs_no_imputation(frame):
     assert imputation_report(frame("x double, text string", [(1.0, "")])).isEmpty()
 

@@ -104,7 +104,7 @@ def outcomes(request, spark, spark_without_broadcasts, sample_folder, awkward_fo
         return result.toArrow(), run_sql(folder, (QUERIES | LOADS)[query]), executed_plan(result)
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {(case["query"], case["tables"]): pool.submit(evaluate, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 

@@ -15,7 +15,7 @@ from tablewright.schemas import CUSTOMER_SOURCES, DOUBLE, LONG, TEXT, TIMESTAMP,
 from tablewright.sources import Folder, read_table
 from tablewright.sources.dialects import dialect_of
 from tablewright.sources.store import TableNotFound
-from tablewright.sources.versions import ConcurrentWrite, Versions
+from tablewright.sources.versions import CHANGES, FULL, ConcurrentWrite, Versions
 from tests.support import NAN, assert_same_rows, rows_of, run_sql, write_table
 
 ITEMS = Table("items", schema_of(id=LONG, key=TEXT, x=DOUBLE, at=TIMESTAMP, note=TEXT), "key", True, "id")
@@ -103,6 +103,15 @@ def test_of_two_overlapping_writers_the_slower_one_fails(spark, tmp_path):
     assert len(list(versions.newest_first())) == 1
 
 
+def test_only_versions_before_the_newest_full_one_are_superseded(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    versions.publish(None, CHANGES)
+    assert versions.superseded() == []
+    for kind in (FULL, FULL, CHANGES):
+        versions.publish(None, kind)
+    assert versions.superseded() == [each.path for each in versions.newest_first()][2:]
+
+
 def test_database_reads_are_split_evenly_however_ids_are_spread(database, frame):
     table = Table("numbers", schema_of(id=LONG))
     ids = [(-(2**63),), (2**63 - 1,), (None,), *((2**40 + step,) for step in range(800))]
