@@ -25,4 +25,5 @@ def parse_amount(text: Column) -> Column:
 
     Everything else is decoration and is dropped, signs included.
     """
-    return F.regexp_replace(text, "[^0-9.]+", "").try_cast("double")
+    # A failed cast costs an exception, which the common case of no digits at all is spared.
+    return F.nullif(F.regexp_replace(text, "[^0-9.]+", ""), F.lit("")).try_cast("double")

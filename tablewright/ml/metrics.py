@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import number_array
 from tablewright.functions.missing import nan_to_null
-from tablewright.operators.ordering import Ascending, Tally, estimated_cuts, with_range_index, with_running_totals
+from tablewright.operators.binning import estimated_cuts, with_range_index
+from tablewright.operators.ordering import Ascending, Tally, with_running_totals
 from tablewright.operators.reshape import aggregate_per_column, as_rows, stack
 from tablewright.runtime import checkpoint
 

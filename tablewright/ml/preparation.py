@@ -1,6 +1,6 @@
 """All that lies between raw columns and the trees: filling, encoding, and coarsening features to levels.
 
-Spark's trees only ever split a feature at a few dozen points. Coarsening up front therefore costs them nothing,
+Spark's trees only ever split a feature at a few dozen points. Coarsening up front therefore costs them little,
 and it lets equal rows be counted instead of kept: boosting, which makes thousands of passes, then runs over the
 combinations of levels that occur, and those stop growing with the table.
 """
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tablewright.filesystem import Location
 from tablewright.ml.features import FeatureEncoding
 from tablewright.ml.target_encoding import encoded_name
+from tablewright.operators.binning import even_cuts, with_range_index
 from tablewright.operators.imputation import FillValues, apply_fill_values, fit_fill_values
-from tablewright.operators.ordering import Order, with_range_index
-from tablewright.operators.quantiles import even_cuts
+from tablewright.operators.ordering import Order
 from tablewright.runtime import concurrently
 
 # Numbers are cut into this many levels of equally many rows.

@@ -5,20 +5,18 @@ blocks of about equal size. Totals per group and block give each block an openin
 runs inside one block at a time.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import number_array
-from tablewright.functions.missing import nan_to_null
+from tablewright.operators.binning import estimated_cuts, with_range_index
 from tablewright.operators.reshape import union_all
-from tablewright.runtime import block_count, checkpoint, in_few_partitions
+from tablewright.runtime import block_count, checkpoint
 
 _BLOCK = "_block"
 _IS_ROW = "_is_row"
@@ -127,28 +125,6 @@ def _opening_balances(rows: DataFrame, by: Sequence[str], tallies: Sequence[Tall
     )
 
 
-def estimated_cuts(df: DataFrame, columns: Sequence[str], parts: int) -> list[list[float]]:
-    """For each column, sorted values that cut its known values into ``parts``, each off by at most half a part.
-
-    Ties give fewer cuts, and a column without values none.
-    """
-    shares = number_array(part / parts for part in range(1, parts))
-    sketches = (F.percentile_approx(F.col(name).cast("double"), shares, 4 * parts) for name in columns)
-    [estimates] = in_few_partitions(nan_to_null(df)).agg(F.array(*sketches)).first()
-    return [sorted(set(cuts or ())) for cuts in estimates]
-
-
-def with_range_index(df: DataFrame, value: Column, cuts: Sequence[float], name: str) -> DataFrame:
-    """Add the number of distinct ``cuts`` at or below each value, found by binary search."""
-    inner = sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)})
-    if not inner:
-        return df.withColumn(name, F.lit(0))
-    bucketizer = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol="_point", outputCol="_index")
-    # Adding zero turns -0.0, which the search would place below 0.0, into 0.0.
-    indexed = bucketizer.transform(df.withColumn("_point", value + 0.0))
-    return indexed.withColumn(name, F.col("_index").cast("int")).drop("_point", "_index")
-
-
 def with_position(df: DataFrame, columns: Sequence[str], name: str = "position") -> DataFrame:
     """Number all rows from 1 in ascending order of ``columns``, nulls last. The order must have no ties."""
     ordered = df.orderBy(*(F.asc_nulls_last(column) for column in columns))

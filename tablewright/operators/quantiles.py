@@ -5,25 +5,22 @@ is exact nor interpolates.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import number_array, quoted
 from tablewright.functions.missing import nan_to_null
+from tablewright.operators.binning import Bin, logarithmic_bins, value_totals, zoom
 from tablewright.operators.ordering import Ascending, Tally, with_running_totals
-from tablewright.runtime import checkpoint, in_few_partitions
+from tablewright.runtime import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# These two bound the size of every histogram, whatever the number of rows.
-_BINS_PER_DOUBLING = 64
-_BINS_PER_ZOOM = 2048
+# A column and a rank among its sorted values.
+_Place = tuple[str, int]
 
 
 @dataclass(frozen=True)
@@ -37,27 +34,6 @@ class Quantiles:
     at: dict[float, float | Fraction | None]
 
 
-@dataclass(frozen=True)
-class _Bin:
-    """The values of a column from ``low`` to ``high``; sorted, they stand at ranks ``first`` to ``last``."""
-
-    column: str
-    low: float
-    high: float
-    first: int
-    last: int
-
-    @property
-    def size(self) -> int:
-        return self.last - self.first + 1
-
-    def value_at(self, rank: int) -> float | None:
-        """The value at one of this bin's ranks, if its ends alone tell."""
-        if rank == self.first or self.low == self.high:
-            return self.low
-        return self.high if rank == self.last else None
-
-
 def exact_quantiles(
     df: DataFrame, columns: Sequence[str], shares: Sequence[float], guesses: Sequence[float] = ()
 ) -> dict[str, Quantiles]:
@@ -68,11 +44,8 @@ def exact_quantiles(
     together, and nothing but bin counts is shuffled. The first scan already zooms in around any ``guesses``
     at the answers, so good guesses save a scan and bad ones do no harm.
     """
-    if not columns:
-        return {}
-    values = in_few_partitions(nan_to_null(df.select(*columns)))
-    bins = _logarithmic_bins(values, guesses)
-    counts = _counts(bins, columns)
+    bins = logarithmic_bins(df, columns, guesses)
+    counts = value_totals(bins, columns)
     wanted = {
         (name, neighbour(share * (count - 1)))
         for name, count in counts.items()
@@ -80,17 +53,7 @@ def exact_quantiles(
         for share in shares
         for neighbour in (math.floor, math.ceil)
     }
-    found = {}
-    while wanted:
-        undecided = {}
-        for name, rank in sorted(wanted):
-            holder = next(each for each in bins if each.column == name and each.first <= rank <= each.last)
-            found[name, rank] = holder.value_at(rank)
-            if found[name, rank] is None:
-                undecided[name, rank] = holder
-        wanted = set(undecided)
-        if wanted:
-            bins = _zoom(values, list(dict.fromkeys(undecided.values())))
+    found = _values_at(df, bins, wanted)
 
     def interpolate(name: str, share: float) -> float | Fraction | None:
         if not counts[name]:
@@ -102,66 +65,17 @@ def exact_quantiles(
     return {name: Quantiles(counts[name], {share: interpolate(name, share) for share in shares}) for name in columns}
 
 
-def even_cuts(df: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:
-    """For each column, values that cut it into at most ``parts`` of about equally many known values.
-
-    Unlike the quantiles of a sketch, they do not depend on the order of the rows. One scan is usually enough.
-    """
-    if not columns:
-        return {}
-    values = in_few_partitions(nan_to_null(df.select(*columns)))
-    bins = _logarithmic_bins(values)
-    counts = _counts(bins, columns)
-    while crowded := [each for each in bins if each.low < each.high and each.size * parts > counts[each.column]]:
-        bins = [each for each in bins if each not in crowded] + _zoom(values, crowded)
-
-    def cuts(name: str) -> list[float]:
-        own = (each for each in bins if each.column == name)
-        by_middle_rank = sorted(((each.first + each.last) * parts // (2 * counts[name]), each.low) for each in own)
-        return [low for (previous, _), (part, low) in pairwise(by_middle_rank) if part > previous]
-
-    return {name: cuts(name) for name in columns}
-
-
-def _counts(bins: Sequence[_Bin], columns: Sequence[str]) -> dict[str, int]:
-    return {name: sum(each.size for each in bins if each.column == name) for name in columns}
-
-
-def _logarithmic_bins(values: DataFrame, guesses: Sequence[float] = ()) -> list[_Bin]:
-    magnitude = F.expr(f"log2(abs(double(value))) * {_BINS_PER_DOUBLING}")
-    bin_keys = [F.expr("value > 0"), F.floor(magnitude)]
-    if likely := [math.floor(math.log2(abs(guess)) * _BINS_PER_DOUBLING) for guess in guesses if guess]:
-        is_likely = F.array_contains(number_array(likely), F.floor(magnitude))
-        bin_keys.append(F.when(is_likely, F.floor(magnitude * _BINS_PER_ZOOM)))
-    histograms = _histograms(_cells(values, values.columns).filter("value IS NOT NULL"), bin_keys)
-    return [each for slot, name in enumerate(values.columns) for each in _ranked(name, histograms[slot], 0)]
-
-
-def _zoom(values: DataFrame, bins: Sequence[_Bin]) -> list[_Bin]:
-    slot, value = F.col("slot"), F.col("value")
-    low, high = number_array(each.low for each in bins)[slot], number_array(each.high for each in bins)[slot]
-    cells = _cells(values, [each.column for each in bins]).filter(value.between(low, high))
-    histograms = _histograms(cells, [F.floor((value - low) / (high - low) * _BINS_PER_ZOOM)])
-    return [part for slot, each in enumerate(bins) for part in _ranked(each.column, histograms[slot], each.first)]
-
-
-def _cells(values: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return values.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (slot, value)")
-
-
-def _histograms(cells: DataFrame, bin_keys: Sequence[Column]) -> dict[int, list[tuple]]:
-    """Per slot, the least value, greatest value and count of each occupied bin."""
-    occupied = cells.groupBy("slot", *bin_keys).agg(F.expr("struct(min(value), max(value), count(*))"))
-    histograms = defaultdict(list)
-    for slot, *_, summary in occupied.collect():
-        histograms[slot].append(summary)
-    return histograms
-
-
-def _ranked(column: str, histogram: list[tuple], first: int) -> Iterator[_Bin]:
-    for low, high, size in sorted(histogram):
-        yield _Bin(column, low, high, first, first + size - 1)
-        first += size
+def _values_at(df: DataFrame, bins: Sequence[Bin], wanted: Collection[_Place]) -> dict[_Place, float]:
+    found, undecided = {}, {}
+    for name, rank in sorted(wanted):
+        holder = next(each for each in bins if each.column == name and each.first <= rank <= each.last)
+        if (value := holder.value_at(rank)) is None:
+            undecided[name, rank] = holder
+        else:
+            found[name, rank] = value
+    if undecided:
+        found |= _values_at(df, zoom(df, list(dict.fromkeys(undecided.values()))), undecided)
+    return found
 
 
 def frequencies(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:

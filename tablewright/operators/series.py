@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import number_array, quoted, text_array
+from tablewright.functions.missing import nan_to_null
 
 _YEAR_COLUMN = re.compile(r"y?([0-9]{4})")
 
@@ -22,8 +23,11 @@ def year_columns(df: DataFrame) -> dict[str, str]:
 
 
 def year_cells(df: DataFrame) -> Column:
-    """The year columns as one array of doubles, with NaN as null."""
-    cells = (f"nanvl(double({quoted(name)}), NULL)" for name in year_columns(df).values())
+    """The year columns as one array of doubles.
+
+    NaN is dealt with later, per element: a test per column makes the generated method too long for the JVM to compile.
+    """
+    cells = (f"double({quoted(name)})" for name in year_columns(df).values())
     return F.expr(f"array({', '.join(cells)})")
 
 
@@ -36,7 +40,7 @@ def explode_years(df: DataFrame, years: Sequence[str], arrays: Sequence[str]) ->
 
 def unpivot_years(df: DataFrame, keep: Sequence[str], name: str = "value") -> DataFrame:
     """One row per input row and year column. Missing cells keep their row, with a null value."""
-    return explode_years(df.select(*keep, year_cells(df).alias(name)), list(year_columns(df)), [name])
+    return nan_to_null(explode_years(df.select(*keep, year_cells(df).alias(name)), list(year_columns(df)), [name]))
 
 
 def fill_sources(cells: Column) -> Column:
@@ -45,7 +49,7 @@ def fill_sources(cells: Column) -> Column:
     That is the cell itself, else the nearest earlier known one, else the nearest later one.
     """
     length = F.size(cells)
-    known = F.array_compact(F.transform(cells, lambda cell, index: F.when(cell.isNotNull(), index)))
+    known = F.array_compact(F.transform(cells, lambda cell, index: F.when(cell.isNotNull() & ~cell.isNaN(), index)))
     # Each known cell covers the stretch up to the next one; the first stretch also reaches back to the start.
     breaks = F.slice(known, 2, length)
     starts, ends = F.array_prepend(breaks, 0), F.array_append(breaks, length)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import parse_dates
-from tablewright.functions.missing import label_if_present, sentinel_to_null
+from tablewright.functions.missing import label_if_present, nan_to_null, sentinel_to_null
 from tablewright.operators.joins import balanced_left_join
 from tablewright.operators.keys import join_coverage
 from tablewright.plans.churn.dataset import STILL_RUNNING, read_sources
@@ -51,7 +51,7 @@ def schema_driven_join(spark: SparkSession, folder: str) -> DataFrame:
     names = qualified_columns(sources)
     log.info("source columns: %s", ",".join(names))
     contracts, *details = sources.values()
-    joined = balanced_left_join(contracts, details, [CUSTOMER_ID])
+    joined = nan_to_null(balanced_left_join(contracts, details, [CUSTOMER_ID]))
     return joined.select(CUSTOMER_ID, *(name.split(".", 1)[1] for name in names))
 
 

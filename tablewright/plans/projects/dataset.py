@@ -18,7 +18,6 @@ from tablewright.runtime import concurrently, materialize
 from tablewright.schemas import (
     FIRST_YEAR,
     INDICATORS,
-    LAST_YEAR,
     PROJECT_ID,
     PROJECT_INDICATORS,
     PROJECTS,
@@ -53,16 +52,17 @@ def enrich(records: DataFrame, indicators: Lookup) -> DataFrame:
     latest = one_per_key(records.filter(F.col("id").isNotNull()), ["id"], ROW_INDEX)
     renamed = latest.withColumnsRenamed({"id": PROJECT_ID, "countryname": "countryname_off"})
     joined = indicators.attach(renamed, skewed_like=records)
-    of_that_year = {name: F.get(name, _year_index()) for name in INDICATORS}
-    of_that_year["countryname"] = F.when(_year_index().isNotNull(), F.col("countryname"))
+    index = _year_index()
+    of_that_year = {name: F.get(name, index) for name in INDICATORS}
+    of_that_year["countryname"] = F.when(index.isNotNull(), F.col("countryname"))
     loaded = (name for name in PROJECT_INDICATORS.columns if name != PROJECT_INDICATORS.generated_id)
     return joined.withColumns(of_that_year).select(*loaded, ROW_INDEX)
 
 
 def _year_index() -> Column:
     """Where the approval year stands in an indicator's array; null if the indicators do not cover it."""
-    year = F.col("year").try_cast("int")
-    return F.when(year.between(FIRST_YEAR, LAST_YEAR), year - FIRST_YEAR)
+    year = F.col("year")
+    return F.when(year.between(YEARS[0], YEARS[-1]), year.try_cast("int") - FIRST_YEAR)
 
 
 def load_project_indicators(

@@ -62,7 +62,7 @@ class Database(Store):
         described = self._scan(quote(name))
         rows = self._scan(quote(name), next(iter(columns_of_kind(described, "integer")), None))
         helpers = {self.dialect.match_column(column): column for column in rows.columns}
-        return nan_to_null(rows.drop(*(helper for helper, column in helpers.items() if helper != column)))
+        return rows.drop(*(helper for helper, column in helpers.items() if helper != column))
 
     def query(self, sql: str, split_by: str | None = None, split_table: str | None = None) -> DataFrame:
         """The result of a query that the database runs.

@@ -42,7 +42,7 @@ class Folder(Store):
         return nan_to_null(self.spark.read.schema(table.schema).parquet(path))
 
     def read_as_stored(self, name: str) -> DataFrame:
-        return nan_to_null(self.spark.read.parquet(self._current_path(name)))
+        return self.spark.read.parquet(self._current_path(name))
 
     def _create(self, table: Table) -> None:
         self._snapshots(table.name).publish(constant_rows(self.spark, table.schema, []))

@@ -13,7 +13,7 @@ class TableNotFound(LookupError):
 
 
 class Store(ABC):
-    """A set of named tables. Missing numbers are null on the way in and out, never NaN."""
+    """A set of named tables. Loads store missing numbers as null, never as NaN."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -24,11 +24,11 @@ class Store(ABC):
 
     @abstractmethod
     def read(self, table: Table) -> DataFrame:
-        """The table's rows with its declared columns and types."""
+        """The table's rows with its declared columns and types, and with NaN as null."""
 
     @abstractmethod
     def read_as_stored(self, name: str) -> DataFrame:
-        """The table's rows with whatever columns it has today."""
+        """The table's rows untouched, with whatever columns it has today."""
 
     def create(self, table: Table) -> None:
         """Create the table, empty and with its declared columns, unless it exists."""

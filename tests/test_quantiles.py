@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pytest
 
+from tablewright.operators.binning import even_cuts
 from tablewright.operators.distributions import (
     describe_dates,
     describe_groups,
@@ -14,7 +15,7 @@ from tablewright.operators.distributions import (
     estimate_group_quartiles,
     histograms,
 )
-from tablewright.operators.quantiles import even_cuts, exact_quantiles, frequencies, grouped_quantiles
+from tablewright.operators.quantiles import exact_quantiles, frequencies, grouped_quantiles
 from tests.support import NAN, assert_rank_error, quantile, rows_of
 
 SHARES = [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]

@@ -25,7 +25,7 @@ def test_every_pattern_of_gaps_is_filled_forward_then_backward(frame):
 
 
 def test_filled_series_says_where_values_came_from_without_a_shuffle(frame):
-    rows = frame("name string, cells array<double>", [("a", [None, 0.0, None]), ("b", [None] * 3)])
+    rows = frame("name string, cells array<double>", [("a", [None, 0.0, NAN]), ("b", [None] * 3)])
     long = filled_series(rows, ["1990", "1991", "1995"], "cells")
     assert rows_of(long) == [
         ("a", "1990", 0.0, "backward", 1),
