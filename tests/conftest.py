@@ -10,7 +10,7 @@ from tests.awkward_tables import write_awkward_tables
 from tests.support import make_frame
 
 # Hundreds of short queries generate much code and little long-lived data.
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
