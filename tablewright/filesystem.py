@@ -19,6 +19,10 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
+    def depth(self) -> int:
+        """How many names the absolute path has."""
+        return self._system.makeQualified(self._path).depth()
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
