@@ -1,9 +1,11 @@
 """The command line: one command per job. A location is a folder or a jdbc: address."""
 
 import argparse
+import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +15,7 @@ from tablewright.plans import inventory
 from tablewright.plans.churn import cleaning, dataset, extracts, model, profile, quality
 from tablewright.plans.projects import countries, indicators, records
 from tablewright.plans.projects import dataset as project_dataset
-from tablewright.plans.projects.inputs import ProjectInputs
+from tablewright.plans.projects.inputs import ProjectInputs, mapped_sources
 from tablewright.plans.runs import Run, RunOptions, StagedLoad
 from tablewright.session import build_session
 from tablewright.sources import open_store
@@ -48,11 +50,14 @@ ARGUMENTS = {
     "report": dict(choices=REPORTS),
     "--stage": dict(choices=StagedLoad.STAGES, action="append", default=[], help="do only this stage; repeatable"),
     "--run-id": dict(help="name of the run; give an earlier one to resume it"),
-    "--run-folder": dict(help="where runs keep stage outputs and rejected rows"),
+    "--run-folder": dict(help="where runs keep stage outputs and rejected rows; by default DESTINATION/_runs"),
     "--retry-delay": dict(type=float, default=300.0, help="seconds before a failed stage is retried"),
     "--rounds": dict(type=int, default=Boosting.rounds, help="number of trees"),
     "--depth": dict(type=int, default=Boosting.depth, help="depth of each tree"),
     "--seed": dict(type=int, default=Boosting.seed, help="seed of the split, the encodings and the trees"),
+    "--max-bins": dict(type=int, default=Boosting.max_bins, help="into how many ranges a feature can be split"),
+    "--max-tree-rows": dict(type=int, help="grow the trees on a stratified sample of at most this many rows"),
+    "--sources": dict(type=Path, help="JSON file with the location, table name and column names of each source"),
     "--elsewhere": dict(nargs=2, metavar=("TABLE", "LOCATION"), action="append", default=[], help="another source"),
     "--lookups": dict(help="folder with the two JSON lookup documents, in place of the table lookup_files"),
     "--every": dict(help="keep running and look for files at this interval, such as '1 minute'"),
@@ -60,8 +65,8 @@ ARGUMENTS = {
 }
 RUN = ("--run-id", "--run-folder", "--retry-delay")
 LOAD = ("source", "destination", *RUN)
-BOOSTING = ("--rounds", "--depth", "--seed")
-PROJECT_INPUTS = ("--elsewhere", "--lookups")
+BOOSTING = ("--rounds", "--depth", "--seed", "--max-bins", "--max-tree-rows")
+PROJECT_INPUTS = ("--sources", "--elsewhere", "--lookups")
 STREAM = ("arrivals", "output", "--every", "--files-per-batch")
 
 Handler = Callable[[SparkSession, Namespace], object]
@@ -215,11 +220,13 @@ def _load_arguments(spark: SparkSession, args: Namespace) -> dict:
 
 
 def _boosting(args: Namespace) -> Boosting:
-    return Boosting(args.rounds, args.depth, args.seed)
+    return Boosting(args.rounds, args.depth, args.seed, max_bins=args.max_bins, max_tree_rows=args.max_tree_rows)
 
 
 def _project_inputs(spark: SparkSession, args: Namespace) -> ProjectInputs:
     elsewhere = {table: open_store(spark, location) for table, location in args.elsewhere}
+    if args.sources:
+        elsewhere |= mapped_sources(spark, json.loads(args.sources.read_text(encoding="utf-8")))
     return ProjectInputs(open_store(spark, args.source), elsewhere, args.lookups)
 
 

@@ -4,6 +4,7 @@ They are one estimator rather than stages of a ``Pipeline`` because that would e
 encodes new ones, which lets every row see its own label.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,8 +14,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.ml.preparation import Preparation
-from tablewright.ml.sampling import DEFAULT_SEED, balancing_weight
+from tablewright.ml.preparation import FEATURES, Preparation
+from tablewright.ml.sampling import DEFAULT_SEED, balancing_weight, stratified_sample
 from tablewright.operators.ordering import Shuffled
 from tablewright.operators.reshape import constant_rows
 from tablewright.runtime import checkpoint, concurrently
@@ -30,13 +31,20 @@ _TOTAL_STEP = 5.0
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to grow the trees."""
+    """How to grow the trees.
+
+    A feature can be split at ``max_bins`` - 1 points, which MLlib spreads evenly over the weighted rows. Every level of
+    every tree is a pass over the rows, so for a large table set ``max_tree_rows``: the trees then learn from a seeded
+    sample of that size with the table's class shares. Encodings are still fitted on all rows, and all can be scored.
+    """
 
     rounds: int = 1000
     depth: int = 6
     seed: int = DEFAULT_SEED
     learning_rate: float | None = None
     min_leaf_rows: int = 20
+    max_bins: int = 254
+    max_tree_rows: int | None = None
 
     @property
     def step_size(self) -> float:
@@ -44,14 +52,11 @@ class Boosting:
         return self.learning_rate or min(_LONGEST_STEP, _TOTAL_STEP / self.rounds)
 
 
-# A small ensemble for reports that should answer in seconds.
-QUICK = Boosting(rounds=10, depth=3)
-
-
 class BoostedClassifier(Estimator):
     """Learns a 0/1 ``label`` from ``text`` and ``numeric`` columns. ``key`` must identify a row.
 
-    Everything is fitted on the rows given to ``fit`` and on no others.
+    Everything is fitted on the rows given to ``fit`` and on no others. The seed fixes the model whatever the
+    session's partitioning; only the order in which executors' sums arrive can still tip a tie between two splits.
     """
 
     def __init__(
@@ -74,22 +79,15 @@ class BoostedClassifier(Estimator):
     def _fit(self, dataset: DataFrame) -> "BoostedModel":
         rows = dataset.select(*self.input_columns)
         preparation = Preparation.fit(rows, self.text, self.numeric, self.label, self.find_binary)
-        size, positives = preparation.encoding.rows, preparation.encoding.positives
-        if not size:
-            raise ValueError("there are no rows to train on")
-        prepared = preparation.prepare_training_rows(rows, Shuffled(self.key, self.boosting.seed, "encoding"))
-        weight = F.count("*") * balancing_weight(self.label, size, positives)
-        counted = prepared.groupBy("levels", self.label).agg(weight.alias("_weight"))
-        # Spark picks split candidates from a seeded sample, which is the same each time only if the order is.
-        ordered = counted.sortWithinPartitions("levels", self.label)
-        examples = checkpoint(ordered.withColumn("levels", array_to_vector(F.col("levels"))))
+        examples, size = self._examples(rows, preparation)
         trees = GBTClassifier(
-            featuresCol="levels",
+            featuresCol=FEATURES,
             labelCol=self.label,
             weightCol="_weight",
             predictionCol="",
             maxIter=self.boosting.rounds,
             maxDepth=self.boosting.depth,
+            maxBins=self.boosting.max_bins,
             minWeightFractionPerNode=min(self.boosting.min_leaf_rows / size, 0.25),
             stepSize=self.boosting.step_size,
             seed=self.boosting.seed,
@@ -97,6 +95,26 @@ class BoostedClassifier(Estimator):
         trees.setRawPredictionCol("").setProbabilityCol("_probability")
         return BoostedModel(preparation, trees.fit(examples), examples)
 
+    def _examples(self, rows: DataFrame, preparation: Preparation) -> tuple[DataFrame, int]:
+        """The weighted feature vectors that the trees learn from, and their number."""
+        seed, most = self.boosting.seed, self.boosting.max_tree_rows
+        size, positives = preparation.encoding.rows, preparation.encoding.positives
+        prepared = preparation.prepare_training_rows(rows, Shuffled(self.key, seed, "encoding"))
+        prepared = prepared.select(self.key, self.label, FEATURES)
+        if most is not None and size > most:
+            # Rounding in favour of the smaller class keeps it in the sample.
+            size, positives = most, (math.ceil if 2 * positives < size else math.floor)(positives * most / size)
+            prepared = stratified_sample(checkpoint(prepared), self.label, self.key, size, positives, seed)
+        # MLlib samples split points in each partition, so partitions and their order must follow from the rows alone.
+        ordered = prepared.repartition(_partitions_for(size), self.key).sortWithinPartitions(self.key)
+        weight = balancing_weight(self.label, size, positives).alias("_weight")
+        return checkpoint(ordered.select(self.label, array_to_vector(F.col(FEATURES)).alias(FEATURES), weight)), size
+
+
+def _partitions_for(rows: int) -> int:
+    """Grows with the root of the rows, which balances a task's overhead against its work, up to a million rows each."""
+    return math.ceil(max(math.sqrt(rows / 1_000), rows / 1_000_000))
+
 
 class BoostedModel(Model):
     """Adds ``score``, the probability of class 1, and the 0/1 ``prediction``. Features come back filled.
@@ -114,9 +132,9 @@ class BoostedModel(Model):
         return self.preparation.encoding.rows
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        vectors = self.preparation.prepare_new_rows(dataset).withColumn("levels", array_to_vector(F.col("levels")))
+        vectors = self.preparation.prepare_new_rows(dataset).withColumn(FEATURES, array_to_vector(F.col(FEATURES)))
         score = vector_to_array(F.col("_probability"))[1]
-        scored = self.trees.transform(vectors).withColumn("score", score).drop("levels", "_probability")
+        scored = self.trees.transform(vectors).withColumn("score", score).drop(FEATURES, "_probability")
         return scored.withColumn("prediction", (F.col("score") > THRESHOLD).cast("int"))
 
     def training_curve(self) -> DataFrame:

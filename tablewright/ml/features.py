@@ -109,22 +109,30 @@ class FeatureEncoding:
         cls, df: DataFrame, text: Sequence[str], numeric: Sequence[str], label: str, find_binary: bool = True
     ) -> "FeatureEncoding":
         """Fit on ``df``. Without ``find_binary``, two-valued text is target-encoded like any other."""
-
-        def fit_text() -> tuple[DataFrame | None, dict[str, Binary], dict[str, int]]:
-            if not text:
-                return None, {}, {}
-            statistics = checkpoint(category_statistics(df, text, label))
-            return statistics, *_text_roles(statistics)
-
-        (statistics, binary, sizes), scales, (rows, positives) = concurrently(
+        statistics, scales, (rows, positives) = concurrently(
             df.sparkSession,
-            fit_text,
+            lambda: checkpoint(category_statistics(df, text, label)) if text else None,
             lambda: fit_scales(df, numeric),
             df.agg(F.count("*"), F.count_if(F.col(label) == 1)).first,
         )
+        return cls.of(text, statistics, scales, label, rows, positives, find_binary)
+
+    @classmethod
+    def of(
+        cls,
+        text: Sequence[str],
+        statistics: DataFrame | None,
+        scales: Mapping[str, Scale],
+        label: str,
+        rows: int,
+        positives: int,
+        find_binary: bool,
+    ) -> "FeatureEncoding":
+        """Choose the role of each text column from its stored ``category_statistics``."""
+        binary, sizes = _text_roles(statistics) if text else ({}, {})
         binary = binary if find_binary else {}
         categorical = {name: sizes.get(name, 0) for name in text if name not in binary}
-        return cls([*text, *numeric], label, rows, positives, binary, categorical, scales, statistics)
+        return cls([*text, *scales], label, rows, positives, binary, categorical, scales, statistics)
 
     @property
     def prior(self) -> float | None:

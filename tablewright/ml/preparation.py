@@ -1,86 +1,89 @@
-"""All that lies between raw columns and the trees: filling, encoding, and coarsening features to levels.
-
-Spark's trees only ever split a feature at a few dozen points. Coarsening up front therefore costs them little,
-and it lets equal rows be counted instead of kept: boosting, which makes thousands of passes, then runs over the
-combinations of levels that occur, and those stop growing with the table.
-"""
+"""All that lies between raw columns and the trees: filling missing values, then encoding."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.filesystem import Location
-from tablewright.ml.features import FeatureEncoding
-from tablewright.ml.target_encoding import encoded_name
-from tablewright.operators.binning import even_cuts, with_range_index
-from tablewright.operators.imputation import FillValues, apply_fill_values, fit_fill_values
+from tablewright.ml.features import FeatureEncoding, Scale
+from tablewright.ml.target_encoding import category_statistics, encoded_name
+from tablewright.operators.imputation import FillValues, Moments, apply_fill_values, commonest_values, moments
 from tablewright.operators.ordering import Order
-from tablewright.runtime import concurrently
+from tablewright.runtime import checkpoint, concurrently
 
-# Numbers are cut into this many levels of equally many rows.
-NUMERIC_LEVELS = 32
-# Target-encoded categories share a level unless their log odds differ by about this much.
-LOG_ODDS_STEP = 0.125
+FEATURES = "features"
 
 
 @dataclass(frozen=True)
 class Preparation:
-    """Fitted on training rows; adds ``levels``, an array with one integer per feature and never a null.
+    """Fitted on training rows; adds ``features``, an array with one double per feature and never a null.
 
     An unseen category counts as an average one, and a third value in a two-valued column as a missing one.
     """
 
     fill_values: FillValues
     encoding: FeatureEncoding
-    cuts: Mapping[str, Sequence[float]]
 
     @classmethod
     def fit(
         cls, df: DataFrame, text: Sequence[str], numeric: Sequence[str], label: str, find_binary: bool = True
     ) -> "Preparation":
-        fill_values = fit_fill_values(df, [*text, *numeric])
-        filled = apply_fill_values(df, fill_values)
-        encoding, cuts = concurrently(
-            df.sparkSession,
-            lambda: FeatureEncoding.fit(filled, text, numeric, label, find_binary),
-            lambda: even_cuts(filled, numeric, NUMERIC_LEVELS),
+        """Scans the numbers once and the text once. What filling does to their statistics is worked out from those."""
+        numbers, (modes, statistics) = concurrently(
+            df.sparkSession, lambda: moments(df.select(label, *numeric)), lambda: _filled_categories(df, text, label)
         )
-        scaled = {name: [(cut - by.mean) / by.std for cut in cuts[name]] for name, by in encoding.scales.items()}
-        return cls(fill_values, encoding, scaled)
+        if label not in numbers:
+            raise ValueError("there are no rows to train on")
+        labels = numbers.pop(label)
+        scales = {name: _filled_scale(numbers.get(name), labels.count) for name in numeric}
+        positives = int(labels.mean * labels.count)
+        encoding = FeatureEncoding.of(text, statistics, scales, label, labels.count, positives, find_binary)
+        return cls({name: float(each.mean) for name, each in numbers.items()} | modes, encoding)
 
     def prepare_training_rows(self, df: DataFrame, order: Order) -> DataFrame:
         """For the fitted rows, each of which sees only the labels before it in ``order``."""
-        return self._with_levels(self.encoding.encode_training_rows(apply_fill_values(df, self.fill_values), order))
+        return self._with_features(self.encoding.encode_training_rows(apply_fill_values(df, self.fill_values), order))
 
     def prepare_new_rows(self, df: DataFrame) -> DataFrame:
         """For rows to be scored."""
-        return self._with_levels(self.encoding.encode_new_rows(apply_fill_values(df, self.fill_values)))
-
-    def _with_levels(self, encoded: DataFrame) -> DataFrame:
-        for name, cuts in self.cuts.items():
-            encoded = with_range_index(encoded, F.zeroifnull(encoded_name(name)), cuts, encoded_name(name))
-        levels = F.array(*map(self._level, self.encoding.columns))
-        return encoded.withColumn("levels", levels).drop(*map(encoded_name, self.encoding.columns))
-
-    def _level(self, name: str) -> Column:
-        value = F.col(encoded_name(name))
-        if name in self.cuts:
-            return value
-        if pair := self.encoding.binary.get(name):
-            return F.coalesce(value.cast("int"), F.lit(int(self.fill_values[name] == pair.greater)))
-        log_odds = F.log(F.try_divide(value, 1 - value))
-        return F.zeroifnull(F.floor(log_odds / LOG_ODDS_STEP)).cast("int")
+        return self._with_features(self.encoding.encode_new_rows(apply_fill_values(df, self.fill_values)))
+
+    def _with_features(self, encoded: DataFrame) -> DataFrame:
+        features = F.array(*map(self._feature, self.encoding.columns))
+        return encoded.withColumn(FEATURES, features).drop(*map(encoded_name, self.encoding.columns))
+
+    def _feature(self, name: str) -> Column:
+        pair = self.encoding.binary.get(name)
+        return F.coalesce(encoded_name(name), F.lit(float(bool(pair) and self.fill_values[name] == pair.greater)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write to a new folder."""
-        constants = {"fill_values": self.fill_values, "cuts": self.cuts}
-        Location(spark, f"{path}/constants.json").write_text(json.dumps(constants, indent=2))
+        Location(spark, f"{path}/fill_values.json").write_text(json.dumps(self.fill_values, indent=2))
         self.encoding.save(spark, f"{path}/encoding")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Preparation":
-        constants = json.loads(Location(spark, f"{path}/constants.json").read_text())
-        return cls(**constants, encoding=FeatureEncoding.load(spark, f"{path}/encoding"))
+        fill_values = json.loads(Location(spark, f"{path}/fill_values.json").read_text())
+        return cls(fill_values, FeatureEncoding.load(spark, f"{path}/encoding"))
+
+
+def _filled_categories(df: DataFrame, text: Sequence[str], label: str) -> tuple[dict[str, str], DataFrame | None]:
+    """Each column's most frequent value, and the category statistics with the missing cells counted towards it."""
+    if not text:
+        return {}, None
+    raw = checkpoint(category_statistics(df, text, label))
+    modes = commonest_values(raw.dropna(subset="value"))
+    filled = F.coalesce("value", *(F.when(F.col("column_name") == name, mode) for name, mode in modes.items()))
+    sums = (F.sum(name).alias(name) for name in ("row_count", "positives"))
+    return modes, checkpoint(raw.groupBy("column_name", filled.alias("value")).agg(*sums))
+
+
+def _filled_scale(known: Moments | None, rows: int) -> Scale:
+    """A cell that is filled with the mean adds a row but no deviation."""
+    if known is None:
+        return Scale(None, None)
+    # The last digits of the deviations depend on the order of the rows.
+    return Scale(float(known.mean), float(f"{(known.squared_deviations / rows) ** 0.5:.9e}"))

@@ -28,6 +28,14 @@ def with_folds(df: DataFrame, label: str, order: Order, folds: int = 5) -> DataF
     return with_running_totals(df, order, [rank]).withColumn("fold", fold).drop(rank.before, rank.total)
 
 
+def stratified_sample(df: DataFrame, label: str, key: str, rows: int, positives: int, seed: int) -> DataFrame:
+    """So many pseudo-random ``rows``, of which exactly ``positives`` have the label 1."""
+    rank = Tally("_rank", F.lit(1), [label])
+    quota = F.when(F.col(label) == 1, positives).otherwise(rows - positives)
+    ranked = with_running_totals(df, Shuffled(key, seed, "sample"), [rank])
+    return ranked.filter(F.col(rank.before) < quota).drop(rank.before, rank.total)
+
+
 def balancing_weight(label: str, rows: int, positives: int) -> Column:
     """The size of the larger class over that of the row's own, so that both classes weigh the same in all."""
     negatives = rows - positives

@@ -4,7 +4,6 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -67,24 +66,6 @@ def value_totals(bins: Sequence[Bin], columns: Sequence[str]) -> dict[str, int]:
     return {name: sum(each.size for each in bins if each.column == name) for name in columns}
 
 
-def even_cuts(df: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:
-    """For each column, values that cut it into at most ``parts`` of about equally many known values.
-
-    Unlike the quantiles of a sketch, they do not depend on the order of the rows. One scan is usually enough.
-    """
-    bins = logarithmic_bins(df, columns)
-    counts = value_totals(bins, columns)
-    while crowded := [each for each in bins if each.low < each.high and each.size * parts > counts[each.column]]:
-        bins = [each for each in bins if each not in crowded] + zoom(df, crowded)
-
-    def cuts(name: str) -> list[float]:
-        own = (each for each in bins if each.column == name)
-        by_middle_rank = sorted(((each.first + each.last) * parts // (2 * counts[name]), each.low) for each in own)
-        return [low for (previous, _), (part, low) in pairwise(by_middle_rank) if part > previous]
-
-    return {name: cuts(name) for name in columns}
-
-
 def estimated_cuts(df: DataFrame, columns: Sequence[str], parts: int) -> list[list[float]]:
     """For each column, sorted values that cut its known values into ``parts``, each off by at most half a part.
 
@@ -108,7 +89,7 @@ def with_range_index(df: DataFrame, value: Column, cuts: Sequence[float], name:
 
 
 def _cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = in_few_partitions(nan_to_null(df.select(*dict.fromkeys(columns))))
+    values = nan_to_null(df.select(*dict.fromkeys(columns)))
     return values.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (slot, value)")
 
 

@@ -1,8 +1,9 @@
 """Filling missing values: numbers with their mean, text with its most frequent value."""
 
 import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,23 @@ _HALF = Fraction(1, 2)
 _UNIT_EXPONENT = "greatest(floor(log2(abs(value))) - 54, -1074)"
 
 
+@dataclass(frozen=True)
+class Moments:
+    """Of some known numbers: how many they are, their exact mean, and the sum of their squared deviations from it."""
+
+    count: int
+    mean: Fraction
+    squared_deviations: float
+
+    @classmethod
+    def pooled(cls, parts: Sequence["Moments"]) -> "Moments":
+        count = sum(part.count for part in parts)
+        mean = sum(part.count * part.mean for part in parts) / count
+        shifts = [float(part.mean - mean) for part in parts]
+        between = sum(part.count * shift * shift for part, shift in zip(parts, shifts))
+        return cls(count, mean, between + sum(part.squared_deviations for part in parts))
+
+
 def fit_fill_values(df: DataFrame, columns: Sequence[str], round_integers: bool = False) -> FillValues:
     """The value to fill each numeric or text column with. Other columns and those without any value get none.
 
@@ -29,7 +47,8 @@ def fit_fill_values(df: DataFrame, columns: Sequence[str], round_integers: bool
     half up, so that filling keeps its type.
     """
     chosen = nan_to_null(df.select(*columns))
-    means, modes = concurrently(df.sparkSession, lambda: _means(chosen), lambda: _modes(chosen))
+    known, modes = concurrently(df.sparkSession, lambda: moments(chosen), lambda: _modes(chosen))
+    means = {name: each.mean for name, each in known.items()}
     rounded = columns_of_kind(chosen, "integer") if round_integers else ()
     numbers = {name: math.floor(mean + _HALF) if name in rounded else float(mean) for name, mean in means.items()}
     return numbers | modes
@@ -68,8 +87,8 @@ def imputation_report(df: DataFrame) -> DataFrame:
     return aggregate_per_column(rows, rows.columns, measures).filter(F.col("missing") > 0)
 
 
-def _means(df: DataFrame) -> dict[str, Fraction]:
-    """Exact means, added up as integers per power of two.
+def moments(df: DataFrame) -> dict[str, Moments]:
+    """For each numeric column with a value, from one scan. Means are added up as integers per power of two.
 
     A floating-point sum depends on the order of the rows, so a repeated load would change every filled value in
     its last digit, and the mean of a constant column could fall outside that column's fences.
@@ -79,17 +98,20 @@ def _means(df: DataFrame) -> dict[str, Fraction]:
         return {}
     cells = stack(df.select(*(F.col(name).cast("double") for name in numeric)), numeric).dropna()
     multiples = F.expr(f"sum(CAST(bigint(value / pow(2, {_UNIT_EXPONENT})) AS DECIMAL(28)))")
-    per_unit = cells.groupBy("column_name", F.expr(_UNIT_EXPONENT)).agg(multiples, F.count("*"))
-    sums, counts = Counter(), Counter()
-    for name, exponent, units, count in per_unit.collect():
-        sums[name] += int(units) * Fraction(2) ** exponent
-        counts[name] += count
-    return {name: sums[name] / counts[name] for name in counts}
+    measures = (multiples, F.count("*"), F.var_pop("value"))
+    per_unit = cells.groupBy("column_name", F.expr(_UNIT_EXPONENT)).agg(*measures)
+    parts = defaultdict(list)
+    for name, exponent, units, count, variance in sorted(per_unit.collect()):
+        parts[name].append(Moments(count, int(units) * Fraction(2) ** exponent / count, variance * count))
+    return {name: Moments.pooled(each) for name, each in parts.items()}
+
+
+def commonest_values(counts: DataFrame) -> dict[str, str]:
+    """From the rows of ``value_counts``: each column's most frequent value, and of several the smallest."""
+    commonest = F.min_by("value", F.struct(-F.col("row_count"), "value"))
+    return dict(counts.groupBy("column_name").agg(commonest).collect())
 
 
 def _modes(df: DataFrame) -> dict[str, str]:
     text = columns_of_kind(df, "text")
-    if not text:
-        return {}
-    commonest = F.min_by("value", F.struct(-F.col("row_count"), "value"))
-    return dict(value_counts(df, text).groupBy("column_name").agg(commonest).collect())
+    return commonest_values(value_counts(df, text)) if text else {}

@@ -76,7 +76,8 @@ def balanced_left_join(
     that key deals them out over several salts, and the other tables copy theirs to each salt.
 
     Finding hot keys takes a pass over the keys. If ``left`` is costly to compute, they can be counted in a
-    cheaper frame that it is ``skewed_like``, such as its input; that affects only the balance, not the result.
+    cheaper frame that it is ``skewed_like``, such as its input or counts in ``keys.STANDS_FOR``. That affects only
+    the balance, not the result.
     """
     if not nulls_match:
         others = [other.dropna(subset=list(keys)) for other in others]

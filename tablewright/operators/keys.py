@@ -16,6 +16,9 @@ Pick = Callable[[Column, Column], Column]
 LATEST: Pick = F.max_by
 EARLIEST: Pick = F.min_by
 
+# In a frame of counted keys, the column that says how many rows each stands for.
+STANDS_FOR = "_stands_for"
+
 
 class KeyViolation(ValueError):
     """A key that must identify its row is null or repeated."""
@@ -76,9 +79,14 @@ def require_unique_key(df: DataFrame, key: str) -> int:
 
 
 def rows_per_key(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """One row per key of any frame, with the array ``_rows``: how many rows each frame has for it."""
-    tagged = union_all(df.select(*keys, F.lit(side).alias("_side")) for side, df in enumerate(frames))
-    counts = F.array(*(F.count_if(F.col("_side") == side) for side in range(len(frames))))
+    """One row per key of any frame, with the array ``_rows``: how many rows each frame has for it.
+
+    In a frame with the column ``STANDS_FOR``, each row counts that many times.
+    """
+    weighted = (df if STANDS_FOR in df.columns else df.withColumn(STANDS_FOR, F.lit(1)) for df in frames)
+    tagged = union_all(df.select(*keys, STANDS_FOR, F.lit(side).alias("_side")) for side, df in enumerate(weighted))
+    weights = (F.when(F.col("_side") == side, F.col(STANDS_FOR)).otherwise(0) for side in range(len(frames)))
+    counts = F.array(*map(F.sum, weights))
     return tagged.groupBy(*keys).agg(counts.alias("_rows"))
 
 

@@ -27,3 +27,15 @@ CLEAN_CUSTOMERS_AFTER_REFRESH = f"""
     SELECT * FROM latest
     UNION ALL
     SELECT * FROM ({CLEAN_STORED_CUSTOMERS}) ANTI JOIN latest USING (customer_id)"""
+
+_FILLED_COLUMNS = listed(CUSTOMER_ATTRIBUTES, "CASE WHEN r.{0} IS NULL AND f.{0} IS NOT NULL THEN '{0}' END")
+_OUTLIER_COLUMNS = listed(f"CASE WHEN NOT {inside_fences([name], 'filled')} THEN '{name}' END" for name in CHARGES)
+
+CHURN_CLEANING_TRACE = f"""
+    WITH {cleaning_steps(_STORED_ROWS)},
+    outside AS (SELECT id, concat_ws(',', {_OUTLIER_COLUMNS}) AS names FROM filled)
+    SELECT id, u.customer_id,
+           CASE WHEN names IS NULL THEN 'duplicate' WHEN id IN (SELECT id FROM kept) THEN 'kept' ELSE 'outlier' END
+               AS outcome,
+           concat_ws(',', {_FILLED_COLUMNS}) AS filled_columns, coalesce(names, '') AS outlier_columns
+    FROM users_churn u LEFT JOIN remaining r USING (id) LEFT JOIN filled f USING (id) LEFT JOIN outside USING (id)"""

@@ -4,6 +4,7 @@ The sources should hold one row per customer but carry corrections, so each cust
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from tablewright.functions.missing import label_unless
 from tablewright.operators.keys import LATEST, align_sources, one_per_key
 from tablewright.operators.merging import assign_ids, planned_changes
 from tablewright.operators.reshape import union_all
+from tablewright.plans.churn.database_joins import current_customers_in_database
 from tablewright.plans.runs import Run, RunOptions, StagedLoad
-from tablewright.runtime import concurrently
+from tablewright.runtime import concurrently, materialize
 from tablewright.schemas import (
     ALT_USERS_CHURN,
     CONTRACT_DATES,
@@ -28,14 +30,15 @@ from tablewright.schemas import (
     USERS_CHURN,
     Table,
 )
-from tablewright.sources import Folder, Store, open_store, read_table
+from tablewright.sources import Database, Folder, Store, open_store, read_table
 
 # What the contracts source has in end_date while a contract runs.
 STILL_RUNNING = "No"
 
 
 def read_sources(source: Store, tables: tuple[Table, ...] = CUSTOMER_SOURCES) -> dict[str, DataFrame]:
-    return {table.name: source.read(table) for table in tables}
+    frames = concurrently(source.spark, *(partial(source.read, table) for table in tables))
+    return {table.name: df for table, df in zip(tables, frames)}
 
 
 def latest_customer_rows(sources: Mapping[str, DataFrame], required: str | None = None) -> DataFrame:
@@ -50,6 +53,18 @@ def current_customers(sources: Mapping[str, DataFrame]) -> DataFrame:
     return latest_customer_rows(sources, required=CONTRACTS.name)
 
 
+def extract_customers(source: Store) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """``current_customers``, and for each source table some rows that include all those without a customer.
+
+    A source database runs the join and the search for those rows itself, so that no table is fetched whole.
+    """
+    if isinstance(source, Database) and all(map(source.can_match_keys, CUSTOMER_SOURCES)):
+        keyless = {table.name: source.read_keyless(table) for table in CUSTOMER_SOURCES}
+        return current_customers_in_database(source), keyless
+    sources = read_sources(source)
+    return current_customers(sources), sources
+
+
 def label_customers(customers: DataFrame) -> DataFrame:
     """Add the target, 1 unless the contract is known to run, and turn both dates into timestamps."""
     return parse_dates(customers.withColumn(TARGET, label_unless(F.col("end_date"), STILL_RUNNING)), CONTRACT_DATES)
@@ -59,10 +74,15 @@ def load_churn_dataset(
     source: Store, destination: Store, table: Table = USERS_CHURN, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Build the dataset from the sources, upsert it into ``table`` and return that table."""
-    with Run(source.spark, "load_churn_dataset", options) as run:
-        sources = read_sources(source)
-        concurrently(run.spark, lambda: destination.create(table), lambda: run.set_aside(sources, CUSTOMER_ID))
-        run.load(destination, table, label_customers(current_customers(sources)))
+    with Run(source.spark, "load_churn_dataset", options.beside(destination)) as run:
+        customers, suspects = extract_customers(source)
+        batch, *_ = concurrently(
+            run.spark,
+            lambda: materialize(label_customers(customers)),
+            lambda: destination.create(table),
+            lambda: run.set_aside(suspects, CUSTOMER_ID),
+        )
+        run.load(destination, table, batch, is_stored=True)
     return destination.read(table)
 
 
@@ -70,12 +90,12 @@ def staged_churn_load(
     source: Store, destination: Store, table: Table = ALT_USERS_CHURN, options: RunOptions = RunOptions()
 ) -> StagedLoad:
     """``load_churn_dataset`` as separately runnable stages."""
-    run = Run(source.spark, "staged_churn_load", options)
+    run = Run(source.spark, "staged_churn_load", options.beside(destination))
 
     def extract() -> DataFrame:
-        sources = read_sources(source)
-        run.set_aside(sources, CUSTOMER_ID)
-        return current_customers(sources)
+        customers, suspects = extract_customers(source)
+        run.set_aside(suspects, CUSTOMER_ID)
+        return customers
 
     return StagedLoad(run, destination, table, extract, label_customers)
 
@@ -84,7 +104,7 @@ def load_one_source(
     source: Store, destination: Store, origin: Table, table: Table = USERS_CHURN, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Refresh only those columns of ``table`` that the source table ``origin`` holds as they are, and return it."""
-    with Run(source.spark, "load_one_source", options) as run:
+    with Run(source.spark, "load_one_source", options.beside(destination)) as run:
         rows, key = source.read(origin), table.key
         concurrently(run.spark, lambda: destination.create(table), lambda: run.set_aside({origin.name: rows}, key))
         supplied = [field.name for field in origin.schema if field in table.schema.fields]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import double
-from tablewright.ml.classifier import QUICK, BoostedClassifier, BoostedModel, Boosting
+from tablewright.ml.classifier import BoostedClassifier, BoostedModel, Boosting
 from tablewright.ml.metrics import label_measures
 from tablewright.ml.sampling import HOLDOUT, TRAIN
 from tablewright.ml.validation import cross_validate, holdout_predictions, split_for
@@ -85,38 +85,38 @@ def train_from_sources(
     return predictions
 
 
-def churn_holdout_predictions(spark: SparkSession, folder: str, boosting: Boosting = QUICK) -> DataFrame:
+def churn_holdout_predictions(spark: SparkSession, folder: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Every stored customer's score from a model that has not seen the held-out quarter."""
     return holdout_predictions(churn_classifier(boosting), read_table(spark, folder, USERS_CHURN))[1]
 
 
-def churn_cross_validation(spark: SparkSession, folder: str, boosting: Boosting = QUICK) -> DataFrame:
+def churn_cross_validation(spark: SparkSession, folder: str, boosting: Boosting = Boosting()) -> DataFrame:
     """F1 and ROC AUC on each of five stratified folds of the stored dataset, and their means."""
     result = cross_validate(churn_classifier(boosting), read_table(spark, folder, USERS_CHURN), Ascending("id"))
     mean_f1, mean_roc_auc = result.means()
     return result.folds.withColumns({"mean_f1": double(mean_f1), "mean_roc_auc": double(mean_roc_auc)})
 
 
-def churn_training_curve(spark: SparkSession, folder: str, boosting: Boosting = QUICK) -> DataFrame:
+def churn_training_curve(spark: SparkSession, folder: str, boosting: Boosting = Boosting()) -> DataFrame:
     """The training log loss on the stored dataset after each tree."""
     return churn_classifier(boosting).fit(read_table(spark, folder, USERS_CHURN)).training_curve()
 
 
-def churn_saved_model_scoring(spark: SparkSession, folder: str, boosting: Boosting = QUICK) -> DataFrame:
+def churn_saved_model_scoring(spark: SparkSession, folder: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Today's customers, scored by a model that was fitted on the stored dataset, saved and loaded again."""
     store, model_path = open_store(spark, folder), scratch_folder(spark)
     fit_churn_model(store, model_path, boosting)
     return score_customers(store, model_path)
 
 
-def churn_model_build(spark: SparkSession, folder: str, boosting: Boosting = QUICK) -> DataFrame:
+def churn_model_build(spark: SparkSession, folder: str, boosting: Boosting = Boosting()) -> DataFrame:
     """The measures of a model built in scratch space from the cleaned stored dataset."""
     warehouse, options = Folder.scratch(spark), RunOptions.scratch(spark)
     load_clean_churn(open_store(spark, folder), warehouse, options=options)
     return build_churn_model(warehouse, scratch_folder(spark), boosting, options=options)
 
 
-def churn_sources_to_scores(spark: SparkSession, folder: str, boosting: Boosting = QUICK) -> DataFrame:
+def churn_sources_to_scores(spark: SparkSession, folder: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Every clean customer's score, with all steps from the raw sources run in scratch space."""
     source, warehouse = open_store(spark, folder), Folder.scratch(spark)
     return train_from_sources(source, warehouse, scratch_folder(spark), boosting, RunOptions.scratch(spark))

@@ -32,6 +32,11 @@ def register_spellings(register: DataFrame) -> DataFrame:
     return spelt.groupBy("spelling").agg(F.min("code").alias("registered"))
 
 
+def with_spelling(rows: DataFrame) -> DataFrame:
+    """Add the ``spelling`` under which the register is searched for ``countryname``."""
+    return rows.withColumn("spelling", F.lower("countryname"))
+
+
 @dataclass(frozen=True)
 class CountryDirectory:
     """Both lookups, computed once to serve any number of batches."""
@@ -41,23 +46,22 @@ class CountryDirectory:
 
     @classmethod
     def build(cls, inputs: ProjectInputs) -> "CountryDirectory":
+        documents = inputs.documents()
         listed, register, _ = concurrently(
             inputs.spark,
-            lambda: Lookup.of(listed_names(inputs.documents()), ["countryname"]),
+            lambda: Lookup.of(listed_names(documents), ["countryname"]),
             lambda: Lookup.of(register_spellings(inputs.read(COUNTRY_CODES)), ["spelling"]),
-            lambda: report_unusable_documents(inputs.documents()),
+            lambda: report_unusable_documents(documents),
         )
         return cls(listed, register)
 
-    def narrowed_to(self, projects: DataFrame) -> "CountryDirectory":
-        """The part of the directory that a small batch of raw project records needs."""
-        spellings = projects.select(F.lower(first_token(F.col("countryname"))).alias("spelling"))
-        return CountryDirectory(self.listed, self.register.narrowed_to(spellings))
+    def resolve(self, rows: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+        """For ``countryname``, add ``countrycode`` (``''`` if there is none), ``matched_by`` and ``is_region``.
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        """For ``countryname``, add ``countrycode`` (``''`` if there is none), ``matched_by`` and ``is_region``."""
-        spelt = rows.withColumn("spelling", F.lower("countryname"))
-        found = self.register.attach(self.listed.attach(spelt), skewed_like=spelt)
+        If hot names have to be found, that is done in ``skewed_like``, and by default in the rows.
+        """
+        counted = with_spelling(rows if skewed_like is None else skewed_like)
+        found = self.register.attach(self.listed.attach(with_spelling(rows), counted), counted)
         override, registered = F.col("override"), F.col("registered")
         matched_by = F.when(override.isNotNull(), "override").when(registered.isNotNull(), "register").otherwise("none")
         return found.select(

@@ -3,18 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.ml.classifier import QUICK, BoostedClassifier, Boosting
+from tablewright.ml.classifier import BoostedClassifier, Boosting
 from tablewright.ml.validation import holdout_predictions
 from tablewright.operators.cleaning import clean
 from tablewright.operators.joins import Lookup
-from tablewright.operators.keys import one_per_key
+from tablewright.operators.keys import STANDS_FOR, one_per_key
 from tablewright.operators.reshape import union_all
-from tablewright.plans.projects.countries import CountryDirectory
+from tablewright.plans.projects.countries import CountryDirectory, name_usage
 from tablewright.plans.projects.indicators import country_series
 from tablewright.plans.projects.inputs import ProjectInputs
 from tablewright.plans.projects.records import clean_records
 from tablewright.plans.runs import Run, RunOptions
-from tablewright.runtime import concurrently, materialize
+from tablewright.runtime import checkpoint, concurrently, materialize
 from tablewright.schemas import (
     FIRST_YEAR,
     INDICATORS,
@@ -47,11 +47,20 @@ def project_lookups(inputs: ProjectInputs) -> tuple[CountryDirectory, Lookup]:
     return countries, indicators
 
 
-def enrich(records: DataFrame, indicators: Lookup) -> DataFrame:
+def enriched_projects(projects: DataFrame, countries: CountryDirectory, indicators: Lookup) -> DataFrame:
+    """The dataset rows for raw project records. If any join has to look for hot keys, the names are counted once."""
+    names = codes = None
+    if not all(lookup.fits_broadcast for lookup in (countries.listed, countries.register, indicators)):
+        names = checkpoint(name_usage(projects).withColumnRenamed("project_rows", STANDS_FOR))
+        codes = countries.resolve(names)
+    return enrich(clean_records(projects, countries, names), indicators, codes).drop(ROW_INDEX)
+
+
+def enrich(records: DataFrame, indicators: Lookup, code_counts: DataFrame | None = None) -> DataFrame:
     """One dataset row per project id among the clean records, with the ``row_index`` of its latest record."""
     latest = one_per_key(records.filter(F.col("id").isNotNull()), ["id"], ROW_INDEX)
     renamed = latest.withColumnsRenamed({"id": PROJECT_ID, "countryname": "countryname_off"})
-    joined = indicators.attach(renamed, skewed_like=records)
+    joined = indicators.attach(renamed, skewed_like=records if code_counts is None else code_counts)
     index = _year_index()
     of_that_year = {name: F.get(name, index) for name in INDICATORS}
     of_that_year["countryname"] = F.when(index.isNotNull(), F.col("countryname"))
@@ -72,38 +81,33 @@ def load_project_indicators(
 
     A stage that fails is retried twice, and finished stages are not redone, neither then nor on resuming.
     """
-    with Run(inputs.spark, "load_project_indicators", options, STAGE_RETRIES) as run:
+    with Run(inputs.spark, "load_project_indicators", options.beside(destination), STAGE_RETRIES) as run:
+        uncoded = F.col("countrycode").isNull()
 
         def transform() -> DataFrame:
-            directory, indicators = concurrently(
-                run.spark, lambda: CountryDirectory.build(inputs), lambda: indicator_lookup(run.output("countries"))
+            parts = concurrently(
+                run.spark,
+                lambda: inputs.read(PROJECTS),
+                lambda: CountryDirectory.build(inputs),
+                lambda: indicator_lookup(run.output("countries")),
             )
-            return enrich(clean_records(inputs.read(PROJECTS), directory), indicators).drop(ROW_INDEX)
-
-        def log_null_codes(stage: str) -> None:
-            run.note("stage %s has %d null codes", stage, run.output(stage).filter("countrycode IS NULL").count())
+            return enriched_projects(*parts)
 
         concurrently(
             run.spark,
             lambda: run.stage("create", lambda: destination.create(table)),
-            lambda: run.stage("countries", lambda: country_series(inputs)),
+            lambda: run.stage("countries", lambda: country_series(inputs), null_codes=uncoded),
             lambda: run.set_aside({PROJECTS.name: inputs.read(PROJECTS)}, PROJECTS.key),
         )
-        run.stage("transform", transform)
-        concurrently(
-            run.spark,
-            lambda: log_null_codes("countries"),
-            lambda: log_null_codes("transform"),
-            lambda: run.stage("load", lambda: run.load(destination, table, run.output("transform"))),
-        )
+        run.stage("transform", transform, null_codes=uncoded)
+        run.stage("load", lambda: run.load(destination, table, run.output("transform"), is_stored=True))
     return destination.read(table)
 
 
 def project_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched projects that the sources describe today, without loading them anywhere."""
     inputs = ProjectInputs.at(spark, folder)
-    countries, indicators = project_lookups(inputs)
-    return enrich(clean_records(inputs.read(PROJECTS), countries), indicators).drop(ROW_INDEX)
+    return enriched_projects(inputs.read(PROJECTS), *project_lookups(inputs))
 
 
 def project_indicators_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,10 +149,10 @@ def project_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def clean_project_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The project dataset without duplicates and outliers, and with its numbers and sector filled."""
     dataset = project_dataset(spark, folder)
-    return clean(dataset, [PROJECT_ID], fill=[*PROJECT_NUMBERS, "sector1"], fence_decimals=6).kept
+    return clean(dataset, [PROJECT_ID], fill=[*PROJECT_NUMBERS, "sector1"]).kept
 
 
-def project_closure_model(spark: SparkSession, folder: str, boosting: Boosting = QUICK) -> DataFrame:
+def project_closure_model(spark: SparkSession, folder: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Each project's probability of having a closing date, from a model that has not seen the held-out quarter."""
     classifier = BoostedClassifier(PROJECT_CATEGORIES, PROJECT_NUMBERS, TARGET, PROJECT_ID, boosting, find_binary=False)
     dataset = materialize(project_dataset(spark, folder).select(*classifier.input_columns))

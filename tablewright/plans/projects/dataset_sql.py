@@ -33,4 +33,4 @@ CLEAN_PROJECT_DATASET = f"""
         SELECT any_value(project_id_alt) AS project_id_alt, * EXCLUDE (project_id_alt) FROM ({PROJECT_DATASET})
         GROUP BY ALL HAVING count(*) = 1),
     filled AS MATERIALIZED ({filled("remaining", PROJECT_NUMBERS, ["sector1"])})
-    SELECT * FROM filled WHERE {inside_fences(PROJECT_NUMBERS, "filled", fence="round({0}, 6)")}"""
+    SELECT * FROM filled WHERE {inside_fences(PROJECT_NUMBERS, "filled")}"""

@@ -57,7 +57,7 @@ def country_series(inputs: ProjectInputs) -> DataFrame:
 
     ``row_index`` is that of the country's output row.
     """
-    others = _packed(inputs.read(COUNTRY_INDICATORS), ["series", *COUNTRY_KEYS]).filter(F.col("series") != "population")
+    others = _packed(inputs.indicators(), ["series", *COUNTRY_KEYS]).filter(F.col("series") != "population")
     population = stitch_periods(inputs.population_slices()).withColumn("series", F.lit("population"))
     position = {name: F.when(F.col("series") == name, F.col(ROW_INDEX)) for name in INDICATORS}
     earliest = (F.min_by("cells", position[name]).alias(name) for name in INDICATORS)
@@ -87,7 +87,7 @@ def _without_regions(countries: DataFrame, inputs: ProjectInputs) -> DataFrame:
 
 def _filled_indicators(inputs: ProjectInputs) -> DataFrame:
     keys = ["series", *COUNTRY_KEYS]
-    countries = one_per_key(_packed(inputs.read(COUNTRY_INDICATORS), keys), keys, ROW_INDEX, EARLIEST)
+    countries = one_per_key(_packed(inputs.indicators(), keys), keys, ROW_INDEX, EARLIEST)
     return series.filled_series(_without_regions(countries, inputs).drop(ROW_INDEX), YEARS, "cells")
 
 

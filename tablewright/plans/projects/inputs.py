@@ -1,26 +1,50 @@
 """The tables behind the project dataset, which need not all live in one place."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.schemas import LOOKUP_FILES, POPULATION_SLICES, Table
+from tablewright.operators.reshape import union_all
+from tablewright.runtime import concurrently
+from tablewright.schemas import (
+    COUNTRY_CODES,
+    COUNTRY_INDICATORS,
+    LOOKUP_FILES,
+    POPULATION_SLICES,
+    PROJECTS,
+    SINGLE_INDICATORS,
+    YEARS,
+    Table,
+)
 from tablewright.sources import Store, open_store
 from tablewright.sources.lookup_documents import read_lookup_folder
+from tablewright.sources.mapping import MappedSource
+
+PROJECT_SOURCES = {
+    table.name: table
+    for table in (PROJECTS, COUNTRY_CODES, LOOKUP_FILES, COUNTRY_INDICATORS, *SINGLE_INDICATORS, *POPULATION_SLICES)
+}
 
 
 @dataclass(frozen=True)
 class ProjectInputs:
-    """Tables come from ``store`` unless ``elsewhere`` names another store for them.
+    """Tables come from ``store`` unless ``elsewhere`` names another store or a mapped source for them.
 
-    The two lookup documents come from the table ``lookup_files``, or as files from ``lookup_folder``.
+    ``elsewhere`` may also name a table for the series ``vvp``, ``electricity`` or ``rural``, which then replaces that
+    part of ``country_indicators``. The two lookup documents come from the table ``lookup_files``, or as files from
+    ``lookup_folder``.
     """
 
     store: Store
-    elsewhere: Mapping[str, Store] = field(default_factory=dict)
+    elsewhere: Mapping[str, Store | MappedSource] = field(default_factory=dict)
     lookup_folder: str | None = None
 
+    def __post_init__(self) -> None:
+        _require_known(self.elsewhere)
+
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "ProjectInputs":
         return cls(open_store(spark, location))
@@ -32,8 +56,38 @@ class ProjectInputs:
     def read(self, table: Table) -> DataFrame:
         return self.elsewhere.get(table.name, self.store).read(table)
 
+    def indicators(self) -> DataFrame:
+        """All series but the population, in the shape of ``country_indicators``."""
+        separate = [table for table in SINGLE_INDICATORS if table.name in self.elsewhere]
+        parts = [self.read(table).withColumn("series", F.lit(table.name)) for table in separate]
+        if len(separate) < len(SINGLE_INDICATORS):
+            parts.append(self.read(COUNTRY_INDICATORS).filter(~F.col("series").isin([each.name for each in separate])))
+        return union_all(parts)
+
     def population_slices(self) -> list[DataFrame]:
-        return [self.read(table) for table in POPULATION_SLICES]
+        return concurrently(self.spark, *(partial(self.read, table) for table in POPULATION_SLICES))
 
     def documents(self) -> DataFrame:
         return read_lookup_folder(self.spark, self.lookup_folder) if self.lookup_folder else self.read(LOOKUP_FILES)
+
+
+def mapped_sources(spark: SparkSession, descriptions: Mapping[str, Mapping]) -> dict[str, MappedSource]:
+    """Sources for ``ProjectInputs.elsewhere`` from plain descriptions, such as a JSON file holds.
+
+    Each has a ``location``, and may have a ``table`` name, ``columns`` from declared names to the owner's, and a
+    template for the names of its ``years``, like ``"{year}"`` or ``"YR{year}"``.
+    """
+
+    def source(
+        declared: Table, location: str, table: str | None = None, columns: Mapping | None = None, years: str = "y{year}"
+    ) -> MappedSource:
+        year_names = {f"y{year}": years.format(year=year) for year in YEARS if f"y{year}" in declared.columns}
+        return MappedSource(open_store(spark, location), table, {**year_names, **(columns or {})})
+
+    _require_known(descriptions)
+    return {name: source(PROJECT_SOURCES[name], **description) for name, description in descriptions.items()}
+
+
+def _require_known(names: Iterable[str]) -> None:
+    if unknown := sorted(set(names) - set(PROJECT_SOURCES)):
+        raise ValueError(f"no such sources: {', '.join(unknown)}; choose from {', '.join(PROJECT_SOURCES)}")

@@ -29,13 +29,14 @@ def sector_name(sector: Column) -> Column:
     return strip_prefix(strip_suffix(given, SECTOR_END), RETIRED_SECTOR)
 
 
-def clean_records(projects: DataFrame, countries: CountryDirectory) -> DataFrame:
+def clean_records(projects: DataFrame, countries: CountryDirectory, name_counts: DataFrame | None = None) -> DataFrame:
     """Typed, labelled rows for the projects whose first country is a country with a code. Repeats stay.
 
-    The target is 1 for a project with a closing date. A year that is not known is ``''``.
+    The target is 1 for a project with a closing date. A year that is not known is ``''``. ``name_counts``, if the
+    names are already counted, spares a pass over the projects to find the hot ones.
     """
     named = projects.drop("project_name").withColumn("countryname", first_token(F.col("countryname")))
-    kept = countries.resolve(named).filter((F.col("countrycode") != "") & ~F.col("is_region"))
+    kept = countries.resolve(named, name_counts).filter((F.col("countrycode") != "") & ~F.col("is_region"))
     typed = kept.select(
         ROW_INDEX,
         "id",

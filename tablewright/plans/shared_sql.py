@@ -47,10 +47,10 @@ def fences_of(value: str, rows: str, by: str = "") -> str:
         FROM {rows} GROUP BY ALL"""
 
 
-def inside_fences(columns: Iterable[str], rows: str, fence: str = "{0}") -> str:
+def inside_fences(columns: Iterable[str], rows: str) -> str:
     def inside(name: str) -> str:
         fences = fences_of(name, rows)
-        lower, upper = (f"(SELECT {fence.format(side)} FROM ({fences}))" for side in ("lower_fence", "upper_fence"))
+        lower, upper = (f"(SELECT {side} FROM ({fences}))" for side in ("lower_fence", "upper_fence"))
         return f"coalesce({name} BETWEEN {lower} AND {upper}, false)"
 
     return " AND ".join(map(inside, columns))

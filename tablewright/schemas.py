@@ -136,6 +136,8 @@ def _in_whole_numbers(table: Table) -> Table:
 
 
 COUNTRY_INDICATORS = _wide_indicator("country_indicators", FIRST_YEAR, LAST_YEAR, series=TEXT)
+# The series of COUNTRY_INDICATORS, for owners who keep each in a table of its own.
+SINGLE_INDICATORS = tuple(_wide_indicator(name, FIRST_YEAR, LAST_YEAR) for name in INDICATORS if name != "population")
 POPULATION_SLICES = (
     _wide_indicator("population_1960_1980", 1960, 1980),
     _in_whole_numbers(_wide_indicator("population_1981_2000", 1981, 2000)),

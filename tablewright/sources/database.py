@@ -20,12 +20,13 @@ from tablewright.functions.columns import cast_to, columns_of_kind
 from tablewright.functions.missing import nan_to_null
 from tablewright.runtime import task_count
 from tablewright.schemas import LONG, Table
-from tablewright.sources.dialects import dialect_of, quote
-from tablewright.sources.store import Store
+from tablewright.sources.dialects import dialect_of, literal, quote
+from tablewright.sources.store import Store, require_columns
 
 MAX_CONNECTIONS = 32
 
 _STAGED_ROW = "staged_row"
+_EVERY_ROW = "1 = 1"
 
 
 class Database(Store):
@@ -53,24 +54,44 @@ class Database(Store):
         return False
 
     def read(self, table: Table) -> DataFrame:
-        self._require(table.name)
-        split_by = next((field.name for field in table.schema if field.dataType == LONG), None)
-        return nan_to_null(cast_to(self._scan(quote(table.name), split_by), table.schema))
+        """Each connection reads one range of a long column, else of the table's key, else of any integer column."""
+        rows = self._scan(quote(table.name), self._ranges(table.name, self.describe(table), table.key))
+        return nan_to_null(cast_to(rows, table.schema))
+
+    def read_keyless(self, table: Table) -> DataFrame:
+        """The database looks for these rows, so that no others are fetched."""
+        ranges = self._ranges(table.name, self.describe(table), None)
+        keyless = [f"({condition}) AND {quote(table.key)} IS NULL" for condition in ranges]
+        return nan_to_null(cast_to(self._scan(quote(table.name), keyless), table.schema))
 
     def read_as_stored(self, name: str) -> DataFrame:
         self._require(name)
         described = self._scan(quote(name))
-        rows = self._scan(quote(name), next(iter(columns_of_kind(described, "integer")), None))
-        helpers = {self.dialect.match_column(column): column for column in rows.columns}
-        return rows.drop(*(helper for helper, column in helpers.items() if helper != column))
+        twins = {self.dialect.match_column(column): column for column in described.columns}
+        twins = {twin: column for twin, column in twins.items() if twin != column and twin in described.columns}
+        key = next(iter([*twins.values(), *columns_of_kind(described, "text")]), None)
+        return self._scan(quote(name), self._ranges(name, described, key)).drop(*twins)
+
+    def describe(self, table: Table) -> DataFrame:
+        """The stored table, unread, for a look at its columns. It must have all the declared ones."""
+        self._require(table.name)
+        described = self._scan(quote(table.name))
+        require_columns(table, described.columns)
+        return described
 
-    def query(self, sql: str, split_by: str | None = None, split_table: str | None = None) -> DataFrame:
+    def can_match_keys(self, table: Table) -> bool:
+        """Whether the database can compare this table's keys so that case and white space count."""
+        return self.dialect.match_column(table.key) in self.describe(table).columns
+
+    def query(self, sql: str, split_by: str, split_table: str | None = None) -> DataFrame:
         """The result of a query that the database runs.
 
-        With ``split_by``, an integer column of the result, each connection asks for one range of it. The
-        ranges are measured on ``split_table`` if the column comes from there, which spares running the query.
+        Each connection asks for one range of ``split_by``, an integer column of the result. The ranges are measured
+        on ``split_table`` if the column comes from there, which spares running the query.
         """
-        return nan_to_null(self._scan(f"({sql}) answer", split_by, split_table and quote(split_table)))
+        relation, column = f"({sql}) answer", quote(split_by)
+        cuts = self._even_cuts(quote(split_table) if split_table else relation, column)
+        return nan_to_null(self._scan(relation, _range_predicates(column, cuts)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert rows into an existing table. A task that is retried after committing inserts its rows again."""
@@ -79,6 +100,8 @@ class Database(Store):
         as_text = (field.name for field in table.schema if field.dataType in self.dialect.stored_as_text)
         writer = stored.withColumns({name: F.col(name).cast("string") for name in as_text}).write
         writer.option("numPartitions", self.connections).jdbc(self.url, quote(table.name), "append", self.properties)
+        if table.generated_id in table.columns:
+            self._continue_ids(table)
 
     def execute(self, *statements: str) -> None:
         """Run the statements as one transaction."""
@@ -111,18 +134,28 @@ class Database(Store):
         finally:
             self._drop(staging.name)
         if table.generated_id in batch.columns:
-            # The database's counter knows nothing of ids that a batch brought along.
-            [(last_id,)] = self._fetch_integers(f"SELECT MAX({quote(table.generated_id)}) FROM {quote(table.name)}")
-            self.execute(self.dialect.restart_ids_statement(table, max(last_id, 0) + 1))
+            self._continue_ids(table)
+
+    def _continue_ids(self, table: Table) -> None:
+        """The database's counter knows nothing of ids that rows brought along."""
+        [(last_id,)] = self._fetch_integers(f"SELECT MAX({quote(table.generated_id)}) FROM {quote(table.name)}")
+        self.execute(self.dialect.restart_ids_statement(table, max(last_id, 0) + 1))
 
     def _drop(self, name: str) -> None:
         self.execute(f"DROP TABLE {quote(name)}")
 
-    def _scan(self, relation: str, split_by: str | None = None, measured_on: str | None = None) -> DataFrame:
-        predicates = None
-        if split_by and self.connections > 1:
-            column = quote(split_by)
-            predicates = _range_predicates(column, self._even_cuts(measured_on or relation, column))
+    def _ranges(self, name: str, described: DataFrame, key: str | None) -> list[str]:
+        """Conditions that share out a table's rows evenly. An int comes last, as it may be a mere flag."""
+        integers, texts = columns_of_kind(described, "integer"), columns_of_kind(described, "text")
+        longs = [field.name for field in described.schema if field.dataType == LONG]
+        preferred = [*longs, self.dialect.match_column(key) if key in texts else key, *integers]
+        column = next((each for each in preferred if each in integers or each in texts), None)
+        if column is None:
+            return [_EVERY_ROW]
+        find_cuts = self._even_cuts if column in integers else self._text_cuts
+        return _range_predicates(quote(column), find_cuts(quote(name), quote(column)))
+
+    def _scan(self, relation: str, predicates: list[str] | None = None) -> DataFrame:
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
         # Filters stay in Spark, which compares text exactly where a database may not.
         properties["pushDownPredicate"] = "false"
@@ -150,13 +183,26 @@ class Database(Store):
             seen += rows
         return cuts
 
+    def _text_cuts(self, relation: str, column: str) -> list[str]:
+        """Literals that cut a text column into ranges of equally many rows, found in one walk along its index."""
+        [(total,)] = self._fetch_integers(f"SELECT COUNT({column}) FROM {relation}")
+        step = f"ORDER BY {column} OFFSET {total // self.connections} ROWS FETCH FIRST ROW ONLY"
+        cuts, rest = [], f"{column} IS NOT NULL"
+        while found := self._fetch(f"SELECT {column} FROM {relation} WHERE {rest} {step}"):
+            cuts.append(literal(found[0][0]))
+            rest = f"{column} > {cuts[-1]}"
+        return cuts[: self.connections - 1]
+
     def _fetch_integers(self, sql: str) -> list[tuple[int, ...]]:
+        return [tuple(int(value or 0) for value in row) for row in self._fetch(sql)]
+
+    def _fetch(self, sql: str) -> list[tuple[str | None, ...]]:
         with self._connection() as connection, closing(connection.createStatement()) as runner:
             result = runner.executeQuery(sql)
             positions = range(1, result.getMetaData().getColumnCount() + 1)
             rows = []
             while result.next():
-                rows.append(tuple(map(result.getLong, positions)))
+                rows.append(tuple(map(result.getString, positions)))
             return rows
 
     @contextmanager
@@ -169,9 +215,9 @@ class Database(Store):
             yield connection
 
 
-def _range_predicates(column: str, cuts: Sequence[int]) -> list[str] | None:
+def _range_predicates(column: str, cuts: Sequence[int | str]) -> list[str]:
     """Conditions that together hold for every row exactly once, nulls included."""
     if not cuts:
-        return None
+        return [_EVERY_ROW]
     inner = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
     return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]

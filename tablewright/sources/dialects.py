@@ -12,6 +12,11 @@ def quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def literal(text: str) -> str:
+    """A text constant as SQL."""
+    return "'" + text.replace("'", "''") + "'"
+
+
 def quote_all(names: Sequence[str], prefix: str = "") -> str:
     return ", ".join(prefix + quote(name) for name in names)
 

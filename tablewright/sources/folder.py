@@ -13,9 +13,9 @@ from tablewright.operators.keys import require_unique_key
 from tablewright.operators.merging import upsert
 from tablewright.operators.reshape import constant_rows
 from tablewright.runtime import scratch_folder
-from tablewright.schemas import Table
-from tablewright.sources.json_documents import read_json_table
-from tablewright.sources.store import Store, TableNotFound
+from tablewright.schemas import ROW_INDEX, Table
+from tablewright.sources.json_documents import JsonTable
+from tablewright.sources.store import Store, TableNotFound, require_columns
 from tablewright.sources.versions import DROPPED, Versions
 
 
@@ -38,11 +38,23 @@ class Folder(Store):
     def read(self, table: Table) -> DataFrame:
         path = self._current_path(table.name)
         if path.endswith(".json"):
-            return nan_to_null(read_json_table(self.spark, path, table.schema))
+            documents = JsonTable.open(self.spark, path, table.columns)
+            require_columns(table, documents.columns(index=table.columns[0]) or table.columns)
+            return nan_to_null(documents.read(table.schema))
+        if path.endswith(".parquet"):
+            stored = {name.lower() for name in self.spark.read.parquet(path).columns}
+            require_columns(table, [name for name in table.columns if name.lower() in stored])
         return nan_to_null(self.spark.read.schema(table.schema).parquet(path))
 
     def read_as_stored(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._current_path(name))
+        path = self._current_path(name)
+        if path.endswith(".json"):
+            return JsonTable.open(self.spark, path).read_as_stored(index=ROW_INDEX)
+        return self.spark.read.parquet(path)
+
+    @property
+    def run_folder(self) -> str:
+        return f"{self.root}/_runs"
 
     def _create(self, table: Table) -> None:
         self._snapshots(table.name).publish(constant_rows(self.spark, table.schema, []))

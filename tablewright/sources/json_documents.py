@@ -1,16 +1,26 @@
 """JSON documents that span several lines. Each is parsed whole by one task, so tables come as many of them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.filesystem import Location
+from tablewright.functions.columns import cast_to, quoted, text_array
 from tablewright.functions.text import strip_prefix
-from tablewright.schemas import ROW_INDEX, TEXT, schema_of
+from tablewright.schemas import DOUBLE, LONG, TEXT, schema_of
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
+_INFERRED_TYPES = {"BIGINT": LONG, "DECIMAL": DOUBLE, "DOUBLE": DOUBLE, "BOOLEAN": T.BooleanType()}
+_COMPLAINT = "malformed JSON document: "
+
+
+class MalformedDocument(ValueError):
+    """A file of a table is empty, is not JSON, or holds something else than the table."""
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -21,27 +31,102 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_document(body: Column, content_type: T.DataType) -> Column:
     """The document's content, or null unless the whole text is one JSON value of that type."""
-    # Spark stops reading after the first value. Inside an envelope, text after it is an error too.
-    envelope = F.concat(F.lit('{"content":'), strip_prefix(body, _BYTE_ORDER_MARK), F.lit(',"sealed":true}'))
-    parsed = F.from_json(envelope, schema_of(content=content_type, sealed=T.BooleanType(), unreadable=TEXT), _STRICT)
-    return _once(parsed, lambda result: F.when(result["sealed"] & result["unreadable"].isNull(), result["content"]))
+    text = strip_prefix(body, _BYTE_ORDER_MARK)
+    # Only inside an object does Spark report a value of the wrong type, rather than turn it into null.
+    envelope = F.when(_is_one_value(text), F.concat(F.lit('{"content":'), text, F.lit("}")))
+    parsed = F.from_json(envelope, schema_of(content=content_type, unreadable=TEXT), _STRICT)
+    return _once(parsed, lambda result: F.when(result["unreadable"].isNull(), result["content"]))
+
+
+@dataclass(frozen=True)
+class JsonTable:
+    """Documents in either layout, told apart by their first character.
+
+    ``records`` is an array with one object per row. ``columns`` is an object from column names to objects from the
+    row's index to its cell.
+    """
+
+    documents: DataFrame
+    names: Sequence[str]
+    has_index: bool
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, expected: Sequence[str] | None = None) -> "JsonTable":
+        """Check every file below ``path``, and learn the column names.
+
+        Raises ``MalformedDocument`` with the name of a file that is empty, is not one JSON array or object, or has
+        columns but none of the ``expected`` ones.
+        """
+        documents = read_documents(spark, path)
+        names = F.col("names")
+        foreign = (F.size(names) > 0) & ~F.arrays_overlap(names, text_array(expected)) if expected else F.lit(False)
+        outlines = documents.select("file_path", _column_names().alias("names"), (~_is_records()).alias("indexed"))
+        named = outlines.withColumn("bad", names.isNull() | foreign).select("*", F.posexplode_outer(names))
+        bad_file, files_read, all_names, has_index = named.agg(
+            F.min(F.when(F.col("bad"), F.col("file_path"))),
+            F.count_if(F.zeroifnull("pos") == 0),
+            F.sort_array(F.collect_set("col")),
+            F.bool_or(F.col("indexed") & F.col("col").isNotNull()),
+        ).first()
+        # Spark's scan passes over files without a byte.
+        if bad_file is None and files_read < len(listed := documents.inputFiles()):
+            bad_file = next((file for file in listed if not Location(spark, unquote(file)).size()), path)
+        if bad_file:
+            raise MalformedDocument(_COMPLAINT + bad_file)
+        return cls(documents, all_names, bool(has_index))
+
+    def columns(self, index: str) -> list[str]:
+        """The columns that any document has, led by the rows' index under the name ``index``."""
+        others = [name for name in self.names if name != index]
+        return [index, *others] if self.has_index or index in self.names else others
+
+    def read(self, schema: T.StructType, layout_column: str | None = None) -> DataFrame:
+        """The rows. The schema's first column is the index. A cell of another type is an error that names its file."""
+        body = F.col("body")
+        by_column = _transposed(body, schema, schema.names[0]) if self.has_index else F.array()
+        rows = F.when(_is_records(), parse_document(body, T.ArrayType(schema))).otherwise(by_column)
+        complaint = F.raise_error(F.concat(F.lit(_COMPLAINT), F.col("file_path")))
+        layout = [F.when(_is_records(), "records").otherwise("columns").alias(layout_column)] if layout_column else []
+        documents = self.documents.select(*layout, "file_path", body)
+        return documents.select("*", F.inline(F.coalesce(rows, complaint))).drop("file_path", "body")
+
+    def read_as_stored(self, index: str) -> DataFrame:
+        """The rows with all their columns, each as whole numbers, numbers or booleans if it can be, and else text."""
+        if not self.names:
+            return self.documents.select().limit(0)
+        untyped = {name: LONG if name == index else T.VariantType() for name in self.columns(index)}
+        rows = self.read(schema_of(**untyped))
+        kinds = rows.selectExpr(*(f"schema_of_variant_agg({quoted(name)}::variant)" for name in untyped)).first()
+        types = (_INFERRED_TYPES.get(kind.partition("(")[0], TEXT) for kind in kinds)
+        return cast_to(rows, schema_of(**dict(zip(untyped, types))))
 
 
 def read_json_table(
-    spark: SparkSession, path: str, schema: T.StructType, index: str = ROW_INDEX, layout_column: str | None = None
+    spark: SparkSession, path: str, schema: T.StructType, layout_column: str | None = None
 ) -> DataFrame:
-    """Read documents in either layout, told apart by their first character.
+    """The rows of all documents below ``path``. A malformed document is an error that names its file."""
+    return JsonTable.open(spark, path, schema.names).read(schema, layout_column)
 
-    ``records`` is an array with one object per row. ``columns`` is an object from column names to objects
-    from the row's ``index`` to its cell. A malformed document is an error that names its file.
+
+def _is_one_value(text: Column) -> Column:
+    """Whether the text is exactly one JSON value; Spark itself ignores whatever follows the first.
+
+    If it is, and only then, an array of the text and of its own checksum, which it cannot contain, has those two items.
     """
-    body = F.col("body")
-    is_records = body.rlike(rf"\A{_BYTE_ORDER_MARK}?\s*\[")
-    rows = F.when(is_records, parse_document(body, T.ArrayType(schema))).otherwise(_transposed(body, schema, index))
-    complaint = F.raise_error(F.concat(F.lit("malformed JSON document: "), F.col("file_path")))
-    layout = [F.when(is_records, "records").otherwise("columns").alias(layout_column)] if layout_column else []
-    documents = read_documents(spark, path).select(*layout, "file_path", body)
-    return documents.select("*", F.inline(F.coalesce(rows, complaint))).drop("file_path", "body")
+    seal = F.sha2(text, 256)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), T.ArrayType(TEXT), _STRICT)
+    return F.slice(items, 2, 2) == F.array(seal)
+
+
+def _is_records() -> Column:
+    return F.col("body").rlike(rf"\A{_BYTE_ORDER_MARK}?\s*\[")
+
+
+def _column_names() -> Column:
+    """The names that a document uses; null if it is malformed."""
+    body, any_object = F.col("body"), T.MapType(TEXT, TEXT)
+    in_records = F.flatten(F.transform(parse_document(body, T.ArrayType(any_object)), lambda row: F.map_keys(row)))
+    return F.array_distinct(F.when(_is_records(), in_records).otherwise(F.map_keys(parse_document(body, any_object))))
 
 
 def _transposed(body: Column, schema: T.StructType, index: str) -> Column:

@@ -1,10 +1,13 @@
 """What a job needs from the place that holds its tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.functions.columns import quoted
 from tablewright.operators.keys import require_unique_key
+from tablewright.runtime import materialize
 from tablewright.schemas import Table
 
 
@@ -12,6 +15,16 @@ class TableNotFound(LookupError):
     """A table was read, written or dropped that does not exist."""
 
 
+class MissingColumns(LookupError):
+    """A stored table lacks columns that are declared for it."""
+
+
+def require_columns(table: Table, stored: Collection[str]) -> None:
+    """Refuse a table that lacks a declared column: read as nulls, it would overwrite good values with wrong ones."""
+    if missing := [name for name in table.columns if name not in stored]:
+        raise MissingColumns(f"{table.name} lacks the columns: {', '.join(missing)}")
+
+
 class Store(ABC):
     """A set of named tables. Loads store missing numbers as null, never as NaN."""
 
@@ -24,24 +37,40 @@ class Store(ABC):
 
     @abstractmethod
     def read(self, table: Table) -> DataFrame:
-        """The table's rows with its declared columns and types, and with NaN as null."""
+        """The table's rows with its declared columns and types, and with NaN as null.
+
+        Raises ``MissingColumns`` if the stored table lacks one.
+        """
 
     @abstractmethod
     def read_as_stored(self, name: str) -> DataFrame:
         """The table's rows untouched, with whatever columns it has today."""
 
+    def read_keyless(self, table: Table) -> DataFrame:
+        """The rows whose key is null."""
+        return self.read(table).filter(f"{quoted(table.key)} IS NULL")
+
+    @property
+    def run_folder(self) -> str | None:
+        """Where runs that write to this store keep their files, if it has a place for them."""
+        return None
+
     def create(self, table: Table) -> None:
         """Create the table, empty and with its declared columns, unless it exists."""
         if not self.exists(table.name):
             self._create(table)
 
-    def upsert(self, table: Table, batch: DataFrame) -> int:
+    def upsert(self, table: Table, batch: DataFrame, is_stored: bool = False) -> int:
         """Insert or overwrite the batch's rows by the table's key, all or nothing, and return their number.
 
         The batch may supply only some columns. It is checked first: a null or repeated key is an error.
         So is an id that the batch brings along if another row has it too.
+
+        The batch is computed once into scratch space, so that the rows checked are the rows written. Say that it
+        ``is_stored`` if it already comes straight from files that will not change.
         """
         self._require(table.name)
+        batch = batch if is_stored else materialize(batch)
         rows = require_unique_key(batch, table.key)
         self._merge(table, batch, rows)
         return rows

@@ -47,6 +47,15 @@ class Versions:
     def newest(self) -> Version | None:
         return next(self.newest_first(), None)
 
+    def live(self) -> list[Version]:
+        """The newest full version, if there is one, followed by the changes after it."""
+        live = []
+        for version in self.newest_first():
+            live.insert(0, version)
+            if version.kind == FULL:
+                break
+        return live
+
     def superseded(self) -> list[str]:
         """The folders that no new reader will open, failed writes included. Deleting them is left to their owner."""
         base = next((each for each in self.newest_first() if each.kind != CHANGES), None)

@@ -25,13 +25,14 @@ from tablewright.schemas import (
 )
 from tablewright.sources import Store
 from tablewright.streaming.jobs import LARGE_STATE, StreamJob, fit_once
+from tablewright.streaming.lookups import BatchLookup
 from tablewright.streaming.sinks import AppendTable, LatestTable
 
 CLEANED_CONTRACT_COLUMNS = ("type", "paperless_billing", "payment_method", *CHARGES)
 
 
-def _customer_details(source: Store) -> Lookup:
-    return Lookup.of(latest_customer_rows(read_sources(source, CUSTOMER_DETAILS)), [CUSTOMER_ID])
+def _customer_details(source: Store) -> BatchLookup:
+    return BatchLookup.of(Lookup.of(latest_customer_rows(read_sources(source, CUSTOMER_DETAILS)), [CUSTOMER_ID]))
 
 
 def upsert_churn_dataset(contracts: DataFrame, source: Store, path: str) -> StreamJob:
@@ -45,7 +46,7 @@ def upsert_churn_dataset(contracts: DataFrame, source: Store, path: str) -> Stre
 
     def load(batch: DataFrame) -> None:
         latest = one_per_key(batch.filter(F.col(CUSTOMER_ID).isNotNull()), [CUSTOMER_ID], ROW_INDEX)
-        customers = label_customers(details.narrowed_to(batch).attach(latest))
+        customers = label_customers(details.for_batch(batch).attach(latest))
         table.upsert(customers.select(CUSTOMER_ID, *CUSTOMER_ATTRIBUTES, ROW_INDEX))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -62,7 +63,7 @@ def score_contracts(contracts: DataFrame, source: Store, model_path: str, path:
     model, details = concurrently(spark, lambda: BoostedModel.load(model_path), lambda: _customer_details(source))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = model.transform(details.narrowed_to(batch).attach(batch))
+        scored = model.transform(details.for_batch(batch).attach(batch))
         table.append(scored.select(ROW_INDEX, CUSTOMER_ID, "score", "prediction"), batch_id)
 
     return StreamJob(spark, table.writer(contracts, handle), table.read)

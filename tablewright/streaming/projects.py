@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import columns_of_kind
+from tablewright.functions.text import first_token
 from tablewright.operators.profiling import blank_counts
+from tablewright.plans.projects.countries import CountryDirectory, with_spelling
 from tablewright.plans.projects.dataset import enrich, project_lookups
 from tablewright.plans.projects.inputs import ProjectInputs
 from tablewright.plans.projects.records import clean_records
 from tablewright.runtime import concurrently
 from tablewright.schemas import PROJECT_ID, PROJECTS, ROW_INDEX
 from tablewright.streaming.jobs import StreamJob
+from tablewright.streaming.lookups import BatchLookup
 from tablewright.streaming.sinks import AppendTable, LatestTable
 
 
@@ -22,10 +25,12 @@ def upsert_project_dataset(projects: DataFrame, inputs: ProjectInputs, path: str
     table = LatestTable(inputs.spark, path, [PROJECT_ID], ROW_INDEX)
     rejected = AppendTable(inputs.spark, f"{path}/rejected")
     countries, indicators = project_lookups(inputs)
+    register, indicators = map(BatchLookup.of, (countries.register, indicators))
 
     def load(batch: DataFrame) -> None:
-        records = clean_records(batch, countries.narrowed_to(batch))
-        table.upsert(enrich(records, indicators.narrowed_to(records)))
+        spellings = with_spelling(batch.select(first_token(F.col("countryname")).alias("countryname")))
+        records = clean_records(batch, CountryDirectory(countries.listed, register.for_batch(spellings)))
+        table.upsert(enrich(records, indicators.for_batch(records)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyless = batch.filter(F.col(PROJECTS.key).isNull())

@@ -22,11 +22,20 @@ class StreamTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self._versions = Versions(spark, f"{path}/rows")
 
     def writer(self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-        """A writer that hands each batch to ``handle_batch`` and saves its progress beside the rows."""
-        return stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", f"{self.path}/progress")
+        """A writer that hands each batch to ``handle_batch`` and saves its progress beside the rows.
+
+        The batch is read from its source once, however often it is used.
+        """
+
+        def handle_cached(batch: DataFrame, batch_id: int) -> None:
+            try:
+                handle_batch(batch.persist(), batch_id)
+            finally:
+                batch.unpersist()
+
+        return stream.writeStream.foreachBatch(handle_cached).option("checkpointLocation", f"{self.path}/progress")
 
     def _rows(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
@@ -35,18 +44,34 @@ class StreamTable:
 
 
 class AppendTable(StreamTable):
-    """All rows of all batches, each batch exactly once."""
+    """All rows of all batches, each batch exactly once.
+
+    Batches are kept in volumes of ``MAX_PENDING_BATCHES``. An append looks only at its own volume, and the first
+    append to a volume folds the previous one into a single folder.
+    """
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a batch, unless it is the last one over again."""
-        newest = self._versions.newest()
-        if newest is None or newest.number < batch_id:
-            self._versions.publish(batch, CHANGES, batch_id)
+        """Add a batch, unless it is the last one over again. An empty batch is stored only if it opens a volume."""
+        number = batch_id // MAX_PENDING_BATCHES
+        newest = self._volume(number).newest()
+        if newest is None:
+            self._fold(self._volume(number - 1))
         elif newest.number > batch_id:
-            raise RuntimeError(f"{self.path} is at batch {newest.number}, not {batch_id}: the progress has been lost")
+            raise RuntimeError(f"{self.path} is beyond batch {batch_id}: the progress has been lost")
+        elif newest.number == batch_id or batch.isEmpty():
+            return
+        self._volume(number).publish(batch, CHANGES, batch_id)
 
     def read(self) -> DataFrame:
-        return self._rows(list(self._versions.newest_first()))
+        volumes = (self._volume(int(name)) for name in Location(self.spark, f"{self.path}/rows").children())
+        return self._rows([version for volume in volumes for version in volume.live()])
+
+    def _volume(self, number: int) -> Versions:
+        return Versions(self.spark, f"{self.path}/rows/{number:08d}")
+
+    def _fold(self, volume: Versions) -> None:
+        if len(live := volume.live()) > 1:
+            volume.publish(self._rows(live), FULL)
 
 
 class LatestTable(StreamTable):
@@ -59,10 +84,11 @@ class LatestTable(StreamTable):
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: str):
         super().__init__(spark, path)
         self.keys, self.order = keys, order
+        self._versions = Versions(spark, f"{path}/rows")
 
     def upsert(self, batch: DataFrame) -> None:
         """Merge a batch that holds each key at most once."""
-        live = self._live_versions()
+        live = self._versions.live()
         if not live:
             self._versions.publish(batch, FULL)
         elif self._is_due_for_folding(live):
@@ -72,18 +98,9 @@ class LatestTable(StreamTable):
             self._versions.publish(batch, CHANGES)
 
     def read(self) -> DataFrame:
-        live = self._live_versions()
+        live = self._versions.live()
         return one_per_key(self._rows(live), self.keys, self.order) if len(live) > 1 else self._rows(live)
 
-    def _live_versions(self) -> list[Version]:
-        """The newest full version, followed by the batches after it."""
-        live = []
-        for version in self._versions.newest_first():
-            live.insert(0, version)
-            if version.kind == FULL:
-                break
-        return live
-
     def _is_due_for_folding(self, live: Sequence[Version]) -> bool:
         base, *pending = (Location(self.spark, version.path).size() for version in live)
         return sum(pending) > base or len(pending) >= MAX_PENDING_BATCHES

@@ -1,36 +1,47 @@
 """What the jobs do besides computing rows: resuming, retrying, logging, rejecting and using other stores."""
 
+import json
 import logging
+import os
+import shutil
+import subprocess
+import sys
+import uuid
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablewright.cli import main
 from tablewright.plans.churn.cleaning import refresh_churn
-from tablewright.plans.churn.cleaning_sql import CLEAN_SOURCE_CUSTOMERS
-from tablewright.plans.churn.dataset import staged_churn_load
-from tablewright.plans.churn.dataset_sql import CHURN_DATASET
+from tablewright.plans.churn.cleaning_sql import CLEAN_CUSTOMERS_WITH_STORED_IDS, CLEAN_SOURCE_CUSTOMERS
+from tablewright.plans.churn.dataset import load_churn_dataset
+from tablewright.plans.churn.dataset_sql import CHURN_DATASET, STORED_AFTER_LOAD
 from tablewright.plans.churn.extracts import schema_driven_join
 from tablewright.plans.churn.extracts_sql import REJECTED_CUSTOMER_ROWS
 from tablewright.plans.projects import dataset as project_dataset
 from tablewright.plans.projects.dataset_sql import PROJECT_DATASET
-from tablewright.plans.projects.indicators import read_population
+from tablewright.plans.projects.indicators import country_series, read_population
 from tablewright.plans.projects.indicators_sql import POPULATION_BY_SOURCE_ROW
-from tablewright.plans.projects.inputs import ProjectInputs
+from tablewright.plans.projects.inputs import ProjectInputs, mapped_sources
 from tablewright.plans.runs import Run, RunOptions, StageNotFinished
 from tablewright.runtime import shared_folder
 from tablewright.schemas import (
     ALT_USERS_CHURN,
     CLEAN_USERS_CHURN,
     CUSTOMER_SOURCES,
+    INDICATOR_KEYS,
     LONG,
     POPULATION_SLICES,
+    PROJECT_INDICATORS,
+    SINGLE_INDICATORS,
     TEXT,
     USERS_CHURN,
     Table,
     schema_of,
 )
-from tablewright.sources import Folder, read_table
+from tablewright.sources import Folder, open_store, read_table
+from tablewright.sources.store import MissingColumns
 from tests.support import assert_same_rows, rows_of, run_sql, write_table
 
 
@@ -75,13 +86,87 @@ def test_the_refresh_runs_from_one_database_to_itself(spark, database, tiny_fold
     assert_same_rows(clean.toArrow(), run_sql(tiny_folder, CLEAN_SOURCE_CUSTOMERS))
 
 
-def test_a_staged_load_resumes_without_its_sources(spark, tiny_folder, tmp_path, warehouse, options):
-    first = staged_churn_load(Folder(spark, tiny_folder), warehouse, options=options)
-    with pytest.raises(StageNotFinished):
-        first.transform()
-    first.extract()
-    staged_churn_load(Folder(spark, str(tmp_path / "absent")), warehouse, options=options).execute()
-    assert_same_rows(warehouse.read(ALT_USERS_CHURN).drop("id").toArrow(), run_sql(tiny_folder, CHURN_DATASET))
+def test_a_source_database_runs_the_join_and_ids_outlast_two_loads(spark, database, awkward_folder, options):
+    destination = open_store(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    for store, table in [*((database, table) for table in CUSTOMER_SOURCES), (destination, USERS_CHURN)]:
+        store.create(table)
+        store.append(table, read_table(spark, awkward_folder, table))
+    stored_ids = rows_of(destination.read(USERS_CHURN).select("id", "customer_id"))
+    database.read = Mock(side_effect=AssertionError("a source table was fetched whole"))
+
+    def refresh(run_options: RunOptions) -> list:
+        refresh_churn(database, destination, run_options)
+        return [destination.read(table).toArrow() for table in (USERS_CHURN, CLEAN_USERS_CHURN)]
+
+    first, second = refresh(options), refresh(RunOptions(options.folder))
+    assert list(map(rows_of, first)) == list(map(rows_of, second))
+    assert [row[:2] for row in rows_of(first[0])[: len(stored_ids)]] == stored_ids
+    assert_same_rows(first[0].drop_columns("id"), run_sql(awkward_folder, STORED_AFTER_LOAD))
+    rejected = Run(spark, "load_churn_dataset", options).output("rejected").drop("customer_id")
+    assert_same_rows(rejected.toArrow(), run_sql(awkward_folder, REJECTED_CUSTOMER_ROWS))
+
+
+@pytest.mark.parametrize("column", ["end_date", "row_index"])
+def test_a_source_without_a_declared_column_changes_nothing(spark, awkward_folder, tmp_path, column):
+    source = shutil.copytree(awkward_folder, tmp_path / "source")
+    pq.write_table(pq.read_table(source / "contracts.parquet").drop_columns(column), source / "contracts.parquet")
+    store = Folder(spark, str(source))
+    before = rows_of(store.read(USERS_CHURN))
+    with pytest.raises(MissingColumns, match=f"contracts lacks the columns: {column}"):
+        load_churn_dataset(store, store)
+    assert rows_of(store.read(USERS_CHURN)) == before
+
+
+def test_staged_loads_resume_in_another_application_without_their_sources(spark, tiny_folder, tmp_path, warehouse):
+    loads = {
+        "load-churn-staged": (ALT_USERS_CHURN, CHURN_DATASET),
+        "clean-churn-staged": (CLEAN_USERS_CHURN, CLEAN_CUSTOMERS_WITH_STORED_IDS),
+    }
+    for command in loads:
+        with pytest.raises(StageNotFinished):
+            main([command, tiny_folder, warehouse.root, "--run-id=r2", "--stage=transform"])
+
+    # With a folder that holds no Spark settings, the first application has no spark.checkpoint.dir.
+    extracts = [[command, tiny_folder, warehouse.root, "--run-id=r2", "--stage=extract"] for command in loads]
+    script = f"from tablewright.cli import main\nfor arguments in {extracts}: main(arguments)"
+    stock = os.environ | {"SPARK_CONF_DIR": str(tmp_path), "PYTHONPATH": os.pathsep.join(sys.path)}
+    subprocess.run([sys.executable, "-c", script], env=stock, cwd=tmp_path, check=True, timeout=600)
+
+    for command, (table, sql) in loads.items():
+        main([command, str(tmp_path / "absent"), warehouse.root, "--run-id=r2"])
+        expected = run_sql(tiny_folder, sql)
+        assert_same_rows(warehouse.read(table).select(expected.column_names).toArrow(), expected)
+
+
+def test_without_any_setting_a_run_keeps_its_files_in_the_warehouse():
+    assert Run(Mock(conf={"spark.sql.warehouse.dir": "/w"}), "job", RunOptions(run_id="r")).folder == "/w/runs/job/r"
+
+
+def test_projects_load_from_sources_under_their_owners_names(spark, awkward_folder, warehouse, tmp_path):
+    names = {"row_index": "index", **{name: name.replace("_", " ").title() for name in INDICATOR_KEYS}}
+    one_series = "SELECT * EXCLUDE (series) FROM country_indicators WHERE series = '{}'"
+    queries = {table.name: one_series.format(table.name) for table in SINGLE_INDICATORS}
+    queries[POPULATION_SLICES[0].name] = f"FROM {POPULATION_SLICES[0].name}"
+    for name, sql in queries.items():
+        rows = run_sql(awkward_folder, sql).to_pandas().rename(columns=lambda each: names.get(each, each[1:]))
+        rows = rows[rows.columns[::-1]].assign(**{"1959": 1.0})
+        if name == POPULATION_SLICES[0].name:
+            rows.set_index("index").to_json(tmp_path / f"own {name}.json", orient="columns")
+        else:
+            rows.to_parquet(tmp_path / f"own {name}.parquet")
+    shared = {"location": str(tmp_path), "columns": names, "years": "{year}"}
+    descriptions = {name: {"table": f"own {name}", **shared} for name in queries}
+    (tmp_path / "sources.json").write_text(json.dumps(descriptions))
+    replaced = shutil.ignore_patterns("country_indicators*", f"{POPULATION_SLICES[0].name}*")
+    rest = Folder(spark, str(shutil.copytree(awkward_folder, tmp_path / "rest", ignore=replaced)))
+
+    mapped, declared = ProjectInputs(rest, mapped_sources(spark, descriptions)), ProjectInputs.at(spark, awkward_folder)
+    assert rows_of(country_series(mapped)) == rows_of(country_series(declared))
+    main(["load-projects", rest.root, warehouse.root, f"--sources={tmp_path}/sources.json", "--retry-delay=0"])
+    descriptions["rural"]["columns"] = names | {"country_code": "ISO"}
+    with pytest.raises(MissingColumns, match="own rural lacks the columns: ISO"):
+        project_dataset.load_project_indicators(ProjectInputs(rest, mapped_sources(spark, descriptions)), warehouse)
+    assert_same_rows(warehouse.read(PROJECT_INDICATORS).drop("id").toArrow(), run_sql(awkward_folder, PROJECT_DATASET))
 
 
 def test_the_project_load_retries_only_the_failed_stage(spark, awkward_folder, warehouse, options, caplog, monkeypatch):

@@ -5,7 +5,7 @@ import logging
 import pytest
 
 from tablewright.schemas import DOUBLE, LONG, LOOKUP_FILES, TEXT, Table, schema_of
-from tablewright.sources import read_table
+from tablewright.sources import Folder, read_table
 from tablewright.sources.json_documents import read_json_table
 from tablewright.sources.lookup_documents import (
     NON_COUNTRIES,
@@ -14,6 +14,7 @@ from tablewright.sources.lookup_documents import (
     read_lookup_folder,
     report_unusable_documents,
 )
+from tablewright.sources.store import MissingColumns
 from tests.support import rows_of
 
 PLACES = Table("places", schema_of(row_index=LONG, name=TEXT, y1960=DOUBLE, y1961=DOUBLE))
@@ -25,6 +26,7 @@ def test_both_layouts_give_rows_even_if_columns_are_sparse_or_shuffled(spark, tm
         "b": '{\n"y1960": {"4": null, "9999999999": 1e-7},\n"name": {"9999999999": "", "3": "x"}}\n',
         "c": "[]",
         "d": "{}",
+        "e": '{"y1961": {}}',
     }
     (tmp_path / "places.json").mkdir()
     for name, body in documents.items():
@@ -39,7 +41,25 @@ def test_both_layouts_give_rows_even_if_columns_are_sparse_or_shuffled(spark, tm
 
 
 @pytest.mark.parametrize(
-    "body", ["[{}", "[{}] []", '[{"y1960": "many"}]', '{"y1960": [1]}', '{"y1960": {"first": 1}}', "null", "text"]
+    "body",
+    [
+        "",
+        " ",
+        "null",
+        "text",
+        "[{}",
+        "[{}] []",
+        "[null]",
+        '[{"row_index": 2}], "x": [{"row_index": 3}]',
+        '[{"row_index": 2}]], [[{"row_index": 3}]',
+        '[{"y1960": "many"}]',
+        '{"y1960": [1]}',
+        '{"y1960": {"first": 1}}',
+        '{"error": "rate limited"}',
+        '{"data": [{"row_index": 2}]}',
+        '{"Country Name": {"0": "A"}, "1960": {"0": 5.0}}',
+        '[{"Country Name": "A", "1960": 5.0}]',
+    ],
 )
 def test_a_malformed_table_document_is_an_error_that_names_its_file(spark, tmp_path, body):
     (tmp_path / "sound.json").write_text("[]")
@@ -48,6 +68,26 @@ def test_a_malformed_table_document_is_an_error_that_names_its_file(spark, tmp_p
         read_json_table(spark, str(tmp_path), PLACES.schema).count()
 
 
+def test_a_column_that_no_document_has_is_refused(spark, tmp_path):
+    (tmp_path / "places.json").write_text('[{"row_index": 1, "name": "a", "y1960": null}]')
+    with pytest.raises(MissingColumns, match="places lacks the columns: y1961"):
+        read_table(spark, str(tmp_path), PLACES)
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        '[{"row_index": 1, "code": "007", "n": 2, "x": 1}, {"row_index": 2, "code": null, "x": 0.5}]',
+        '{"code": {"1": "007", "2": null}, "n": {"1": 2}, "x": {"1": 1, "2": 0.5}}',
+    ],
+)
+def test_a_table_is_read_with_the_columns_that_it_has(spark, tmp_path, body):
+    (tmp_path / "things.json").write_text(body)
+    rows = Folder(spark, str(tmp_path)).read_as_stored("things")
+    assert rows.dtypes == [("row_index", "bigint"), ("code", "string"), ("n", "bigint"), ("x", "double")]
+    assert rows_of(rows) == [(1, "007", 2, 1.0), (2, None, None, 0.5)]
+
+
 def test_lookup_documents_are_read_from_files(spark, tmp_path):
     (tmp_path / OVERRIDES).write_text('{"a": "A",\n"b": "", "a": null, "\\u00f1": "N"}')
     (tmp_path / NON_COUNTRIES).write_text('{"revision": 3, "non_countries": ["a", null, "a"]}')
@@ -68,3 +108,10 @@ def test_an_unusable_lookup_document_has_no_entries_and_is_reported(frame, caplo
         assert report_unusable_documents(documents) == {OVERRIDES: "malformed", NON_COUNTRIES: "absent"}
     assert f"{OVERRIDES} is malformed" in caplog.text
     assert lookup_entries(documents).isEmpty()
+
+
+def test_a_misplaced_brace_spoils_the_whole_lookup_document(frame):
+    bodies = [(OVERRIDES, '{"A": "AAA"}, "B": "BBB"'), (NON_COUNTRIES, '{"non_countries": ["A"]}, "more": ["B"]')]
+    documents = frame(LOOKUP_FILES.schema, bodies)
+    assert report_unusable_documents(documents) == {OVERRIDES: "malformed", NON_COUNTRIES: "malformed"}
+    assert lookup_entries(documents).isEmpty()

@@ -1,5 +1,6 @@
 """Models are measured on held-out rows of the sample tables, and their mechanics on rows with a planted signal."""
 
+import inspect
 import logging
 import math
 import random
@@ -9,9 +10,11 @@ from statistics import mean
 
 import pytest
 
-from tablewright.ml.classifier import QUICK, BoostedClassifier, BoostedModel, Boosting
-from tablewright.ml.preparation import NUMERIC_LEVELS, Preparation
+from tablewright.ml.classifier import BoostedClassifier, BoostedModel, Boosting
+from tablewright.ml.features import FeatureEncoding
+from tablewright.ml.preparation import FEATURES, Preparation
 from tablewright.ml.validation import cross_validate, holdout_predictions, split_for
+from tablewright.operators.imputation import fill_missing
 from tablewright.operators.ordering import Ascending
 from tablewright.plans.churn import model as churn
 from tablewright.plans.churn.cleaning_sql import CLEAN_SOURCE_CUSTOMERS, CLEAN_STORED_CUSTOMERS
@@ -22,22 +25,27 @@ from tablewright.plans.projects.dataset_sql import PROJECT_DATASET
 from tablewright.runtime import concurrently
 from tests.support import NAN, pairwise_auc, rows_of, run_sql
 
+QUICK = Boosting(rounds=10, depth=3)
 SCHEMA = "key long, label int, name string, answer string, none string, x double"
+QUERIES = [
+    churn.churn_holdout_predictions,
+    churn.churn_cross_validation,
+    churn.churn_training_curve,
+    churn.churn_saved_model_scoring,
+    churn.churn_model_build,
+    churn.churn_sources_to_scores,
+    project_closure_model,
+]
+
+
+def f1_score(pairs: list[tuple[int, int]]) -> float:
+    return 2 * pairs.count((1, 1)) / sum(map(sum, pairs))
 
 
 @pytest.fixture(scope="module")
 def results(spark, sample_folder):
-    queries = [
-        churn.churn_holdout_predictions,
-        churn.churn_cross_validation,
-        churn.churn_training_curve,
-        churn.churn_saved_model_scoring,
-        churn.churn_model_build,
-        churn.churn_sources_to_scores,
-        project_closure_model,
-    ]
-    actions = (lambda query=query: rows_of(query(spark, sample_folder)) for query in queries)
-    return dict(zip(queries, concurrently(spark, *actions)))
+    actions = (lambda query=query: rows_of(query(spark, sample_folder, QUICK)) for query in QUERIES)
+    return dict(zip(QUERIES, concurrently(spark, *actions)))
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +81,19 @@ def test_holdout_scores(results, sample_folder, query, labels_sql, least_auc):
     assert pairwise_auc(labels, scores) >= least_auc
 
 
+def test_held_out_leavers_are_found(results):
+    rows = results[churn.churn_holdout_predictions]
+    assert f1_score([(label, prediction) for _, label, split, _, prediction in rows if split == "holdout"]) >= 0.5
+
+
+@pytest.mark.parametrize(
+    "function", [*QUERIES, churn.build_churn_model, churn.fit_churn_model, churn.train_from_sources, BoostedClassifier]
+)
+def test_the_default_is_a_thousand_rounds_on_all_rows(function):
+    default = inspect.signature(function).parameters["boosting"].default
+    assert (default.rounds, default.max_tree_rows) == (1000, None)
+
+
 def test_cross_validation_of_the_stored_dataset(results, sample_folder):
     folds = results[churn.churn_cross_validation]
     sizes = f"SELECT fold, count(*), sum(target) FROM ({STRATIFIED_FOLDS}) GROUP BY fold"
@@ -133,10 +154,43 @@ def test_folds_learn_the_signal_rather_than_unique_names_and_report_their_timing
     assert result.fit_seconds > 0 and result.score_seconds > 0 and "mean fitting time" in caplog.text
 
 
-def test_the_number_of_level_combinations_does_not_grow_with_the_rows(spark):
-    rows = spark.range(100_000).selectExpr("id", "int(id % 7 = 0) AS label", "string(id % 2) AS kind", "sqrt(id) AS x")
-    prepared = Preparation.fit(rows, ["kind"], ["x"], "label").prepare_training_rows(rows, Ascending("id"))
-    assert prepared.select("levels").distinct().count() == 2 * NUMERIC_LEVELS
+def test_the_trees_get_the_encodings_of_the_filled_rows(planted):
+    rows = planted.selectExpr("*", "if(key % 9 = 0, NULL, answer) AS gappy", "nullif(string(key % 7), '0') AS day")
+    text, order = ["gappy", "day", "none"], Ascending("key")
+    prepared = Preparation.fit(rows, text, ["x"], "label").prepare_training_rows(rows, order)
+    filled = fill_missing(rows, [*text, "x"])
+    encoding = FeatureEncoding.fit(filled, text, ["x"], "label")
+    expected = rows_of(encoding.encode_training_rows(filled, order).select("key", *encoding.features()))
+    assert rows_of(prepared.select("key", FEATURES)) == [(key, pytest.approx(features)) for key, *features in expected]
+
+
+@pytest.mark.parametrize(("max_bins", "is_found"), [(Boosting.max_bins, True), (2, False)])
+def test_a_label_in_the_outer_hundredths_of_a_feature_is_learnt(spark, max_bins, is_found):
+    rows = spark.range(20_000).selectExpr("id", "int(id < 200 OR id >= 19800) AS label", "sqrt(id) AS x")
+    model = BoostedClassifier([], ["x"], "label", "id", Boosting(rounds=2, depth=2, max_bins=max_bins)).fit(rows)
+    assert (f1_score(rows_of(model.transform(rows).select("label", "prediction"))) > 0.9) == is_found
+
+
+def test_scores_do_not_depend_on_the_partitioning(spark):
+    def scores(partitions: int) -> dict:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        rows = session.range(0, 30_000, 1, partitions).selectExpr("id", "hash(id) / 1e9 AS x", "string(id % 9) AS kind")
+        rows = rows.selectExpr("*", "int(x + hash(id, 1) / 1e9 + id % 9 / 9 > 1) AS label")
+        # With so few bins, MLlib looks for split points in a sample of the rows.
+        model = BoostedClassifier(["kind"], ["x"], "label", "id", Boosting(rounds=2, depth=3, max_bins=32)).fit(rows)
+        return dict(rows_of(model.transform(rows).select("id", "score")))
+
+    assert scores(3) == pytest.approx(scores(11), abs=1e-9)
+
+
+def test_the_trees_can_learn_from_a_bounded_stratified_sample(planted):
+    classifier = BoostedClassifier(["answer"], ["x"], "label", "key", Boosting(rounds=2, depth=2, max_tree_rows=200))
+    model, positives = classifier.fit(planted), planted.filter("label = 1").count()
+    sampled = Counter(label for [label] in rows_of(model._examples.select("label")))
+    assert sampled.total() == 200 and abs(sampled[1] - positives / 4) < 1
+    scored = rows_of(model.transform(planted).select("label", "prediction"))
+    assert len(scored) == model.training_rows == 800 and f1_score(scored) > 0.75
 
 
 @pytest.mark.parametrize(("text", "numeric"), [(["name"], []), ([], ["x"])])

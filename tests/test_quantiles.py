@@ -1,13 +1,10 @@
 import math
 import random
-from bisect import bisect_right
-from collections import Counter
 from datetime import datetime
 from fractions import Fraction
 
 import pytest
 
-from tablewright.operators.binning import even_cuts
 from tablewright.operators.distributions import (
     describe_dates,
     describe_groups,
@@ -51,16 +48,6 @@ def test_quantiles_of_longs_are_exact_beyond_double_precision(frame):
     assert (found["none"].count, found["none"].at) == (0, {0.25: None})
 
 
-def test_even_cuts_balance_any_spread_whatever_the_order_of_rows(frame, shapes):
-    rows = frame(", ".join(f"{name} double" for name in shapes), zip(*shapes.values()))
-    cuts = even_cuts(rows, list(shapes), 8)
-    assert cuts == even_cuts(rows.repartition(5), list(shapes), 8)
-    assert (cuts["ties"], cuts["constant"]) == ([0.0, 1.0, 2.0], [])
-    for name in ("normal", "narrow", "adjacent", "extreme"):
-        sizes = Counter(bisect_right(cuts[name], value) for value in shapes[name])
-        assert len(sizes) == 8 and max(sizes.values()) < 1.3 * len(shapes[name]) / 8
-
-
 def test_grouped_quantiles_match_sorting(frame, shapes):
     groups = {**shapes, None: [3.0, 1.0], "single": [7.0], "zeros": [0.0, -0.0, 0.0, 1.0]}
     cells = [(name, value) for name, values in groups.items() for value in [*values, None, NAN]]

@@ -3,6 +3,7 @@
 Each runs on the sample tables, and on the awkward ones with broadcasting off so that the large-table paths run.
 """
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -25,7 +26,7 @@ from tablewright.plans.churn import (
 from tablewright.plans.projects import countries, countries_sql, indicators, indicators_sql, records, records_sql
 from tablewright.plans.projects import dataset as projects
 from tablewright.plans.projects import dataset_sql as projects_sql
-from tests.support import assert_same_rows, executed_plan, run_sql
+from tests.support import assert_same_rows, executed_plan, rows_of, run_sql
 
 QUERIES = {
     dataset.churn_dataset: dataset_sql.CHURN_DATASET,
@@ -36,6 +37,7 @@ QUERIES = {
     extracts.source_join_coverage: extracts_sql.SOURCE_JOIN_COVERAGE,
     extracts.rejected_customer_rows: extracts_sql.REJECTED_CUSTOMER_ROWS,
     extracts.contract_dates_parse: extracts_sql.CONTRACT_DATES_PARSE,
+    cleaning.churn_cleaning_trace: cleaning_sql.CHURN_CLEANING_TRACE,
     cleaning.clean_churn_staged_load: cleaning_sql.CLEAN_CUSTOMERS_WITH_STORED_IDS,
     quality.duplicate_customers_sorted: quality_sql.DUPLICATE_CUSTOMERS_SORTED,
     quality.drop_all_duplicates: quality_sql.DROP_ALL_DUPLICATES,
@@ -94,18 +96,39 @@ for_both_table_sets = pytest.mark.parametrize("tables", ["sample", "awkward"])
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, spark_without_broadcasts, sample_folder, awkward_folder):
+def plans(spark):
+    """The plan of everything that is checkpointed, collected or written, by the local property ``case``."""
+    recorded, frame_class = defaultdict(list), type(spark.range(0))
+
+    def recording(action):
+        def record_and_act(df, *arguments):
+            recorded[spark.sparkContext.getLocalProperty("case")].append(executed_plan(df))
+            return action(df, *arguments)
+
+        return record_and_act
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(frame_class, name, recording(getattr(frame_class, name)))
+        patch.setattr(frame_class, "write", property(recording(frame_class.write.fget)))
+        yield recorded
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, spark_without_broadcasts, sample_folder, awkward_folder, plans):
     """Start all selected cases in the background: on small tables one query leaves most cores idle."""
     places = {"sample": (spark, sample_folder), "awkward": (spark_without_broadcasts, awkward_folder)}
 
     def evaluate(query, tables):
         session, folder = places[tables]
-        result = query(session, folder)
-        return result.toArrow(), run_sql(folder, (QUERIES | LOADS)[query]), executed_plan(result)
+        case = f"{query.__name__} on {tables}"
+        spark.sparkContext.setLocalProperty("case", case)
+        return query(session, folder).toArrow(), run_sql(folder, (QUERIES | LOADS)[query]), "".join(plans[case])
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["query"], case["tables"]): pool.submit(evaluate, **case) for case in selected}
+    cases = dict.fromkeys((params["query"], params["tables"]) for params in selected)
+    yield {case: pool.submit(evaluate, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -121,7 +144,16 @@ def test_query_matches_its_sql(outcomes, query, tables):
 @for_both_table_sets
 @pytest.mark.parametrize("query", LOADS)
 def test_load_matches_its_sql_and_gives_distinct_positive_ids(outcomes, query, tables):
-    actual, expected, _ = outcomes[query, tables].result()
+    actual, expected, plan = outcomes[query, tables].result()
     assert_same_rows(actual.drop_columns("id"), expected)
     ids = actual["id"].to_pylist()
     assert len(set(ids)) == len(ids) and min(ids) > 0
+    assert [name for name in OPERATORS_THAT_DO_NOT_SCALE if name in plan] == []
+
+
+@for_both_table_sets
+@pytest.mark.parametrize("query", [dataset.churn_dataset_load, dataset.upsert_supplied_columns])
+def test_stored_customers_keep_their_ids_and_new_ones_get_greater_ones(request, outcomes, query, tables):
+    stored = rows_of(run_sql(request.getfixturevalue(f"{tables}_folder"), "SELECT id, customer_id FROM users_churn"))
+    loaded = rows_of(outcomes[query, tables].result()[0].select(["id", "customer_id"]))
+    assert loaded[: len(stored)] == stored and len(loaded) > len(stored)

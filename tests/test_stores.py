@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.keys import KeyViolation
-from tablewright.plans.churn.extracts import join_customers_in_database
+from tablewright.plans.churn.database_joins import join_customers_in_database
 from tablewright.plans.churn.extracts_sql import JOINED_SOURCES
-from tablewright.schemas import CUSTOMER_SOURCES, DOUBLE, LONG, TEXT, TIMESTAMP, Table, schema_of
+from tablewright.schemas import CUSTOMER_SOURCES, DOUBLE, INT, LONG, TEXT, TIMESTAMP, Table, schema_of
 from tablewright.sources import Folder, read_table
 from tablewright.sources.dialects import dialect_of
-from tablewright.sources.store import TableNotFound
+from tablewright.sources.store import MissingColumns, TableNotFound
 from tablewright.sources.versions import CHANGES, FULL, ConcurrentWrite, Versions
 from tests.support import NAN, assert_same_rows, rows_of, run_sql, write_table
 
@@ -57,6 +57,22 @@ def test_a_failed_load_leaves_the_table_as_it_was(store, frame):
     assert store.upsert(ITEMS, batch) == store.read(ITEMS).count() == 2
 
 
+def test_the_rows_that_are_checked_are_the_rows_that_are_written(store, spark):
+    computed = spark.sparkContext.accumulator(0)
+    counted_key = F.udf(lambda number: computed.add(1) or str(number))
+    store.create(ITEMS)
+    assert store.upsert(ITEMS, spark.range(5).select(counted_key("id").alias("key"))) == computed.value == 5
+
+
+def test_a_table_without_a_declared_column_is_refused(spark, database, tmp_path):
+    narrow = Table(ITEMS.name, schema_of(id=LONG, key=TEXT, x=DOUBLE))
+    write_table(tmp_path, narrow, [{"id": 1, "key": "a"}])
+    database.create(narrow)
+    for source in (Folder(spark, str(tmp_path)), database):
+        with pytest.raises(MissingColumns, match="items lacks the columns: at, note"):
+            source.read(ITEMS)
+
+
 def test_a_batch_cannot_bring_an_id_that_another_row_has(store, frame):
     store.create(ITEMS)
     store.upsert(ITEMS, frame("id long, key string", [(1, "a")]))
@@ -123,6 +139,20 @@ def test_database_reads_are_split_evenly_however_ids_are_spread(database, frame)
     assert max(sizes) <= 2 * len(ids) / database.connections
 
 
+@pytest.mark.parametrize(
+    ("kind", "keys"), [(INT, [*range(-400, 400)]), (TEXT, ["", "a", "a ", *(f"O'{step} é" for step in range(800))])]
+)
+def test_database_reads_are_split_evenly_by_an_int_or_text_key(database, frame, kind, keys):
+    table = Table("keyed", schema_of(flag=INT, key=kind), key="key")
+    stored = frame(table.schema, [(0, key) for key in [None, *keys]])
+    database.create(table if kind == TEXT else replace(table, key=None))
+    database.append(table, stored)
+    rows = database.read(table)
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert rows_of(rows) == rows_of(stored)
+    assert max(sizes) <= 2 * len(keys) / database.connections
+
+
 def test_the_database_runs_the_customer_join(spark, database, awkward_folder):
     for table in CUSTOMER_SOURCES:
         database.create(table)

@@ -6,15 +6,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tablewright.filesystem import Location
 from tablewright.ml.classifier import Boosting
+from tablewright.operators.joins import Lookup
 from tablewright.plans.churn.dataset_sql import CUSTOMERS_WITH_ROW_INDEX
 from tablewright.plans.churn.model import fit_churn_model, score_customers
 from tablewright.plans.projects.dataset_sql import PROJECTS_WITH_ROW_INDEX
 from tablewright.plans.projects.inputs import ProjectInputs
 from tablewright.schemas import CONTRACTS, PROJECTS, USERS_CHURN
 from tablewright.sources import Folder
-from tablewright.streaming import churn, churn_sql, projects, projects_sql
+from tablewright.streaming import churn, churn_sql, projects, projects_sql, sinks
 from tablewright.streaming.jobs import read_arrivals
+from tablewright.streaming.lookups import BatchLookup
 from tablewright.streaming.sinks import AppendTable, LatestTable
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -55,9 +58,11 @@ def test_churn_upsert(run_stream, spark_without_broadcasts, awkward_folder, outp
     assert_same_rows(rejected.toArrow(), keyless)
 
 
-def test_project_upsert(run_stream, spark, awkward_folder, output):
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
+def test_project_upsert(request, run_stream, session, awkward_folder, output):
+    spark = request.getfixturevalue(session)
     inputs = ProjectInputs.at(spark, awkward_folder)
-    table = run_stream(PROJECTS, partial(projects.upsert_project_dataset, inputs=inputs))
+    table = run_stream(PROJECTS, partial(projects.upsert_project_dataset, inputs=inputs), spark)
     assert_same_rows(table.toArrow(), run_sql(awkward_folder, PROJECTS_WITH_ROW_INDEX))
     rejected = AppendTable(spark, f"{output}/rejected").read()
     assert_same_rows(rejected.toArrow(), run_sql(awkward_folder, "SELECT * FROM projects WHERE id IS NULL"))
@@ -106,3 +111,46 @@ def test_appending_refuses_to_start_over_rather_than_skip_batches(spark, frame,
     assert table.read().count() == 2
     with pytest.raises(RuntimeError, match="progress has been lost"):
         table.append(batch, 0)
+
+
+def test_an_append_lists_a_bounded_number_of_folders_and_old_batches_are_folded(spark, output, monkeypatch):
+    listed, children = [], Location.children
+    monkeypatch.setattr(sinks, "MAX_PENDING_BATCHES", 3)
+    monkeypatch.setattr(Location, "children", lambda folder: listed.append(children(folder)) or listed[-1])
+    table = AppendTable(spark, output)
+    for batch_id in (*range(7), 6, *range(7, 11)):
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1).filter("id NOT IN (3, 10)"), batch_id)
+    assert max(map(len, listed)) <= 4
+    assert rows_of(table.read()) == list(zip([0, 1, 2, *range(4, 10)]))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 4
+
+
+def test_a_small_batch_reads_only_its_part_of_a_large_lookup(spark_without_broadcasts):
+    entries = spark_without_broadcasts.range(5_000).selectExpr("nullif(string(id), '0') AS key", "id")
+    lookup, batch = BatchLookup.of(Lookup.of(entries, ["key"])), entries.filter("id IN (0, 77)").select("key")
+    needed = {file for [file] in lookup.part_for(batch).selectExpr("input_file_name()").distinct().collect()}
+    others = set(lookup.stored.inputFiles()) - needed
+    assert len(needed) <= 2 and len(others) >= 30
+    # Made-up damage, so that opening any other bucket would fail.
+    for file in others:
+        Path(file.removeprefix("file://")).write_text("not Parquet")
+    assert rows_of(lookup.for_batch(batch).attach(batch)) == [("77", 77), (None, 0)]
+    assert rows_of(lookup.for_batch(batch.limit(0)).table) == []
+
+
+def test_a_batch_is_read_once_and_a_file_without_a_declared_column_fails(spark, awkward_folder, tmp_path, output):
+    rows, landing = pq.read_table(f"{awkward_folder}/contracts.parquet"), tmp_path / "landing"
+    landing.mkdir()
+    pq.write_table(rows, landing / "whole.parquet")
+    arrivals = read_arrivals(spark, str(landing), CONTRACTS)
+    job = churn.upsert_churn_dataset(arrivals, Folder(spark, awkward_folder), output)
+    query = job.start()
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == rows.num_rows
+
+    before = rows_of(job.result())
+    for column in ("end_date", "row_index"):
+        pq.write_table(rows.drop_columns(column), landing / "narrow.parquet")
+        with pytest.raises(Exception, match=f"narrow.parquet of contracts lacks the column {column}"):
+            job.catch_up()
+    assert rows_of(job.result()) == before
