@@ -16,17 +16,29 @@ class Filling:
     windows: int
 
 
-def plan_fillings(histogram: Mapping[int, int], capacity: int) -> Iterator[Filling]:
+def plan_fillings(histogram: Mapping[int, int], capacity: int) -> list[Filling]:
     """Fillings that use up the pieces counted in ``histogram``, whose lengths are from 1 to ``capacity``.
 
-    A window starts with the longest piece left, as long pieces are hardest to place later, and is then filled as
-    closely as the remaining pieces allow. That filling is repeated while its pieces last.
+    What is hardest to place should go first, while there are still short pieces to fill up with. Usually that is the
+    longest piece, but it can be the length of a large group of copies. Both plans are made and the shorter one is kept.
+    """
+    bulkiest = max(sorted(histogram), key=lambda length: length * histogram[length], default=None)
+    plans = (list(_fillings(histogram, capacity, first)) for first in (None, bulkiest))
+    return min(plans, key=lambda plan: sum(filling.windows for filling in plan))
+
+
+def _fillings(histogram: Mapping[int, int], capacity: int, first: int | None) -> Iterator[Filling]:
+    """Open a window, fill it as closely as the remaining pieces allow, and repeat that filling while they last.
+
+    A window opens with as many pieces of the length ``first`` as fit, or with the longest piece if that is longer.
     """
     remaining = {length: count for length, count in sorted(histogram.items(), reverse=True) if count}
     while remaining:
-        longest = next(iter(remaining))
-        pieces = fullest_subset(remaining | {longest: remaining[longest] - 1}, capacity - longest)
-        pieces[longest] += 1
+        opener, copies = next(iter(remaining)), 1
+        if first in remaining and first * (fitting := min(remaining[first], capacity // first)) >= opener:
+            opener, copies = first, fitting
+        pieces = fullest_subset(remaining | {opener: remaining[opener] - copies}, capacity - opener * copies)
+        pieces[opener] += copies
         windows = min(remaining[length] // count for length, count in pieces.items())
         for length, count in pieces.items():
             remaining[length] -= count * windows
