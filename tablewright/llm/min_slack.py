@@ -3,6 +3,7 @@
 The work depends on the number of different lengths, which the window bounds, and hardly on the number of pieces.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -15,6 +16,32 @@ class Filling:
     pieces: Mapping[int, int]
     windows: int
 
+    @property
+    def load(self) -> int:
+        return sum(length * count for length, count in self.pieces.items())
+
+
+def plan_cuts(histogram: Mapping[int, int], capacity: int, max_padding: float) -> dict[int, list[int]]:
+    """Into which parts to cut the pieces of each length so that padding is at most that share, plus one window.
+
+    Mostly nothing is cut. But no filling helps if, say, most pieces are just over half a window. The lengths in loosely
+    filled windows then lose their leading power of two, since powers of two fit together exactly.
+    """
+    tokens = sum(length * count for length, count in histogram.items())
+    cuts = {length: [length] for length in histogram}
+    while True:
+        counts = Counter()
+        for length, parts in cuts.items():
+            counts.update(dict.fromkeys(parts, histogram[length]))
+        plan = plan_fillings(counts, capacity)
+        loose = (filling for filling in plan if filling.load * (1 + max_padding) < capacity)
+        heads = {part: 1 << part.bit_length() - 1 for filling in loose for part in filling.pieces if part & part - 1}
+        if not heads or sum(filling.windows for filling in plan) <= math.ceil(tokens * (1 + max_padding) / capacity):
+            return cuts
+        for parts in cuts.values():
+            if head := heads.get(parts[-1]):
+                parts[-1:] = [head, parts[-1] - head]
+
 
 def plan_fillings(histogram: Mapping[int, int], capacity: int) -> list[Filling]:
     """Fillings that use up the pieces counted in ``histogram``, whose lengths are from 1 to ``capacity``.

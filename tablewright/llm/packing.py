@@ -1,28 +1,28 @@
 """Packing tokenized documents into training sequences with little padding.
 
-A document is cut only if it is longer than a window. The pieces are counted by length, ``min_slack`` plans the windows
+A document is cut into full windows and a remainder. The pieces are counted by length, ``min_slack`` plans the windows
 from that histogram, and the n-th piece of a length takes the n-th place that the plan has for that length. Only the
 histogram and the plan, both bounded by the window, leave the executors.
 """
 
 from collections import Counter
 from collections.abc import Iterable
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablewright.llm.min_slack import Filling, plan_fillings
+from tablewright.llm.min_slack import Filling, plan_cuts, plan_fillings
 from tablewright.llm.texts import map_texts
 from tablewright.llm.tokenizing import ID_BYTES, encode_texts
 from tablewright.runtime import checkpoint, materialize, task_count
 
 WINDOW = 4096
 END_ID = 2
-
-_PLACE_COLUMNS = ("length", "first_rank", "end_rank", "per_window", "first_sequence", "first_offset")
+MAX_PADDING = 0.005
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: Path, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
@@ -30,32 +30,29 @@ def pack_documents(docs: DataFrame, tokenizer_file: Path, window: int = WINDOW,
     return place_pieces(cut_pieces(docs, tokenizer_file, window, end_id), window)
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: Path, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
-    """Tokenize every document, add ``end_id``, and cut it into full windows and one remainder.
+def cut_pieces(
+    docs: DataFrame, tokenizer_file: Path, window: int = WINDOW, end_id: int = END_ID, max_padding: float = MAX_PADDING
+) -> DataFrame:
+    """Tokenize every document once, add ``end_id``, and cut it into pieces that can be packed with little padding.
+
+    What fits into a window stays whole, unless that would need more than the share ``max_padding`` of padding.
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens``, and ``ids`` as little-endian unsigned 32-bit numbers.
     A null or empty text is ``end_id`` alone, and a long one loses nothing. Every row is a document of its own, also if
     its id is null or repeated. Other columns are ignored. No documents give no pieces.
     """
-    tokenizer = Tokenizer.from_file(str(tokenizer_file))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # A Python worker keeps its copy of a broadcast from task to task, and with it the words that it has tokenized.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
-    ending, step = end_id.to_bytes(ID_BYTES, "little"), window * ID_BYTES
-
-    def cut(ids: bytes) -> tuple[int, list[bytes]]:
-        return len(ids) // ID_BYTES, [ids[start : start + step] for start in range(0, len(ids), step)]
-
-    tokenized = map_texts(
-        lambda texts: [cut(ids + ending) for ids in encode_texts(texts, *shared.value)],
-        "doc_tokens long, pieces array<binary>",
+    whole = materialize(_windows_and_remainders(docs, tokenizer_file, window, end_id))
+    cuts = plan_cuts(dict(whole.groupBy("uncut_length").count().collect()), window, max_padding)
+    parts = (
+        (length, skipped, part)
+        for length, its_parts in cuts.items()
+        for skipped, part in zip(accumulate(its_parts, initial=0), its_parts)
+    )
+    parts = _table_of_longs(docs.sparkSession, ["uncut_length", "skipped", "length"], parts)
+    ids = F.substring("ids", (F.col("skipped") * ID_BYTES + 1).cast("int"), (F.col("length") * ID_BYTES).cast("int"))
+    return whole.join(F.broadcast(parts), "uncut_length").select(
+        "doc_id", (F.col("start") + F.col("skipped")).alias("start"), "length", "doc_tokens", ids.alias("ids")
     )
-    pieces = docs.select(F.col("doc_id").cast("long"), tokenized.alias("cut"))
-    pieces = pieces.select("doc_id", "cut.doc_tokens", F.posexplode_outer("cut.pieces").alias("index", "ids"))
-    start = F.col("index").cast("long") * window
-    length = (F.octet_length("ids") / ID_BYTES).cast("long")
-    return pieces.select("doc_id", start.alias("start"), length.alias("length"), "doc_tokens", "ids")
 
 
 def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -63,19 +60,19 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Sequences are numbered from 0 and filled without gaps. Pieces of equal length take their places in a fixed
     pseudo-random order; those equal in id and start too may swap theirs. A length beyond the window is an error.
+    The pieces are read twice, so they should be stored, as those of ``cut_pieces`` are.
     """
-    carried = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
-    pieces = materialize(carried.withColumn("length", F.col("piece.length").cast("long")))
-    salts = max(task_count(pieces.sparkSession) // 2, 1)
+    spark = pieces.sparkSession
+    pieces = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), F.col("length").cast("long"))
     # Salts are ranges of the order, so their number changes no rank.
-    order = F.xxhash64("piece.doc_id", "piece.start")
+    order, salts = F.xxhash64("piece.doc_id", "piece.start"), max(task_count(spark) // 2, 1)
     pieces = pieces.withColumn("salt", F.shiftright(F.shiftright(order, 32) * salts, 32))
 
     counts = checkpoint(pieces.groupBy("length", "salt").count())
     histogram = dict(counts.groupBy("length").sum("count").collect())
     if not all(length is not None and 0 < length <= window for length in histogram):
         raise ValueError(f"every piece must have a length from 1 to {window}")
-    places = pieces.sparkSession.createDataFrame(_places(plan_fillings(histogram, window)))
+    places = _places(spark, plan_fillings(histogram, window))
 
     earlier_salts = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     openings = counts.select("length", "salt", earlier_salts.alias("opening"))
@@ -108,7 +105,29 @@ def padded_length(tokens: Column, window: int = WINDOW) -> Column:
     return F.when(F.bit_count(tokens) == 1, tokens).otherwise(window)
 
 
-def _places(fillings: Iterable[Filling]) -> pa.Table:
+def _windows_and_remainders(docs: DataFrame, tokenizer_file: Path, window: int, end_id: int) -> DataFrame:
+    tokenizer = Tokenizer.from_file(str(tokenizer_file))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # A Python worker keeps its copy of a broadcast from task to task, and with it the words that it has tokenized.
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    ending, step = end_id.to_bytes(ID_BYTES, "little"), window * ID_BYTES
+
+    def cut(ids: bytes) -> tuple[int, list[bytes]]:
+        return len(ids) // ID_BYTES, [ids[start : start + step] for start in range(0, len(ids), step)]
+
+    tokenized = map_texts(
+        lambda texts: [cut(ids + ending) for ids in encode_texts(texts, *shared.value)],
+        "doc_tokens long, pieces array<binary>",
+    )
+    pieces = docs.select(F.col("doc_id").cast("long"), tokenized.alias("cut"))
+    pieces = pieces.select("doc_id", "cut.doc_tokens", F.posexplode_outer("cut.pieces").alias("index", "ids"))
+    start = F.col("index").cast("long") * window
+    length = (F.octet_length("ids") / ID_BYTES).cast("long")
+    return pieces.select("doc_id", start.alias("start"), length.alias("uncut_length"), "doc_tokens", "ids")
+
+
+def _places(spark: SparkSession, fillings: Iterable[Filling]) -> DataFrame:
     """For each filling and length, the ranks of the pieces that it takes and where the first of them goes."""
     rows, used, sequence = [], Counter(), 0
     for filling in fillings:
@@ -116,7 +135,13 @@ def _places(fillings: Iterable[Filling]) -> pa.Table:
         for length, count in filling.pieces.items():
             first_rank = used[length]
             used[length] += count * filling.windows
-            rows.append(dict(zip(_PLACE_COLUMNS, (length, first_rank, used[length], count, sequence, offset))))
+            rows.append((length, first_rank, used[length], count, sequence, offset))
             offset += length * count
         sequence += filling.windows
-    return pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(_PLACE_COLUMNS, pa.int64())))
+    names = ["length", "first_rank", "end_rank", "per_window", "first_sequence", "first_offset"]
+    return _table_of_longs(spark, names, rows)
+
+
+def _table_of_longs(spark: SparkSession, names: list[str], rows: Iterable[tuple[int, ...]]) -> DataFrame:
+    schema = pa.schema(dict.fromkeys(names, pa.int64()))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tablewright.llm import tokenizing
-from tablewright.llm.min_slack import fullest_subset, plan_fillings
+from tablewright.llm.min_slack import fullest_subset, plan_cuts, plan_fillings
 from tablewright.llm.packing import assemble_sequences, pack_documents, place_pieces
 from tablewright.llm.tokenizing import encode_texts, vocabulary_file
 from tests.llm.documents import awkward_texts, in_order, prose
@@ -55,6 +55,34 @@ def test_a_short_plan_uses_every_piece_once(histogram):
     assert used == +Counter(histogram) and len(fillings) <= 8 * len(histogram)
 
 
+@settings(deadline=None, database=None)
+@given(st.dictionaries(st.integers(1, 256), st.integers(1, 10**9)))
+def test_cuts_bound_the_padding_of_any_histogram(histogram):
+    counts = Counter()
+    for length, parts in plan_cuts(histogram, 256, max_padding=0.01).items():
+        assert sum(parts) == length
+        for part in parts:
+            counts[part] += histogram[length]
+    tokens = sum(length * count for length, count in histogram.items())
+    assert sum(filling.windows for filling in plan_fillings(counts, 256)) <= 1.01 * tokens / 256 + 1
+
+
+def test_pieces_that_pack_well_are_not_cut():
+    assert plan_cuts({156: 10, 100: 10, 7: 1}, 256, max_padding=0) == {156: [156], 100: [100], 7: [7]}
+
+
+def test_copies_just_over_half_a_window_are_cut_rather_than_padded(documents):
+    text = " ".join(map(str, range(22)))
+    placed = pack_documents(documents([text] * 64), VOCABULARY, window=64).toArrow()
+    ids = packed_ids(text) + b"\2\0\0\0"
+    assert len(ids) == 4 * 35 and len(sequence_lengths(placed)) <= 35 + 1
+    joined = defaultdict(bytes)
+    for doc_id, start, piece in rows_of(placed.select(["doc_id", "start", "ids"])):
+        assert 4 * start == len(joined[doc_id])
+        joined[doc_id] += piece
+    assert joined == dict.fromkeys(range(64), ids)
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.lists(TRICKY | st.characters(codec="utf-8")).map("".join)))
 def test_tokenizing_word_by_word_changes_no_id(texts):
