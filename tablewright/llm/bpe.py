@@ -65,9 +65,6 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = BLOCK
 
     Null and empty texts have no ids. Every row is encoded by itself, also if its id is null or repeated. A text longer
     than ``block_bytes`` makes a larger block. Other columns are ignored. No documents give no rows.
-
-    A partition of ``docs`` must give the same rows in the same order whenever it is computed, as a stored or
-    checkpointed table does. If one does not, the job fails rather than mix up words.
     """
     spark = docs.sparkSession
     whole_words = tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=dict(ranks), special_tokens={})
@@ -76,7 +73,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = BLOCK
     def answer(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _answer_requests(requests, encoding.value)
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    # Sorted, a partition that is computed again after a lost executor gives the same blocks.
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).sortWithinPartitions("doc_id", "text")
     explode = partial(_explode, split=splitter(), block_bytes=block_bytes, buckets=task_count(spark))
     # Both steps below read this one shuffle, so the texts are scanned and split only once.
     bundles = texts.mapInArrow(explode, from_arrow_schema(_BUNDLES)).groupBy("destination")

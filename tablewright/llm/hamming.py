@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import local_stars
+from tablewright.operators.joins import Lookup
 from tablewright.runtime import checkpoint
 
 TILE_SIZE = 2048
@@ -37,11 +38,11 @@ def hamming_links(
     distinct = checkpoint(fingerprints.select("fingerprint").distinct())
     segments = segments or _segments_for(distinct.count(), radius, tile_size)
     in_cells = distinct.withColumn("cell", _population_counts(F.col("fingerprint"), segments))
-    cells = checkpoint(in_cells.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("parts")))
+    cells = Lookup.of(in_cells.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("parts")), ["cell"])
     tile = F.struct("cell", F.pmod(F.xxhash64("fingerprint"), "parts").alias("part")).alias("tile")
-    tiles = checkpoint(in_cells.join(cells, "cell").groupBy(tile).agg(F.collect_list("fingerprint").alias("members")))
+    tiles = checkpoint(cells.attach(in_cells).groupBy(tile).agg(F.collect_list("fingerprint").alias("members")))
 
-    pairs = _tile_pairs(cells, _count_offsets(segments, radius))
+    pairs = _tile_pairs(cells.table, _count_offsets(segments, radius))
     pairs = pairs.join(tiles.toDF("left_tile", "left"), "left_tile")
     pairs = pairs.join(tiles.toDF("right_tile", "right"), "right_tile")
     return pairs.select("left", "right").mapInArrow(partial(_compare_tiles, radius=radius), "high long, low long")
