@@ -7,17 +7,10 @@ from pyspark.sql import functions as F
 from tablewright.llm.bloom import BlockedBloomFilter
 from tablewright.llm.components import component_roots, local_stars
 from tablewright.llm.groups import with_group_totals
+from tests.llm.brute_force import smallest_connected
 from tests.support import executed_plan, make_frame, rows_of
 
 
-def smallest_connected(links: list[tuple[int, int]]) -> dict[int, int]:
-    roots = {node: node for link in links for node in link}
-    while any(roots[a] != roots[b] for a, b in links):
-        for a, b in links:
-            roots[a] = roots[b] = min(roots[a], roots[b])
-    return roots
-
-
 def test_a_filter_passes_all_its_keys_and_few_others(spark):
     bloom, rows = BlockedBloomFilter.of(spark.range(20_000)), spark.range(120_000)
     hits = bloom.possible_hits(rows, F.col("id"))

@@ -9,13 +9,10 @@ from hypothesis import strategies as st
 
 from tablewright.llm import bpe
 from tablewright.llm.pretokens import splitter
-from tablewright.llm.tokenizing import vocabulary_file
+from tests.llm.brute_force import RANKS, TIKTOKEN
 from tests.llm.documents import awkward_texts, in_order, prose
 from tests.support import executed_plan, rows_of
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-RANKS = bpe.read_ranks(vocabulary_file("byte_bpe_multi_50k.tiktoken"))
-TIKTOKEN = tiktoken.Encoding("whole", pat_str=PATTERN, mergeable_ranks=RANKS, special_tokens={})
 ONE_WORD = tiktoken.Encoding("word", pat_str="(?s).+", mergeable_ranks=RANKS, special_tokens={})
 TRICKY = st.sampled_from([*"  \t\n\x1c\x85\xa0'sdé1².😀\U00010400", "'re", "'LL", "the"])
 

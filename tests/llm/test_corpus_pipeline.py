@@ -2,9 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm import test_simhash
-from tests.llm.test_packing import packed_ids, sequence_lengths
-from tests.llm.test_pii import by_plain_patterns
+from tests.llm.brute_force import by_plain_patterns, near_copy_groups, packed_ids, sequence_lengths
 from tests.support import rows_of, run_sql
 
 
@@ -27,7 +25,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample_fold
     stays = {wanted: [doc_id in harmless for doc_id, toxic in labels if toxic == wanted] for wanted in (0, 1)}
     assert sum(stays[0]) >= 0.98 * len(stays[0]) and sum(stays[1]) <= 0.15 * len(stays[1])
     assert set(distinct) == set({text: doc_id for doc_id, text in harmless.items()}.values())
-    assert set(dissimilar) == {root for *_, root in test_simhash.by_brute_force(list(distinct.items()))}
+    assert set(dissimilar) == {root for *_, root in near_copy_groups(list(distinct.items()))}
     assert len(harmless) > len(distinct) > len(dissimilar) and set(rows_of(tables[2])) < set(rows_of(source))
 
     assert masked.keys() == dissimilar.keys() and masked != dissimilar

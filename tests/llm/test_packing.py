@@ -13,28 +13,13 @@ from tablewright.llm import tokenizing
 from tablewright.llm.min_slack import fullest_subset, plan_cuts, plan_fillings
 from tablewright.llm.packing import assemble_sequences, pack_documents, place_pieces
 from tablewright.llm.tokenizing import encode_texts, vocabulary_file
+from tests.llm.brute_force import TOKENIZER, VOCABULARY, packed_ids, sequence_lengths
 from tests.llm.documents import awkward_texts, in_order, prose
 from tests.support import make_frame, rows_of
 
-VOCABULARY = vocabulary_file("word_bpe_49k.json")
-TOKENIZER = Tokenizer.from_file(str(VOCABULARY))
 TRICKY = st.sampled_from([*" \t\n\x0b\x1c\x85\xa0\u2003'sJΣİß\u030c\u0301.1😀", "<|endoftext|>", "word"])
 
 
-def packed_ids(text: str | None, tokenizer: Tokenizer = TOKENIZER) -> bytes:
-    return np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
-
-
-def sequence_lengths(placed) -> list[int]:
-    """Also asserts that sequences are numbered and filled without gaps."""
-    filled = defaultdict(int)
-    for sequence_id, offset, length in rows_of(placed.select(["sequence_id", "offset", "length"])):
-        assert offset == filled[sequence_id]
-        filled[sequence_id] += length
-    assert list(filled) == list(range(len(filled)))
-    return list(filled.values())
-
-
 @settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 30), st.integers(0, 6), max_size=4), st.integers(0, 70))
 def test_the_fullest_subset_is_the_best_of_all(available, room):

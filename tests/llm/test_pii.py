@@ -1,6 +1,5 @@
 """All addresses, numbers and keys are made up for these tests."""
 
-import re
 import time
 
 import pytest
@@ -9,6 +8,7 @@ from hypothesis import strategies as st
 
 from tablewright.llm.mentions import OTHER_KIND, find_mentions
 from tablewright.llm.pii import Bootstrapping, find_personal_data
+from tests.llm.brute_force import by_plain_patterns
 from tests.llm.documents import awkward_rows, awkward_texts, in_order
 from tests.support import make_frame, rows_of
 
@@ -19,29 +19,6 @@ BRIDGES = [f"call me at 555-{number:04d}\nMy pager: 555-{number:04d}" for number
 PROBES = ["my pager: PG-77-4410", "Order 555-9999 is late", "Somehow 555-0003 again", "call me at noon"]
 
 
-def passes_luhn(digits: str) -> bool:
-    values = [int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits))]
-    return sum(value - 9 * (value > 9) for value in values) % 10 == 0
-
-
-def by_plain_patterns(text: str | None) -> list[tuple[str, int, int]]:
-    def digits(match: str) -> str:
-        return re.sub("[^0-9]", "", match)
-
-    rules = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and passes_luhn(digits(match))),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
-    }
-    return [
-        (kind, *match.span())
-        for kind, (pattern, check) in rules.items()
-        for match in re.finditer(pattern, text or "")
-        if check(match[0])
-    ]
-
-
 def spans_of(found) -> list[tuple]:
     return in_order((row.doc_id, [tuple(span) for span in row.spans]) for row in found.spans().collect())
 

@@ -8,10 +8,7 @@ import pytest
 
 from tablewright.llm import reports, reports_sql
 from tablewright.llm.mentions import SEED_KINDS
-from tests.llm import test_simhash
-from tests.llm.test_bpe import TIKTOKEN
-from tests.llm.test_packing import packed_ids, sequence_lengths
-from tests.llm.test_pii import by_plain_patterns
+from tests.llm.brute_force import TIKTOKEN, by_plain_patterns, near_copy_groups, packed_ids, sequence_lengths
 from tests.support import assert_same_rows, pairwise_auc, rows_of, run_sql
 
 
@@ -72,5 +69,5 @@ def test_token_round_trip(spark, sample_folder, texts):
 
 
 def test_near_copies(spark, sample_folder, texts):
-    expected = [(doc_id, f"{bits:016x}", root) for doc_id, bits, root in test_simhash.by_brute_force([*texts.items()])]
+    expected = [(doc_id, f"{bits:016x}", root) for doc_id, bits, root in near_copy_groups([*texts.items()])]
     assert [row[:3] for row in rows_of(reports.near_copies(spark, sample_folder))] == expected

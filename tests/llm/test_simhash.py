@@ -1,33 +1,15 @@
 import random
-import re
 from itertools import combinations
 
 import pytest
-import xxhash
 
 from tablewright.llm.hamming import _count_offsets, _segments_for, _tile_pairs, hamming_links
 from tablewright.llm.simhash import SimHash, drop_near_copies, find_near_copies
+from tests.llm.brute_force import near_copy_groups, smallest_connected
 from tests.llm.documents import awkward_texts, in_order, prose
-from tests.llm.test_bloom_and_groups import smallest_connected
 from tests.support import rows_of
 
 
-def fingerprint(text: str | None) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda match: match[0].lower(), text or ""))
-    shingles = [" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, bool(words)))]
-    hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(each >> bit & 1 for each in hashes) > len(hashes))
-
-
-def by_brute_force(rows: list[tuple], radius: int = 2) -> list[tuple]:
-    prints = [fingerprint(text) for _, text in rows]
-    roots = smallest_connected([(a, b) for a in set(prints) for b in set(prints) if (a ^ b).bit_count() <= radius])
-    smallest = {}
-    for doc_id, each in sorted((row[0], each) for row, each in zip(rows, prints) if row[0] is not None):
-        smallest.setdefault(roots[each], doc_id)
-    return in_order((row[0], each, smallest.get(roots[each])) for row, each in zip(rows, prints))
-
-
 def unsigned(result) -> list[tuple]:
     return in_order((doc_id, each % 2**64, component) for doc_id, each, component, *_ in rows_of(result))
 
@@ -57,14 +39,14 @@ def test_more_fingerprints_are_counted_in_more_segments():
 def test_edited_copies_are_grouped(documents):
     originals = [prose(seed, 1500) for seed in range(8)]
     texts = [text + " more" * edits for text in originals for edits in range(4)] + [originals[0].upper()]
-    expected = by_brute_force(list(enumerate(texts)))
+    expected = near_copy_groups(list(enumerate(texts)))
     assert unsigned(find_near_copies(documents(texts))) == expected
     assert len({row[1] for row in expected}) > len({row[2] for row in expected}) >= len(originals)
 
 
 def test_awkward_rows(awkward):
     groups = find_near_copies(awkward).toArrow()
-    assert unsigned(groups) == by_brute_force(awkward_texts())
+    assert unsigned(groups) == near_copy_groups(awkward_texts())
     kept = drop_near_copies(awkward)
     assert kept.columns == awkward.columns
     expected = [-8, 1, 4, 5, 6, 7, 2**62, None]
