@@ -30,6 +30,7 @@ REPORTS = {
     "join-coverage": extracts.source_join_coverage,
     "planned-changes": dataset.churn_load_change_report,
     "quality": quality.churn_quality_audit,
+    "cleaning-trace": cleaning.churn_cleaning_trace,
     "duplicates": quality.duplicate_customers_sorted,
     "outliers": quality.outlier_rows,
     "country-codes": countries.resolve_country_codes,
