@@ -13,6 +13,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.getFileStatus(self._path).isDirectory()
+
     def children(self) -> list[str]:
         """Names of the entries of this folder; none if it is absent."""
         if not self.exists():

@@ -15,6 +15,7 @@ from tablewright.operators.reshape import constant_rows
 from tablewright.runtime import scratch_folder
 from tablewright.schemas import ROW_INDEX, Table
 from tablewright.sources.json_documents import JsonTable
+from tablewright.sources.parquet_columns import require_columns_in_files
 from tablewright.sources.store import Store, TableNotFound, require_columns
 from tablewright.sources.versions import DROPPED, Versions
 
@@ -42,8 +43,7 @@ class Folder(Store):
             require_columns(table, documents.columns(index=table.columns[0]) or table.columns)
             return nan_to_null(documents.read(table.schema))
         if path.endswith(".parquet"):
-            stored = {name.lower() for name in self.spark.read.parquet(path).columns}
-            require_columns(table, [name for name in table.columns if name.lower() in stored])
+            require_columns_in_files(self.spark, path, table)
         return nan_to_null(self.spark.read.schema(table.schema).parquet(path))
 
     def read_as_stored(self, name: str) -> DataFrame:

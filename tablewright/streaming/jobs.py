@@ -8,12 +8,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from tablewright.filesystem import Location
-from tablewright.functions.columns import cast_to, quoted
+from tablewright.functions.columns import cast_to
 from tablewright.functions.missing import nan_to_null
-from tablewright.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, Table
+from tablewright.schemas import Table
+from tablewright.sources.parquet_columns import absence, marked_schema
 from tablewright.sources.versions import Versions
 
 # For state that grows with the data: on the executors' disks rather than their heaps, saved as increments.
@@ -24,33 +24,17 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# For each column type, as SQL: the value that marks a column as absent from a file.
-_ABSENT = {
-    TEXT: "'absent column 6f1c9be2d4a7'",
-    INT: "-2147483647",
-    LONG: "-9223372036854775807L",
-    DOUBLE: "-1.2345678912345E307D",
-    TIMESTAMP: "TIMESTAMP_NTZ '9876-05-04 03:02:01.123456'",
-}
-
 
 def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere below ``folder``, as a stream with the table's declared schema.
 
     A file that lacks a declared column fails its batch with an error that names both.
     """
-    # Spark's reader gives a column that a file lacks its default, which here is a value that no real cell holds.
-    marked = StructType()
-    for each in table.schema:
-        marked.add(each.name, each.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[each.dataType]})
-    reader = spark.readStream.schema(marked).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(marked_schema(table)).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-
-    absent = (F.when(F.col(quoted(each.name)) == F.expr(_ABSENT[each.dataType]), each.name) for each in table.schema)
-    lacking = F.coalesce(*absent)
-    complaint = F.format_string(f"%s of {table.name} lacks the column %s", "_metadata.file_path", lacking)
-    complete = reader.parquet(folder).filter(F.assert_true(lacking.isNull(), complaint).isNull())
+    complaint = absence(table)
+    complete = reader.parquet(folder).filter(F.assert_true(complaint.isNull(), complaint).isNull())
     return nan_to_null(cast_to(complete, table.schema))
 
 

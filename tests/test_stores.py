@@ -73,6 +73,17 @@ def test_a_table_without_a_declared_column_is_refused(spark, database, tmp_path)
             source.read(ITEMS)
 
 
+def test_one_file_without_a_declared_column_among_sound_ones_is_refused(spark, tmp_path):
+    store, parts = Folder(spark, str(tmp_path)), tmp_path / "items.parquet"
+    write_table(parts, ITEMS, [{"id": 1}], name="a")
+    assert rows_of(store.read(ITEMS)) == [(1, None, None, None, None)]
+    for column in ITEMS.columns:
+        others = {field.name: field.dataType for field in ITEMS.schema if field.name != column}
+        write_table(parts, Table("b", schema_of(**others)), [{}])
+        with pytest.raises(MissingColumns, match=f"b.parquet of items lacks the column {column}"):
+            store.read(ITEMS)
+
+
 def test_a_batch_cannot_bring_an_id_that_another_row_has(store, frame):
     store.create(ITEMS)
     store.upsert(ITEMS, frame("id long, key string", [(1, "a")]))
