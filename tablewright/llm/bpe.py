@@ -34,7 +34,7 @@ from tablewright.llm.pretokens import Splitter, splitter
 from tablewright.llm.texts import text_bytes
 from tablewright.runtime import task_count
 
-BLOCK_BYTES = 2**24
+BLOCK_BYTES = 2**23
 
 # A block's positions are sent to its own id, which is never negative, and its words to negative hash buckets.
 _BUNDLES = pa.schema(
@@ -53,6 +53,9 @@ _ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())})
 _WORD_SEPARATOR = b"\xff"
 # What a document adds to a block beside its text, so that blocks of empty texts end too.
 _DOCUMENT_BYTES = 64
+# Ids are joined to their bytes this many to a row, since handling a row costs much more than a lookup.
+_RUN = 8
+_UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 def read_ranks(path: Path) -> dict[bytes, int]:
@@ -89,13 +92,17 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     large as the vocabulary and is broadcast, so the tokens of a row stay together and in order without a shuffle.
     """
     table = pa.table({"id": pa.array(ranks.values(), pa.int64()), "bytes": pa.array(ranks.keys(), pa.binary())})
-    tokens = encoded.select(F.struct(F.lit(True).alias("_first"), *encoded.drop("ids", "decoded")).alias("row"), "ids")
-    tokens = tokens.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    tokens = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(table)), "id", "left")
-    filler = F.when(F.col("position").isNull(), F.lit(b"")).otherwise(F.lit("\N{REPLACEMENT CHARACTER}".encode()))
-    tokens = tokens.select(
-        F.when(F.zeroifnull("position") == 0, F.col("row")).alias("row"), F.coalesce("bytes", filler).alias("decoded")
-    )
+    token_bytes = F.broadcast(encoded.sparkSession.createDataFrame(table))
+
+    rows = encoded.select(F.struct(F.lit(True).alias("_first"), *encoded.drop("ids", "decoded")).alias("row"), "ids")
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size("ids"), F.lit(1)), F.lit(_RUN))
+    runs = F.transform(starts, lambda start: F.slice("ids", start, _RUN))
+    tokens, parts = rows.select("row", F.posexplode(runs).alias("position", "run")), []
+    for index in range(_RUN):
+        joined = tokens.join(token_bytes.toDF("id", f"bytes{index}"), F.get("run", index) == F.col("id"), "left")
+        filler = F.when(F.array_size("run") > index, F.lit(_UNKNOWN_TOKEN)).otherwise(F.lit(b""))
+        tokens, parts = joined.drop("id"), [*parts, F.coalesce(f"bytes{index}", filler)]
+    tokens = tokens.select(F.when(F.col("position") == 0, F.col("row")).alias("row"), F.concat(*parts).alias("decoded"))
     schema = StructType([tokens.schema["row"]]).add("decoded", "binary")
     return tokens.mapInArrow(_concatenate, schema).select("row.*", "decoded").drop("_first")
 

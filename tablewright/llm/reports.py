@@ -95,7 +95,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     encoded = bpe.encode(corpus_table(spark, folder, "documents"), ranks).withColumns(
         {
             "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+            "ids_sha256": F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256),
         }
     )
     return bpe.decode(encoded, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
