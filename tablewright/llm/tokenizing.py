@@ -1,21 +1,24 @@
 """Tokenizing whole corpora with a ``tokenizers`` vocabulary without tokenizing any word often."""
 
 import os
-from array import array
+import string
+import struct
 from collections.abc import Sequence
-from itertools import accumulate, chain, filterfalse
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-# About 130 MB in each Python worker.
-MAX_REMEMBERED_WORDS = 1_000_000
+# About 100 MB in each Python worker.
+MAX_REMEMBERED_WORDS = 500_000
 
 _WORDS_PER_CALL = 256
-# Tells a vocabulary that drops white space from one that encodes it.
-_SPACING_PROBE = "One two,  3\tfour's\nfünf \r\n"
+_STOPS = b".,"
+_PROBE = f"One two,  3\tfour's\nfünf \r\n{string.ascii_letters}. Six..."
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -26,21 +29,42 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 def encode_texts(texts: Sequence[bytes], tokenizer: Tokenizer, remembered: dict[bytes, bytes]) -> list[bytes]:
     """Each text's ids without added special tokens, as little-endian unsigned 32-bit numbers.
 
-    If the vocabulary drops white space, a text's ids are those of its words. Only words that are not yet
-    ``remembered`` are then tokenized, which is several times faster.
+    If a probe shows that the vocabulary ignores white space and case, a text's ids are those of its words. Only words
+    that are not yet ``remembered`` are then tokenized, which is several times faster.
     """
-    if not _drops_white_space(tokenizer):
-        return [_packed(_ids(tokenizer, text.decode(errors="replace"))) for text in texts]
-    if len(remembered) > MAX_REMEMBERED_WORDS:
-        # Frequent words were seen early, so the later ones go.
-        for _ in range(len(remembered) // 4):
-            remembered.popitem()
-    words = [text.split() for text in texts]
-    new = list(set(filterfalse(remembered.__contains__, chain.from_iterable(words))))
-    for start in range(0, len(new), _WORDS_PER_CALL):
-        some = new[start : start + _WORDS_PER_CALL]
+    if _word_by_word([_PROBE.encode()], tokenizer, {}) == [_encode_whole(tokenizer, _PROBE)]:
+        return _word_by_word(texts, tokenizer, remembered)
+    return [_encode_whole(tokenizer, text.decode(errors="replace")) for text in texts]
+
+
+def _word_by_word(texts: Sequence[bytes], tokenizer: Tokenizer, remembered: dict[bytes, bytes]) -> list[bytes]:
+    # Frequent words were seen early, so the latest ones go.
+    while len(remembered) > MAX_REMEMBERED_WORDS:
+        remembered.popitem()
+    by_text = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+    words = by_text.values.view(pa.binary()).dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    _learn([word for word in distinct if word not in remembered], tokenizer, remembered)
+    ids = pa.array(map(remembered.__getitem__, distinct), pa.binary(), size=len(distinct)).take(words.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(by_text.offsets, ids), b"").to_pylist()
+
+
+def _learn(words: Sequence[bytes], tokenizer: Tokenizer, remembered: dict[bytes, bytes]) -> None:
+    """Plain letters, perhaps before a full stop or comma, need no normalising or splitting, which cost the most."""
+    tokenize, others = tokenizer.model.tokenize, []
+    for word in words:
+        letters = word.rstrip(_STOPS).lower()
+        if not letters.isalpha():
+            others.append(word)
+            continue
+        stops = word[len(letters) :]
+        for part in (letters, stops):
+            if part not in remembered:
+                remembered[part] = _packed([token.id for token in tokenize(part.decode())])
+        remembered[word] = remembered[letters] + remembered[stops]
+    for start in range(0, len(others), _WORDS_PER_CALL):
+        some = others[start : start + _WORDS_PER_CALL]
         remembered.update(zip(some, _encode_words(tokenizer, [word.decode(errors="replace") for word in some])))
-    return [b"".join(map(remembered.__getitem__, of_text)) for of_text in words]
 
 
 def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> list[bytes]:
@@ -52,14 +76,9 @@ def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> list[bytes]:
     return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    word_by_word = chain.from_iterable(_ids(tokenizer, word) for word in _SPACING_PROBE.split())
-    return _ids(tokenizer, _SPACING_PROBE) == list(word_by_word)
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
+def _encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def _packed(ids: Sequence[int]) -> bytes:
-    return np.asarray(array("I", ids), "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
