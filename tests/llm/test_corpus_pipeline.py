@@ -13,7 +13,7 @@ def stage_outputs(spark, corpus: str, folder) -> list:
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample_folder, tmp_path):
     # Made-up near copies, as the sample need not have any that are close enough to be linked.
-    respaced = "SELECT * REPLACE (-1 - doc_id AS doc_id, replace(text, ' ', '  ') AS text) FROM documents LIMIT 50"
+    respaced = "SELECT * REPLACE (-1 - doc_id AS doc_id, replace(text, ' ', chr(9)) AS text) FROM documents LIMIT 50"
     source = run_sql(sample_folder, f"FROM documents UNION ALL ({respaced})")
     pq.write_table(source, tmp_path / "documents.parquet")
     pq.write_table(run_sql(sample_folder, "FROM labels"), tmp_path / "labels.parquet")
