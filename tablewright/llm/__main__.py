@@ -3,10 +3,10 @@
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.llm import reports
-from tablewright.llm.fixity import audit_replicas
+from tablewright.llm.fixity import MerkleForest, TreeShape
 from tablewright.session import build_session
 
 REPORTS = {
@@ -32,17 +32,28 @@ def build_parser() -> argparse.ArgumentParser:
     audit = commands.add_parser("audit", help="Every record that differs between replicas of WARC files.")
     audit.add_argument("replicas", nargs="+", help="the folder of each replica, the most trusted first")
     audit.add_argument("output", help="new folder for the findings, as Parquet")
+    audit.add_argument("--sealed", action="append", default=[], help="trees written by seal, trusted before replicas")
+    seal = commands.add_parser("seal", help="Save the Merkle trees of a replica for later audits.")
+    seal.add_argument("replica", help="folder of WARC files")
+    seal.add_argument("output", help="new folder for the trees")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(f"tablewright.llm {args.command}")
-    if args.command == "audit":
-        result = audit_replicas(spark, {folder: folder for folder in args.replicas})
+    if args.command == "seal":
+        MerkleForest.of(spark, {args.output: args.replica}).save(args.output)
+    elif args.command == "audit":
+        _audit(spark, args.sealed, args.replicas).write.parquet(args.output)
     else:
-        result = REPORTS[args.command](spark, args.corpus)
-    result.write.parquet(args.output)
+        REPORTS[args.command](spark, args.corpus).write.parquet(args.output)
+
+
+def _audit(spark: SparkSession, sealed: Sequence[str], replicas: Sequence[str]) -> DataFrame:
+    saved = [MerkleForest.load(spark, folder) for folder in sealed]
+    current = MerkleForest.of(spark, {folder: folder for folder in replicas}, saved[0].shape if saved else TreeShape())
+    return MerkleForest.together([*saved, current]).findings()
 
 
 if __name__ == "__main__":

@@ -3,14 +3,20 @@
 The leaves of an archive's tree are its records. A node of level 0 hashes the records that start in one range of
 offsets, and every higher node hashes ``fanout`` nodes below it, in order. Equal roots prove two copies equal.
 Where they differ, only the children of differing nodes are compared, down to the damaged records.
+
+Trees can be saved. A later audit then compares files with what they once were, or with a replica at another site,
+without reading that replica again.
 """
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.filesystem import Location
 from tablewright.functions.columns import text_array
 from tablewright.llm.warc import read_records
 from tablewright.operators.joins import Lookup
@@ -38,6 +44,7 @@ class MerkleForest:
     replicas: Sequence[str]
     records: DataFrame
     levels: Sequence[DataFrame]
+    shape: TreeShape
 
     @classmethod
     def of(cls, spark: SparkSession, folders: Mapping[str, str], shape: TreeShape = TreeShape()) -> "MerkleForest":
@@ -53,7 +60,38 @@ class MerkleForest:
             parent = F.floor(F.col("node") / shape.fanout) if level < shape.height - 1 else F.lit(0).cast("long")
             below = checkpoint(_hash_children(below, level).withColumn("parent", parent))
             levels.append(below)
-        return cls(list(folders), records, levels)
+        return cls(list(folders), records, levels, shape)
+
+    @classmethod
+    def together(cls, forests: Sequence["MerkleForest"]) -> "MerkleForest":
+        """The replicas of all the forests, in order. They must have one shape and different names."""
+        replicas = [name for forest in forests for name in forest.replicas]
+        if len({forest.shape for forest in forests}) != 1:
+            raise ValueError("only trees of one shape can be compared")
+        if len(set(replicas)) < len(replicas):
+            raise ValueError(f"replicas need different names, but are called {replicas}")
+        earlier = list(accumulate((len(forest.replicas) for forest in forests), initial=0))
+        records, *levels = (
+            union_all(table.withColumn("replica", F.col("replica") + skip) for table, skip in zip(tables, earlier))
+            for tables in zip(*([forest.records, *forest.levels] for forest in forests))
+        )
+        return cls(replicas, records, levels, forests[0].shape)
+
+    def save(self, folder: str) -> None:
+        """Write to a new folder. The manifest comes last, so an interrupted save cannot be loaded."""
+        self.records.write.parquet(f"{folder}/records")
+        for level, nodes in enumerate(self.levels):
+            nodes.write.parquet(f"{folder}/level{level}")
+        manifest = {"replicas": list(self.replicas), "shape": asdict(self.shape)}
+        Location(self.records.sparkSession, f"{folder}/manifest.json").write_text(json.dumps(manifest, indent=2))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "MerkleForest":
+        """The trees that were saved in the folder."""
+        manifest = json.loads(Location(spark, f"{folder}/manifest.json").read_text())
+        shape = TreeShape(**manifest["shape"])
+        levels = [spark.read.parquet(f"{folder}/level{level}") for level in range(shape.height + 1)]
+        return cls(manifest["replicas"], spark.read.parquet(f"{folder}/records"), levels, shape)
 
     def roots(self) -> DataFrame:
         """``replica``, ``archive`` and ``digest``: all that a site has to send to have its copy confirmed."""

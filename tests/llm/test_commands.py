@@ -16,3 +16,15 @@ def test_replicas_are_audited(spark, tmp_path):
     main(["audit", *(str(tmp_path / name) for name in ("east", "west", "findings"))])
     findings = spark.read.parquet(str(tmp_path / "findings")).select("archive", "replica", "status")
     assert rows_of(findings) == [("a.warc", str(tmp_path / "west"), "corrupt")]
+
+
+def test_a_replica_is_audited_against_its_own_seal(spark, tmp_path):
+    replica, trees, findings = (tmp_path / name for name in ("replica", "trees", "findings"))
+    replica.mkdir()
+    # A made-up record, which is then changed in place.
+    (replica / "a.warc").write_text("WARC/1.1\r\nWARC-Record-ID: <1>\r\n\r\nsound\r\n\r\n")
+    main(["seal", str(replica), str(trees)])
+    (replica / "a.warc").write_text("WARC/1.1\r\nWARC-Record-ID: <1>\r\n\r\nwound\r\n\r\n")
+    main(["audit", "--sealed", str(trees), str(replica), str(findings)])
+    found = spark.read.parquet(str(findings)).select("replica", "status", "good_replica")
+    assert rows_of(found) == [(str(replica), "corrupt", str(trees))]

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+from dataclasses import replace
 from itertools import accumulate
 from pathlib import Path
 
@@ -112,3 +113,16 @@ def test_no_pages_give_no_findings(spark, frame, tmp_path):
     for folder in folders.values():
         write_archives(page_records(frame(PAGES, []), "2024-01-01T00:00:00Z"), folder)
     assert rows_of(audit_replicas(spark, folders)) == []
+
+
+def test_saved_trees_locate_damage_that_all_replicas_share(spark, replicas, tmp_path):
+    damaged = {"a": flipped(OFFSETS[62] - 20)}
+    folders = replicas(then={"a": SOUND}, east=damaged, west=damaged)
+    MerkleForest.of(spark, {"then": folders.pop("then")}, SMALL_TREES).save(str(tmp_path / "trees"))
+    saved, current = MerkleForest.load(spark, str(tmp_path / "trees")), MerkleForest.of(spark, folders, SMALL_TREES)
+    findings = MerkleForest.together([saved, current]).findings().select("replica", "status", "offset", "good_replica")
+    assert rows_of(findings) == [(replica, "corrupt", OFFSETS[61], "then") for replica in ("east", "west")]
+    with pytest.raises(ValueError, match="different names"):
+        MerkleForest.together([saved, saved])
+    with pytest.raises(ValueError, match="one shape"):
+        MerkleForest.together([saved, replace(current, shape=TreeShape())])
