@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import number_array, quoted
 from tablewright.functions.missing import nan_to_null
-from tablewright.runtime import in_few_partitions
 
 # These two bound the size of every histogram, whatever the number of rows.
 _BINS_PER_DOUBLING = 64
@@ -66,15 +65,24 @@ def value_totals(bins: Sequence[Bin], columns: Sequence[str]) -> dict[str, int]:
     return {name: sum(each.size for each in bins if each.column == name) for name in columns}
 
 
+def estimated_values_at(
+    df: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float
+) -> list[list[float]]:
+    """For each column, a known value at each share, its rank off by at most ``rank_error``; none if it has no values.
+
+    Takes one scan. The partitions' sketches are merged in a tree, so no task gets them all.
+    """
+    values = df.select(*(F.col(name).cast("double").alias(f"value{slot}") for slot, name in enumerate(columns)))
+    return values.approxQuantile(values.columns, list(shares), rank_error)
+
+
 def estimated_cuts(df: DataFrame, columns: Sequence[str], parts: int) -> list[list[float]]:
     """For each column, sorted values that cut its known values into ``parts``, each off by at most half a part.
 
     Ties give fewer cuts, and a column without values none.
     """
-    shares = number_array(part / parts for part in range(1, parts))
-    sketches = (F.percentile_approx(F.col(name).cast("double"), shares, 4 * parts) for name in columns)
-    [estimates] = in_few_partitions(nan_to_null(df)).agg(F.array(*sketches)).first()
-    return [sorted(set(cuts or ())) for cuts in estimates]
+    shares = [part / parts for part in range(1, parts)]
+    return [sorted(set(cuts)) for cuts in estimated_values_at(df, columns, shares, 1 / (4 * parts))]
 
 
 def with_range_index(df: DataFrame, value: Column, cuts: Sequence[float], name: str) -> DataFrame:

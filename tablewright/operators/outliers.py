@@ -4,7 +4,7 @@ Fences are inclusive, and a missing value is outside them.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import all_of, double, number_array
 from tablewright.functions.missing import nan_to_null
+from tablewright.operators.binning import estimated_values_at
 from tablewright.operators.joins import Lookup
-from tablewright.operators.quantiles import estimated_quantiles, exact_quantiles, frequencies, grouped_quantiles
+from tablewright.operators.quantiles import exact_quantiles, frequencies, grouped_quantiles
 from tablewright.operators.reshape import aggregate_per_column
-from tablewright.runtime import in_few_partitions
 
 FACTOR = 1.5
 _HINGES = {"q1": 0.25, "q3": 0.75}
@@ -68,25 +68,26 @@ def fit_fences(
     return fences
 
 
+def estimate_fences(
+    df: DataFrame, columns: Sequence[str], factor: float = FACTOR, rank_error: float = 0.001
+) -> dict[str, Fences]:
+    """Like ``fit_fences``, in a single scan and with quartiles that may be off by ``rank_error``."""
+    # The sketch gets half the allowed error, which leaves room for rounding ranks to whole rows.
+    estimates = zip(columns, estimated_values_at(df, columns, list(_HINGES.values()), rank_error / 2))
+    return {name: Fences(*hinges, *_limits(*hinges, factor)) if hinges else Fences() for name, hinges in estimates}
+
+
 def estimated_fence_report(
     df: DataFrame, columns: Sequence[str], factor: float = FACTOR, rank_error: float = 0.001
 ) -> DataFrame:
-    """One row per column with quartiles and fences estimated in a single scan."""
+    """One row per column with its exact number of values, and the quartiles and fences of ``estimate_fences``."""
+    fences = estimate_fences(df, columns, factor, rank_error)
 
     def measures(name: str) -> dict[str, Column]:
-        hinges = estimated_quantiles(F.col(name).cast("double"), _HINGES, rank_error)
-        lower, upper = _limits(hinges["q1"], hinges["q3"], factor)
-        return {"n": F.count(name), **hinges, "lower_fence": lower, "upper_fence": upper}
+        estimates = zip([*_HINGES, "lower_fence", "upper_fence"], map(double, astuple(fences[name])))
+        return {"n": F.count(name), **dict(estimates)}
 
-    return aggregate_per_column(in_few_partitions(nan_to_null(df)), columns, measures)
-
-
-def estimate_fences(
-    df: DataFrame, columns: Sequence[str], factor: float = FACTOR, rank_error: float = 0.001
-) -> dict[str, Fences]:
-    """Like ``fit_fences``, in a single scan and with quartiles that may be off by ``rank_error``."""
-    report = estimated_fence_report(df, columns, factor, rank_error).collect()
-    return {row.column_name: Fences(row.q1, row.q3, row.lower_fence, row.upper_fence) for row in report}
+    return aggregate_per_column(nan_to_null(df), columns, measures)
 
 
 def within(fences: Mapping[str, Fences]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import kind_of, quoted, text_array
 from tablewright.functions.missing import nan_to_null
 from tablewright.operators.reshape import aggregate_per_column, constant_rows, stack, union_all
-from tablewright.runtime import in_few_partitions
+from tablewright.runtime import task_count
 from tablewright.schemas import LONG, TEXT, schema_of
 
 
@@ -89,10 +89,18 @@ def estimated_distinct_counts(df: DataFrame, columns: Sequence[str], precision:
     # The sketch is fed hashes, because it takes few types and ignores empty text.
     hashed = (f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, columns))
 
-    def measures(name: str) -> dict[str, Column]:
-        hashes = F.col(name)
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashes, precision))
-        at_least = F.when(F.min(hashes) < F.max(hashes), 2).otherwise(0)
-        return {"known": F.count(hashes), "distinct_estimate": F.greatest(estimate, at_least)}
+    def summary(name: str) -> Column:
+        parts = {"known": F.count, "low": F.min, "high": F.max}
+        sketch = F.hll_sketch_agg(name, precision).alias("sketch")
+        return F.struct(sketch, *(total(name).alias(part) for part, total in parts.items())).alias(name)
 
-    return aggregate_per_column(in_few_partitions(nan_to_null(df).selectExpr(*hashed)), columns, measures)
+    def measures(name: str) -> dict[str, Column]:
+        share = F.col(name)
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(share.sketch))
+        at_least = F.when(F.min(share.low) < F.max(share.high), 2).otherwise(0)
+        return {"known": F.zeroifnull(F.sum(share.known)), "distinct_estimate": F.greatest(estimate, at_least)}
+
+    # Sketches are merged in two steps, so that no task gets one from every partition of the scan.
+    merger = (F.spark_partition_id() % task_count(df.sparkSession)).alias("_merger")
+    summaries = nan_to_null(df).select(merger, *map(F.expr, hashed)).groupBy("_merger").agg(*map(summary, columns))
+    return aggregate_per_column(summaries, columns, measures)

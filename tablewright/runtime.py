@@ -61,14 +61,6 @@ def block_count(spark: SparkSession) -> int:
     return BLOCKS_PER_TASK * task_count(spark)
 
 
-def in_few_partitions(df: DataFrame) -> DataFrame:
-    """At most ``task_count`` partitions, without a shuffle.
-
-    Every partition contributes a sketch or histogram of its own to be merged, so there should not be too many.
-    """
-    return df.coalesce(task_count(df.sparkSession))
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

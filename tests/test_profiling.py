@@ -48,3 +48,10 @@ def test_amount_quartile_estimates_are_within_one_percent_in_rank(spark, awkward
     for country, _, _, *quartiles, _ in report:
         for share, estimate in zip((0.25, 0.5, 0.75), quartiles):
             assert_rank_error(amounts[country], share, estimate, 0.01)
+
+
+def test_distinct_estimates_merge_over_many_partitions_and_over_none(spark):
+    rows = spark.range(0, 60_000, numPartitions=40).selectExpr("string(id % 20000) AS word")
+    [(_, known, estimate)] = rows_of(estimated_distinct_counts(rows, ["word"]))
+    assert known == 60_000 and abs(estimate - 20_000) < 600
+    assert rows_of(estimated_distinct_counts(rows.filter("word = 'none'"), ["word"])) == [("word", 0, 0)]

@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import pytest
 
+from tablewright.operators.binning import estimated_values_at
 from tablewright.operators.distributions import (
     describe_dates,
     describe_groups,
@@ -96,3 +97,9 @@ def test_histogram_closes_its_last_bin_and_widens_a_constant(frame):
         ("x", 1, 5, 2.0, 4.0, 1),
         ("x", 4, 5, 8.0, 10.0, 1),
     ]
+
+
+def test_estimates_keep_their_rank_error_over_many_partitions(spark):
+    rows = spark.range(0, 100_000, numPartitions=50).selectExpr("id * 7919 % 100000 AS x", "double('NaN') AS none")
+    estimates, none = estimated_values_at(rows, ["x", "none"], [0.25, 0.75], 0.001)
+    assert estimates == pytest.approx([24_999, 74_999], abs=100) and none == []
