@@ -1,17 +1,18 @@
 """Log-odds of words under a Dirichlet prior, and the passages in which they add up."""
 
 import math
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablewright.llm.segments import maximal_segments
 from tablewright.llm.texts import decoded, map_texts
+from tablewright.llm.words import WORD, numbered_words
 from tablewright.operators.reshape import as_rows
 from tablewright.runtime import checkpoint
 
@@ -19,8 +20,6 @@ from tablewright.runtime import checkpoint
 STEM_LENGTHS = (4, 5, 6, 7)
 SEGMENTS_TYPE = "tokens long, segments array<struct<start long, end long, log_odds double>>"
 
-_WORD = re.compile(r"\w+")
-
 
 @dataclass(frozen=True)
 class Evidence:
@@ -52,16 +51,24 @@ class Lexicon:
 
     def segments(self, texts: Sequence[bytes]) -> list[tuple]:
         """For each text, a value of ``SEGMENTS_TYPE``: all maximal-scoring passages, located in code points."""
-        texts = [decoded(text) for text in texts]
-        words = [_WORD.findall(text) for text in texts]
-        known = {word: self.log_odds(word.lower()) for word in set(chain.from_iterable(words))}
+        vocabulary, numbered = numbered_words(texts)
+        log_odds = self._log_odds_of_all(vocabulary)
         results = []
-        for text, tokens in zip(texts, words):
-            found = maximal_segments(np.fromiter(map(known.__getitem__, tokens), float, len(tokens)))
-            spans = [match.span() for match in _WORD.finditer(text)] if found else []
+        for text, tokens in zip(texts, numbered):
+            found = maximal_segments(log_odds[tokens])
+            spans = [match.span() for match in WORD.finditer(decoded(text))] if found else []
             results.append((len(tokens), [(spans[start][0], spans[end - 1][1], score) for start, end, score in found]))
         return results
 
+    def _log_odds_of_all(self, words: pa.StringArray) -> np.ndarray:
+        """Only a word that begins like an entry can differ from the background, so only those are looked up."""
+        shortest = min(STEM_LENGTHS)
+        beginnings = pa.array({form[:shortest] for form in (*self.words, *self.stems)}, pa.string())
+        similar = np.flatnonzero(pc.is_in(pc.utf8_slice_codeunits(words, 0, shortest), beginnings))
+        log_odds = np.full(len(words), self.background, float)
+        log_odds[similar] = [self.log_odds(word) for word in words.take(similar).to_pylist()]
+        return log_odds
+
 
 def fit_lexicons(examples: DataFrame, subsets: Sequence[Column], evidence: Evidence) -> list[Lexicon]:
     """One lexicon for each subset of the ``examples`` (``text``, ``label``), from one pass over them.
@@ -70,7 +77,7 @@ def fit_lexicons(examples: DataFrame, subsets: Sequence[Column], evidence: Evide
     stem gets no credit for its strongest word. Only telling entries are collected.
     """
     distinct = map_texts(
-        lambda texts: [list({word.lower() for word in set(_WORD.findall(decoded(text)))}) for text in texts],
+        lambda texts: [list({word.lower() for word in set(WORD.findall(decoded(text)))}) for text in texts],
         "array<string>",
     )
     names = [(f"positive{index}", f"negative{index}") for index in range(len(subsets))]
