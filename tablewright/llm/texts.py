@@ -5,13 +5,14 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # Split into words, text takes some thirty times its size in Python objects.
 SLICE_BYTES = 2**21
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_bytes() -> Column:
@@ -29,8 +30,18 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_bytes()).alias("text_hash"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python about ``SLICE_BYTES`` at a time, unless it was given a size of its own.
+
+    By default a batch holds up to 64 MiB, and every running task buffers it several times outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def map_texts(function: Callable[[list[bytes]], Sequence], result_type: str) -> Column:
     """One value of ``result_type`` per document. ``function`` gets about ``SLICE_BYTES`` of whole texts at a time."""
+    prefer_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -43,7 +54,8 @@ def map_texts(function: Callable[[list[bytes]], Sequence], result_type: str) ->
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    slice_numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
+    sizes = pc.binary_length(texts).to_numpy()
+    slice_numbers = (np.cumsum(sizes) - sizes) // SLICE_BYTES
     starts = np.unique(slice_numbers, return_index=True)[1].tolist()
     for start, end in zip(starts, [*starts[1:], len(texts)]):
         yield texts[start:end]
