@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tablewright.llm.min_slack import Filling, plan_cuts, plan_fillings
 from tablewright.llm.texts import map_texts
-from tablewright.llm.tokenizing import ID_BYTES, encode_texts
+from tablewright.llm.tokenizing import ID_BYTES, TextEncoder
 from tablewright.runtime import checkpoint, materialize, task_count
 
 WINDOW = 4096
@@ -110,16 +110,18 @@ def _windows_and_remainders(docs: DataFrame, tokenizer_file: Path, window: int,
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A Python worker keeps its copy of a broadcast from task to task, and with it the words that it has tokenized.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
     ending, step = end_id.to_bytes(ID_BYTES, "little"), window * ID_BYTES
 
     def cut(ids: bytes) -> tuple[int, list[bytes]]:
         return len(ids) // ID_BYTES, [ids[start : start + step] for start in range(0, len(ids), step)]
 
-    tokenized = map_texts(
-        lambda texts: [cut(ids + ending) for ids in encode_texts(texts, *shared.value)],
-        "doc_tokens long, pieces array<binary>",
-    )
+    def encode_and_cut(texts: list[bytes]) -> list[tuple]:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["tokenizer"])
+        return [cut(ids + ending) for ids in shared.value["encoder"].encode(texts)]
+
+    tokenized = map_texts(encode_and_cut, "doc_tokens long, pieces array<binary>")
     pieces = docs.select(F.col("doc_id").cast("long"), tokenized.alias("cut"))
     pieces = pieces.select("doc_id", "cut.doc_tokens", F.posexplode_outer("cut.pieces").alias("index", "ids"))
     start = F.col("index").cast("long") * window

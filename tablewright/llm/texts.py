@@ -49,6 +49,9 @@ def map_texts(function: Callable[[list[bytes]], Sequence], result_type: str) ->
         for batch in batches:
             for texts in _slices(batch):
                 yield pa.array(function(texts.to_pylist()), arrow_type)
+        # The worker outlives the task, and would otherwise sit on its freed memory while the JVM shuffles.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return F.arrow_udf(over_texts, spark_type)(text_bytes())
 

@@ -13,11 +13,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-# About 100 MB in each Python worker.
-MAX_REMEMBERED_WORDS = 500_000
+# Room for some 700,000 words in each Python worker.
+MAX_REMEMBERED_BYTES = 24 * 2**20
 
+_MAX_CHUNKS = 256
 _WORDS_PER_CALL = 256
-_STOPS = b".,"
+_STOPS = ".,"
+_WORD_IDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _PROBE = f"One two,  3\tfour's\nfünf \r\n{string.ascii_letters}. Six..."
 
 
@@ -26,45 +28,61 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
-def encode_texts(texts: Sequence[bytes], tokenizer: Tokenizer, remembered: dict[bytes, bytes]) -> list[bytes]:
-    """Each text's ids without added special tokens, as little-endian unsigned 32-bit numbers.
+class TextEncoder:
+    """Gives texts their ids without added special tokens, as little-endian unsigned 32-bit numbers.
 
     If a probe shows that the vocabulary ignores white space and case, a text's ids are those of its words. Only words
-    that are not yet ``remembered`` are then tokenized, which is several times faster.
+    that are not yet ``remembered`` are then tokenized, which is several times faster. Frequent words are met early,
+    so nothing more is remembered once ``max_bytes`` are used.
     """
-    if _word_by_word([_PROBE.encode()], tokenizer, {}) == [_encode_whole(tokenizer, _PROBE)]:
-        return _word_by_word(texts, tokenizer, remembered)
-    return [_encode_whole(tokenizer, text.decode(errors="replace")) for text in texts]
-
-
-def _word_by_word(texts: Sequence[bytes], tokenizer: Tokenizer, remembered: dict[bytes, bytes]) -> list[bytes]:
-    # Frequent words were seen early, so the latest ones go.
-    while len(remembered) > MAX_REMEMBERED_WORDS:
-        remembered.popitem()
-    by_text = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-    words = by_text.values.view(pa.binary()).dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    _learn([word for word in distinct if word not in remembered], tokenizer, remembered)
-    ids = pa.array(map(remembered.__getitem__, distinct), pa.binary(), size=len(distinct)).take(words.indices)
-    return pc.binary_join(pa.ListArray.from_arrays(by_text.offsets, ids), b"").to_pylist()
-
-
-def _learn(words: Sequence[bytes], tokenizer: Tokenizer, remembered: dict[bytes, bytes]) -> None:
-    """Plain letters, perhaps before a full stop or comma, need no normalising or splitting, which cost the most."""
-    tokenize, others = tokenizer.model.tokenize, []
-    for word in words:
-        letters = word.rstrip(_STOPS).lower()
-        if not letters.isalpha():
-            others.append(word)
-            continue
-        stops = word[len(letters) :]
-        for part in (letters, stops):
-            if part not in remembered:
-                remembered[part] = _packed([token.id for token in tokenize(part.decode())])
-        remembered[word] = remembered[letters] + remembered[stops]
+
+    def __init__(self, tokenizer: Tokenizer, max_bytes: int = MAX_REMEMBERED_BYTES) -> None:
+        self.tokenizer = tokenizer
+        self.max_bytes = max_bytes
+        self.remembered = _WORD_IDS.empty_table()
+        self.goes_by_words = self._word_by_word([_PROBE.encode()]) == [_encode_whole(tokenizer, _PROBE)]
+
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of each whole text."""
+        if self.goes_by_words:
+            return self._word_by_word(texts)
+        return [_encode_whole(self.tokenizer, text.decode(errors="replace")) for text in texts]
+
+    def _word_by_word(self, texts: Sequence[bytes]) -> list[bytes]:
+        by_text = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = by_text.values.dictionary_encode()
+        parts = pa.concat_arrays(_letters_and_stops(words.dictionary)).view(pa.binary()).dictionary_encode()
+        by_part, count = self._ids_of(parts.dictionary).take(parts.indices), len(words.dictionary)
+        ids = pc.binary_join_element_wise(by_part[:count], by_part[count:], b"").take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(by_text.offsets, ids), b"").to_pylist()
+
+    def _ids_of(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        known = self.remembered.filter(pc.is_in(self.remembered["word"], words))
+        learnt = _tokenized(self.tokenizer, words.filter(pc.invert(pc.is_in(words, known["word"]))).to_pylist())
+        if len(learnt) and self.remembered.nbytes + learnt.nbytes <= self.max_bytes:
+            self.remembered = pa.concat_tables([self.remembered, learnt])
+        if self.remembered["word"].num_chunks > _MAX_CHUNKS:
+            self.remembered = self.remembered.combine_chunks()
+        found = pa.concat_tables([known, learnt])
+        return found["ids"].take(pc.index_in(words, found["word"])).combine_chunks()
+
+
+def _letters_and_stops(words: pa.StringArray) -> list[pa.StringArray]:
+    """Part words like ``Stop.`` into lower-cased letters and closing punctuation. All others stay whole."""
+    letters = pc.ascii_lower(pc.ascii_rtrim(words, _STOPS))
+    plain = pc.ascii_is_alpha(letters)
+    return [pc.if_else(plain, letters, words), pc.if_else(plain, pc.ascii_ltrim(words, string.ascii_letters), "")]
+
+
+def _tokenized(tokenizer: Tokenizer, words: Sequence[bytes]) -> pa.Table:
+    """Plain lower-case letters need no normalising or splitting, which cost the most."""
+    plain, others = [word for word in words if word.isalpha()], [word for word in words if not word.isalpha()]
+    tokenize = tokenizer.model.tokenize
+    ids = [_packed([token.id for token in tokenize(word.decode())]) for word in plain]
     for start in range(0, len(others), _WORDS_PER_CALL):
         some = others[start : start + _WORDS_PER_CALL]
-        remembered.update(zip(some, _encode_words(tokenizer, [word.decode(errors="replace") for word in some])))
+        ids += _encode_words(tokenizer, [word.decode(errors="replace") for word in some])
+    return pa.table([plain + others, ids], schema=_WORD_IDS)
 
 
 def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> list[bytes]:

@@ -8,10 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tablewright.llm import tokenizing
 from tablewright.llm.min_slack import fullest_subset, plan_cuts, plan_fillings
 from tablewright.llm.packing import assemble_sequences, pack_documents, place_pieces
-from tablewright.llm.tokenizing import encode_texts, vocabulary_file
+from tablewright.llm.tokenizing import TextEncoder, vocabulary_file
 from tests.llm.brute_force import TOKENIZER, VOCABULARY, packed_ids, sequence_lengths
 from tests.llm.documents import awkward_texts, in_order, prose
 from tests.support import make_frame, rows_of
@@ -70,20 +69,31 @@ def test_copies_just_over_half_a_window_are_cut_rather_than_padded(documents):
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.lists(TRICKY | st.characters(codec="utf-8")).map("".join)))
 def test_tokenizing_word_by_word_changes_no_id(texts):
-    assert encode_texts([text.encode() for text in texts], TOKENIZER, {}) == [packed_ids(text) for text in texts]
+    assert TextEncoder(TOKENIZER).encode([text.encode() for text in texts]) == [packed_ids(text) for text in texts]
 
 
 def test_a_vocabulary_that_encodes_white_space_gets_whole_texts():
     tokenizer, text = Tokenizer.from_file(str(vocabulary_file("byte_bpe_50k.json"))), prose(0, 30)
-    assert encode_texts([text.encode()], tokenizer, {}) == [packed_ids(text, tokenizer)]
+    assert TextEncoder(tokenizer).encode([text.encode()]) == [packed_ids(text, tokenizer)]
 
 
-def test_remembered_words_are_bounded(monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 200)
-    remembered = {}
-    for text in (prose(seed, 40) for seed in range(50)):
-        assert encode_texts([text.encode()], TOKENIZER, remembered) == [packed_ids(text)]
-    assert len(remembered) < 250
+def test_remembered_words_are_bounded_in_bytes_however_long_they_are():
+    encoder = TextEncoder(TOKENIZER, max_bytes=4000)
+    for text in ["漢字" * 1000, *(prose(seed, 40) for seed in range(50))]:
+        assert encoder.encode([text.encode()]) == [packed_ids(text)]
+    assert 3000 < encoder.remembered.nbytes <= 4000 and len(encoder.remembered) < 250
+
+
+def test_spellings_of_a_word_share_one_entry():
+    encoder, text = TextEncoder(TOKENIZER), "Lantern lantern, LANTERN. lantern.,. ., ,"
+    assert encoder.encode([text.encode()]) == [packed_ids(text)]
+    assert [word for word in encoder.remembered["word"].to_pylist() if b"lantern" in word.lower()] == [b"lantern"]
+
+
+def test_bytes_that_are_not_utf8_are_tokenized_as_replacement_characters():
+    # Corrupted on purpose for this test.
+    text = b"Ab\xff. \xc3 plain, \xe2\x82"
+    assert TextEncoder(TOKENIZER).encode([text]) == [packed_ids(text.decode(errors="replace"))]
 
 
 def test_every_id_of_awkward_rows_lies_in_one_piece(awkward):
