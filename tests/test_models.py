@@ -9,6 +9,7 @@ from itertools import pairwise
 from statistics import mean
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from tablewright.ml.classifier import BoostedClassifier, BoostedModel, Boosting
 from tablewright.ml.features import FeatureEncoding
@@ -154,6 +155,31 @@ def test_folds_learn_the_signal_rather_than_unique_names_and_report_their_timing
     assert result.fit_seconds > 0 and result.score_seconds > 0 and "mean fitting time" in caplog.text
 
 
+def test_folds_that_do_not_fit_the_cache_together_grow_their_trees_in_turn(classifier, planted, monkeypatch):
+    fit, events = GBTClassifier.fit, []
+
+    def watched_fit(trees, examples):
+        events.append("start")
+        model = fit(trees, examples)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(GBTClassifier, "fit", watched_fit)
+    monkeypatch.setattr("tablewright.runtime.cache_capacity", lambda spark: 1_000, raising=False)
+    assert min(cross_validate(classifier, planted, Ascending("key"), folds=3).means()) > 0.8
+    assert events == ["start", "end"] * 3
+
+
+def test_two_valued_text_is_not_sorted_with_the_training_rows(planted):
+    prepared = Preparation.fit(planted, ["name", "answer"], ["x"], "label").prepare_training_rows(
+        planted, Ascending("key")
+    )
+    step = prepared.select(FEATURES)._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() != "RepartitionByExpression":
+        step = step.children().head()
+    assert {"name", "answer"}.intersection(step.schema().fieldNames()) == {"name"}
+
+
 def test_the_trees_get_the_encodings_of_the_filled_rows(planted):
     rows = planted.selectExpr("*", "if(key % 9 = 0, NULL, answer) AS gappy", "nullif(string(key % 7), '0') AS day")
     text, order = ["gappy", "day", "none"], Ascending("key")
