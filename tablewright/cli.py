@@ -1,4 +1,4 @@
-"""The command line: one command per job. A location is a folder or a jdbc: address."""
+"""The command line: one command per job. A location is a folder, or a jdbc: or sqlite: address."""
 
 import argparse
 import json

@@ -48,6 +48,12 @@ def database(spark):
     return open_store(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
 
+@pytest.fixture
+def sqlite(spark, tmp_path):
+    """A new database file, whose name needs escaping in an address."""
+    return open_store(spark, f"sqlite:{tmp_path}/my tables #1?.db")
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

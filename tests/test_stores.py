@@ -1,4 +1,4 @@
-"""Folders and databases behave alike. The database is embedded Derby, which needs no server."""
+"""Folders and databases behave alike. The databases are embedded Derby and SQLite, which need no server."""
 
 import sqlite3
 from contextlib import closing
@@ -21,9 +21,9 @@ from tests.support import NAN, assert_same_rows, rows_of, run_sql, write_table
 ITEMS = Table("items", schema_of(id=LONG, key=TEXT, x=DOUBLE, at=TIMESTAMP, note=TEXT), "key", True, "id")
 
 
-@pytest.fixture(params=["folder", "database"])
+@pytest.fixture(params=["folder", "database", "sqlite"])
 def store(request, spark, tmp_path):
-    return Folder(spark, str(tmp_path)) if request.param == "folder" else request.getfixturevalue("database")
+    return Folder(spark, str(tmp_path)) if request.param == "folder" else request.getfixturevalue(request.param)
 
 
 def test_upserts_keep_values_ids_and_unsupplied_columns(store, frame):
