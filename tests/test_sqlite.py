@@ -6,6 +6,7 @@ from contextlib import closing
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tablewright.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, Table, schema_of
@@ -78,3 +79,16 @@ def test_rows_staged_twice_are_loaded_once_and_get_positive_ids(sqlite, frame, m
     monkeypatch.setattr(sqlite, "append", lambda table, rows: append(table, rows.union(rows)))
     sqlite.upsert(NOTES, frame("key string", [("a ",)]))
     assert rows_of(sqlite.read(NOTES)) == [(-7, "a"), (1, "a ")]
+
+
+@pytest.mark.parametrize("table", [NOTES, Table(NOTES.name, NOTES.schema)], ids=["unique key", "no key"])
+def test_tasks_that_run_again_after_their_commit_append_nothing_more(sqlite, frame, monkeypatch, table):
+    rows, save = frame(table.schema, [(each, str(each)) for each in range(20)]), DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: [save(writer) for _ in range(2)])
+    sqlite.create(table)
+    for half in ("id < 10", "id >= 10"):
+        sqlite.append(table, rows.filter(half))
+    assert rows_of(sqlite.read(table)) == rows_of(rows)
+    with closing(sqlite3.connect(sqlite.path)) as connection:
+        names = connection.execute("SELECT DISTINCT tbl_name FROM sqlite_master WHERE name NOT LIKE 'sqlite%'")
+        assert names.fetchall() == [(table.name,)]
