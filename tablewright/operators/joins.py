Resolve a batch's country names once (stream_project_load)

Symptom: With lookups too large to broadcast, every batch was scanned and joined to the code register again just to pick buckets and hot keys, and two actions raced to read its files.
Evidence: On 0.08 GB, stream_project_load read 8,078,813 rows in 240 stages, with 35 scans of cached batches and 18 sort-merge joins; it shuffled 733 MB and took 1,671 CPU seconds a GB.
Fix: Count and resolve the batch's distinct names once, and take buckets, hot keys and each record's code from them. Rejected rows are written before the load rather than beside it, so the files are read once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1423 -> 1386 s, shuffle 5.31 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 16.79 -> 7.38 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7084 -> 5424 s, shuffle 45.81 -> 40.48 GB, spill 3.94 -> 4.50 GB, read 189.77 -> 41.34 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1449 -> 1316 s, shuffle 5.21 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 12.66 -> 7.17 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -53,6 +53,11 @@ class Lookup:
             return _join(rows, F.broadcast(self.table), self.keys, "left", nulls_match=True)
         return balanced_left_join(rows, [self.table], self.keys, nulls_match=True, skewed_like=skewed_like)
 
+    def attach_to_distinct(self, rows: DataFrame) -> DataFrame:
+        """Like ``attach``, for rows that hardly repeat a key, so that there are no hot keys to search for."""
+        table = F.broadcast(self.table) if self.fits_broadcast else self.table
+        return _join(rows, table, self.keys, "left", nulls_match=True)
+
     def narrowed_to(self, rows: DataFrame) -> "Lookup":
         """The entries that a small batch needs, so that a large table is scanned but not shuffled for it."""
         if self.fits_broadcast:

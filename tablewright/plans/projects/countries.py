@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import first_token
 from tablewright.operators.joins import Lookup
+from tablewright.operators.keys import STANDS_FOR
 from tablewright.plans.projects.inputs import ProjectInputs
-from tablewright.runtime import concurrently
+from tablewright.runtime import checkpoint, concurrently
 from tablewright.schemas import COUNTRY_CODES, PROJECTS
 from tablewright.sources.lookup_documents import NON_COUNTRIES, OVERRIDES, lookup_entries, report_unusable_documents
 
@@ -55,13 +56,22 @@ class CountryDirectory:
         )
         return cls(listed, register)
 
-    def resolve(self, rows: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.listed.fits_broadcast and self.register.fits_broadcast
+
+    def resolve(self, rows: DataFrame, skewed_like: DataFrame | None = None, is_distinct: bool = False) -> DataFrame:
         """For ``countryname``, add ``countrycode`` (``''`` if there is none), ``matched_by`` and ``is_region``.
 
-        If hot names have to be found, that is done in ``skewed_like``, and by default in the rows.
+        If hot names have to be found, that is done in ``skewed_like``, and by default in the rows. There are
+        none to find if each row's name ``is_distinct``.
         """
-        counted = with_spelling(rows if skewed_like is None else skewed_like)
-        found = self.register.attach(self.listed.attach(with_spelling(rows), counted), counted)
+        spelt = with_spelling(rows)
+        if is_distinct:
+            found = self.register.attach_to_distinct(self.listed.attach_to_distinct(spelt))
+        else:
+            counted = spelt if skewed_like is None else with_spelling(skewed_like)
+            found = self.register.attach(self.listed.attach(spelt, counted), counted)
         override, registered = F.col("override"), F.col("registered")
         matched_by = F.when(override.isNotNull(), "override").when(registered.isNotNull(), "register").otherwise("none")
         return found.select(
@@ -71,6 +81,10 @@ class CountryDirectory:
             F.coalesce("is_region", F.lit(False)).alias("is_region"),
         )
 
+    def resolve_usage(self, usage: DataFrame) -> DataFrame:
+        """The rows of ``name_usage``, resolved once. They tell which names and codes are needed, and which are hot."""
+        return checkpoint(self.resolve(usage.withColumnRenamed("project_rows", STANDS_FOR), is_distinct=True))
+
 
 def name_usage(projects: DataFrame) -> DataFrame:
     """Each ``countryname`` that leads a project's list of countries, with its number of ``project_rows``."""

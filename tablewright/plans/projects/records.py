@@ -8,6 +8,7 @@ from tablewright.functions.missing import label_if_present, label_unless, sentin
 from tablewright.functions.text import first_token, parse_amount, strip_prefix, strip_suffix
 from tablewright.ml.target_encoding import with_ordered_encoding
 from tablewright.operators.distributions import estimate_group_quartiles
+from tablewright.operators.joins import Lookup
 from tablewright.operators.ordering import Ascending
 from tablewright.operators.outliers import grouped_fence_report
 from tablewright.operators.reshape import union_all
@@ -29,14 +30,28 @@ def sector_name(sector: Column) -> Column:
     return strip_prefix(strip_suffix(given, SECTOR_END), RETIRED_SECTOR)
 
 
-def clean_records(projects: DataFrame, countries: CountryDirectory, name_counts: DataFrame | None = None) -> DataFrame:
+def clean_records(
+    projects: DataFrame,
+    countries: CountryDirectory,
+    name_counts: DataFrame | None = None,
+    names: DataFrame | None = None,
+) -> DataFrame:
     """Typed, labelled rows for the projects whose first country is a country with a code. Repeats stay.
 
     The target is 1 for a project with a closing date. A year that is not known is ``''``. ``name_counts``, if the
     names are already counted, spares a pass over the projects to find the hot ones.
+
+    ``names`` are these projects' names from ``resolve_usage``. They stand in for a directory too large to broadcast.
     """
-    named = projects.drop("project_name").withColumn("countryname", first_token(F.col("countryname")))
-    kept = countries.resolve(named, name_counts).filter((F.col("countrycode") != "") & ~F.col("is_region"))
+    name, code = F.col("countryname"), F.col("countrycode")
+    # Rows without a name get no code. They are not counted in ``names``, so a join would send them all to one task.
+    named = projects.drop("project_name").filter(name.isNotNull()).withColumn("countryname", first_token(name))
+    is_country = (code != "") & ~F.col("is_region")
+    if names is None or countries.fits_broadcast:
+        kept = countries.resolve(named, name_counts).filter(is_country)
+    else:
+        codes = Lookup.of(names.filter(is_country).select(name, code), ["countryname"])
+        kept = codes.attach(named, skewed_like=names).filter(code.isNotNull())
     typed = kept.select(
         ROW_INDEX,
         "id",

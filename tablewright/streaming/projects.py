@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import columns_of_kind
-from tablewright.functions.text import first_token
 from tablewright.operators.profiling import blank_counts
-from tablewright.plans.projects.countries import CountryDirectory, with_spelling
+from tablewright.plans.projects.countries import CountryDirectory, name_usage, with_spelling
 from tablewright.plans.projects.dataset import enrich, project_lookups
 from tablewright.plans.projects.inputs import ProjectInputs
 from tablewright.plans.projects.records import clean_records
-from tablewright.runtime import concurrently
+from tablewright.runtime import checkpoint
 from tablewright.schemas import PROJECT_ID, PROJECTS, ROW_INDEX
 from tablewright.streaming.jobs import StreamJob
 from tablewright.streaming.lookups import BatchLookup
@@ -20,7 +19,8 @@ from tablewright.streaming.sinks import AppendTable, LatestTable
 def upsert_project_dataset(projects: DataFrame, inputs: ProjectInputs, path: str) -> StreamJob:
     """Keep each project's latest clean record, enriched. Countries and indicators are read once.
 
-    Records without an id go to the table ``rejected`` below ``path``.
+    Records without an id go to the table ``rejected`` below ``path``. If a lookup is too large to broadcast, a batch's
+    names are counted and resolved once, and they rather than its records decide what to read and which keys are hot.
     """
     table = LatestTable(inputs.spark, path, [PROJECT_ID], ROW_INDEX)
     rejected = AppendTable(inputs.spark, f"{path}/rejected")
@@ -28,13 +28,18 @@ def upsert_project_dataset(projects: DataFrame, inputs: ProjectInputs, path: str
     register, indicators = map(BatchLookup.of, (countries.register, indicators))
 
     def load(batch: DataFrame) -> None:
-        spellings = with_spelling(batch.select(first_token(F.col("countryname")).alias("countryname")))
-        records = clean_records(batch, CountryDirectory(countries.listed, register.for_batch(spellings)))
-        table.upsert(enrich(records, indicators.for_batch(records)))
+        directory, names = countries, None
+        if not (countries.fits_broadcast and indicators.whole.fits_broadcast):
+            usage = checkpoint(name_usage(batch))
+            directory = CountryDirectory(countries.listed, register.for_batch(with_spelling(usage)))
+            names = directory.resolve_usage(usage)
+        records = clean_records(batch, directory, names=names)
+        table.upsert(enrich(records, indicators.for_batch(records if names is None else names), names))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyless = batch.filter(F.col(PROJECTS.key).isNull())
-        concurrently(inputs.spark, lambda: load(batch), lambda: rejected.append(keyless, batch_id))
+        # In turn: started together, both would find the batch not yet cached and read its files.
+        rejected.append(batch.filter(F.col(PROJECTS.key).isNull()), batch_id)
+        load(batch)
 
     return StreamJob(inputs.spark, table.writer(projects, handle), table.read)
 

@@ -8,6 +8,7 @@ import pytest
 
 from tablewright.filesystem import Location
 from tablewright.ml.classifier import Boosting
+from tablewright.operators import joins
 from tablewright.operators.joins import Lookup
 from tablewright.plans.churn.dataset_sql import CUSTOMERS_WITH_ROW_INDEX
 from tablewright.plans.churn.model import fit_churn_model, score_customers
@@ -19,7 +20,7 @@ from tablewright.streaming import churn, churn_sql, projects, projects_sql, sink
 from tablewright.streaming.jobs import read_arrivals
 from tablewright.streaming.lookups import BatchLookup
 from tablewright.streaming.sinks import AppendTable, LatestTable
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, executed_plan, rows_of, run_sql
 
 
 @pytest.fixture
@@ -68,6 +69,26 @@ def test_project_upsert(request, run_stream, session, awkward_folder, output):
     assert_same_rows(rejected.toArrow(), run_sql(awkward_folder, "SELECT * FROM projects WHERE id IS NULL"))
 
 
+def test_a_project_batch_is_not_scanned_again_for_its_keys(
+    run_stream, spark_without_broadcasts, awkward_folder, monkeypatch
+):
+    plans, part_for, rows_per_key = [], BatchLookup.part_for, joins.rows_per_key
+
+    def choose_buckets(lookup, batch):
+        plans.append(executed_plan(batch))
+        return part_for(lookup, batch)
+
+    def count_keys(frames, keys):
+        plans.extend(map(executed_plan, frames))
+        return rows_per_key(frames, keys)
+
+    monkeypatch.setattr(BatchLookup, "part_for", choose_buckets)
+    monkeypatch.setattr(joins, "rows_per_key", count_keys)
+    inputs = ProjectInputs.at(spark_without_broadcasts, awkward_folder)
+    run_stream(PROJECTS, partial(projects.upsert_project_dataset, inputs=inputs), spark_without_broadcasts)
+    assert plans and not any("InMemoryTableScan" in plan for plan in plans)
+
+
 def test_contract_cleaning_keeps_its_rules_across_restarts(run_stream, spark, awkward_folder, tiny_folder):
     sources = (Folder(spark, folder) for folder in (awkward_folder, tiny_folder))
     table = run_stream(CONTRACTS, lambda rows, path: churn.clean_contracts(rows, next(sources), path))
