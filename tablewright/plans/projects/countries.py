@@ -60,18 +60,16 @@ class CountryDirectory:
     def fits_broadcast(self) -> bool:
         return self.listed.fits_broadcast and self.register.fits_broadcast
 
-    def resolve(self, rows: DataFrame, skewed_like: DataFrame | None = None, is_distinct: bool = False) -> DataFrame:
+    def resolve(self, rows: DataFrame, is_distinct: bool = False) -> DataFrame:
         """For ``countryname``, add ``countrycode`` (``''`` if there is none), ``matched_by`` and ``is_region``.
 
-        If hot names have to be found, that is done in ``skewed_like``, and by default in the rows. There are
-        none to find if each row's name ``is_distinct``.
+        A lookup too large to broadcast takes a pass to find hot names, unless each row's name ``is_distinct``.
         """
         spelt = with_spelling(rows)
         if is_distinct:
             found = self.register.attach_to_distinct(self.listed.attach_to_distinct(spelt))
         else:
-            counted = spelt if skewed_like is None else with_spelling(skewed_like)
-            found = self.register.attach(self.listed.attach(spelt, counted), counted)
+            found = self.register.attach(self.listed.attach(spelt), skewed_like=spelt)
         override, registered = F.col("override"), F.col("registered")
         matched_by = F.when(override.isNotNull(), "override").when(registered.isNotNull(), "register").otherwise("none")
         return found.select(

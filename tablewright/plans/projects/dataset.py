@@ -7,14 +7,14 @@ from tablewright.ml.classifier import BoostedClassifier, Boosting
 from tablewright.ml.validation import holdout_predictions
 from tablewright.operators.cleaning import clean
 from tablewright.operators.joins import Lookup
-from tablewright.operators.keys import STANDS_FOR, one_per_key
+from tablewright.operators.keys import one_per_key
 from tablewright.operators.reshape import union_all
 from tablewright.plans.projects.countries import CountryDirectory, name_usage
 from tablewright.plans.projects.indicators import country_series
 from tablewright.plans.projects.inputs import ProjectInputs
 from tablewright.plans.projects.records import clean_records
 from tablewright.plans.runs import Run, RunOptions
-from tablewright.runtime import checkpoint, concurrently, materialize
+from tablewright.runtime import concurrently, materialize
 from tablewright.schemas import (
     FIRST_YEAR,
     INDICATORS,
@@ -48,12 +48,11 @@ def project_lookups(inputs: ProjectInputs) -> tuple[CountryDirectory, Lookup]:
 
 
 def enriched_projects(projects: DataFrame, countries: CountryDirectory, indicators: Lookup) -> DataFrame:
-    """The dataset rows for raw project records. If any join has to look for hot keys, the names are counted once."""
-    names = codes = None
-    if not all(lookup.fits_broadcast for lookup in (countries.listed, countries.register, indicators)):
-        names = checkpoint(name_usage(projects).withColumnRenamed("project_rows", STANDS_FOR))
-        codes = countries.resolve(names)
-    return enrich(clean_records(projects, countries, names), indicators, codes).drop(ROW_INDEX)
+    """The dataset rows for raw project records. If a join has to look for hot keys, the names are resolved once."""
+    names = None
+    if not (countries.fits_broadcast and indicators.fits_broadcast):
+        names = countries.resolve_usage(name_usage(projects))
+    return enrich(clean_records(projects, countries, names), indicators, names).drop(ROW_INDEX)
 
 
 def enrich(records: DataFrame, indicators: Lookup, code_counts: DataFrame | None = None) -> DataFrame:

@@ -30,16 +30,10 @@ def sector_name(sector: Column) -> Column:
     return strip_prefix(strip_suffix(given, SECTOR_END), RETIRED_SECTOR)
 
 
-def clean_records(
-    projects: DataFrame,
-    countries: CountryDirectory,
-    name_counts: DataFrame | None = None,
-    names: DataFrame | None = None,
-) -> DataFrame:
+def clean_records(projects: DataFrame, countries: CountryDirectory, names: DataFrame | None = None) -> DataFrame:
     """Typed, labelled rows for the projects whose first country is a country with a code. Repeats stay.
 
-    The target is 1 for a project with a closing date. A year that is not known is ``''``. ``name_counts``, if the
-    names are already counted, spares a pass over the projects to find the hot ones.
+    The target is 1 for a project with a closing date. A year that is not known is ``''``.
 
     ``names`` are these projects' names from ``resolve_usage``. They stand in for a directory too large to broadcast.
     """
@@ -48,7 +42,7 @@ def clean_records(
     named = projects.drop("project_name").filter(name.isNotNull()).withColumn("countryname", first_token(name))
     is_country = (code != "") & ~F.col("is_region")
     if names is None or countries.fits_broadcast:
-        kept = countries.resolve(named, name_counts).filter(is_country)
+        kept = countries.resolve(named).filter(is_country)
     else:
         codes = Lookup.of(names.filter(is_country).select(name, code), ["countryname"])
         kept = codes.attach(named, skewed_like=names).filter(code.isNotNull())

@@ -1,15 +1,19 @@
 """Country names that are resolved once give the same records as names that are resolved row by row."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 
+from tablewright.operators import joins
 from tablewright.plans.projects.countries import CountryDirectory, name_usage
+from tablewright.plans.projects.dataset import project_indicators_load
+from tablewright.plans.projects.dataset_sql import PROJECT_DATASET
 from tablewright.plans.projects.inputs import ProjectInputs
 from tablewright.plans.projects.records import clean_records
 from tablewright.schemas import COUNTRY_CODES, LOOKUP_FILES, PROJECTS
 from tablewright.sources.lookup_documents import NON_COUNTRIES, OVERRIDES
-from tests.support import executed_plan, rows_of, write_table
+from tests.support import assert_same_rows, executed_plan, rows_of, run_sql, write_table
 
 # All countries and projects are made up for the tests.
 HOT_NAMES = ["Alba;Alba", "Nowhere", "Midlands", None]
@@ -53,3 +57,11 @@ def test_records_with_few_names_are_not_shuffled_for_a_large_register(spark, fol
     countries = CountryDirectory.build(inputs)
     assert not countries.fits_broadcast
     assert "hashpartitioning" not in executed_plan(cleaned_by_name(inputs.read(PROJECTS), countries))
+
+
+def test_the_load_joins_a_large_register_once(spark_without_broadcasts, awkward_folder, monkeypatch):
+    join = Mock(wraps=joins._join)
+    monkeypatch.setattr(joins, "_join", join)
+    loaded = project_indicators_load(spark_without_broadcasts, awkward_folder)
+    assert_same_rows(loaded.drop("id").toArrow(), run_sql(awkward_folder, PROJECT_DATASET))
+    assert sum("registered" in call.args[1].columns for call in join.call_args_list) == 1
