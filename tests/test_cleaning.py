@@ -1,9 +1,11 @@
 import math
 import random
 from fractions import Fraction
+from unittest.mock import Mock
 
 import pytest
 
+from tablewright.operators import binning
 from tablewright.operators.cleaning import clean
 from tablewright.operators.duplicates import drop_all_duplicates, duplicate_rows
 from tablewright.operators.imputation import fill_missing, fit_fill_values, imputation_report
@@ -129,3 +131,33 @@ def test_estimated_fences_keep_their_rank_error_and_explain_the_screen(spark, ch
 
     screen = approx_outlier_screen(spark, charges_folder).select("id", "kept")
     assert dict(rows_of(screen)) == {key: is_kept(pair) for key, pair in charges.items()}
+
+
+def test_cleaning_finds_exact_fences_in_one_scan_after_the_means(frame, charges, monkeypatch):
+    gappy = [(key, x if key % 5 else None, y, key) for key, (x, y) in charges.items()]
+    scans = Mock(wraps=binning._histograms)
+    monkeypatch.setattr(binning, "_histograms", scans)
+    cleaning = clean(frame("id int, x double, y double, serial int", gappy), ["id"])
+    assert scans.call_count == 1
+    for name, fences in cleaning.fences.items():
+        values = [value for [value] in rows_of(cleaning.filled.select(name))]
+        assert (fences.q1, fences.q3) == (quantile(values, 0.25), quantile(values, 0.75))
+
+
+@pytest.mark.parametrize(
+    "records",
+    [
+        [],
+        [(None, None, NAN, None)],
+        [(1, 2.0, 3.0, "a")] * 2,
+        [(1, 0.0, -4.0, ""), (1, -0.0, None, None), (None, NAN, 4.0, "a"), (2, 0.0, 5e-324, "a")],
+        [(1, 1.5e308, None, "a"), (2, 1.5e308, None, "b"), (3, 1.5e308, None, "c"), (4, -1.5e308, None, "d")],
+    ],
+    ids=["empty", "null", "copies", "zeros and repeated ids", "extremes"],
+)
+def test_cleaning_odd_rows_equals_its_steps_taken_singly(frame, records):
+    rows = frame("id int, x double, y double, text string", records)
+    cleaning, distinct = clean(rows, ["id"]), drop_all_duplicates(rows, ["id"])
+    assert cleaning.fill_values == fit_fill_values(distinct, ["x", "y", "text"])
+    # Compared as text, since fences that overflow are NaN.
+    assert repr(cleaning.fences) == repr(fit_fences(cleaning.filled, ["x", "y"]))
